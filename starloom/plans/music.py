@@ -204,3 +204,183 @@ def fact_plays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), F.year(clock).alias("year"), F.month(clock).alias("month"))
     return unique_id(out, "songplay_id").select(*PLAY_COLUMNS, "year", "month")
+
+
+# ---------------------------------------------------------------- runners over a table root
+
+def _log(spark, root):
+    from starloom.sources.tables import read_table
+    return read_table(spark, root, "listen_log")
+
+
+def _catalog(spark, root):
+    from starloom.sources.tables import read_table
+    return read_table(spark, root, "song_catalog")
+
+
+def _staged_events(spark, root):
+    from starloom.plans.staging import stage_log_events
+    return stage_log_events(_log(spark, root))[0]
+
+
+def _staged_songs(spark, root):
+    from starloom.plans.staging import stage_song_records
+    return stage_song_records(_catalog(spark, root))[0]
+
+
+def run_dim_songs_upsert(spark, root):
+    return dim_songs_upsert(_catalog(spark, root))
+
+
+def run_dim_songs_warehouse(spark, root):
+    return dim_songs_warehouse(_staged_songs(spark, root))
+
+
+def run_dim_songs_lake(spark, root):
+    return dim_songs_lake(_catalog(spark, root))
+
+
+def run_dim_artists_upsert(spark, root):
+    return dim_artists_upsert(_catalog(spark, root))
+
+
+def run_dim_artists_warehouse(spark, root):
+    return dim_artists_warehouse(_staged_songs(spark, root))
+
+
+def run_dim_artists_lake(spark, root):
+    return dim_artists_lake(_catalog(spark, root))
+
+
+def run_dim_time_upsert(spark, root):
+    return dim_time_upsert(_log(spark, root))
+
+
+def run_dim_time_warehouse(spark, root):
+    return dim_time_warehouse(_staged_events(spark, root))
+
+
+def run_dim_time_lake(spark, root):
+    return dim_time_lake(_log(spark, root))
+
+
+def run_dim_users_upsert(spark, root):
+    return dim_users_upsert(_log(spark, root))
+
+
+def run_dim_users_warehouse(spark, root):
+    return dim_users_warehouse(_staged_events(spark, root))
+
+
+def run_dim_users_lake(spark, root):
+    return dim_users_lake(_log(spark, root))
+
+
+def run_fact_plays_upsert(spark, root):
+    return fact_plays_upsert(_log(spark, root), _catalog(spark, root))
+
+
+def run_fact_plays_warehouse(spark, root):
+    return fact_plays_warehouse(_staged_events(spark, root), _staged_songs(spark, root))
+
+
+def run_fact_plays_lake(spark, root):
+    return fact_plays_lake(_log(spark, root), _catalog(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+from starloom.plans.staging import PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE  # noqa: E402
+
+_CAT_COLS = ", ".join(CATALOG_FIELDS)
+_LOG_COLS = ", ".join(LOG_FIELDS)
+_DIGITS_INT = "CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END"
+
+
+def _parts_sql(expr: str, weekday: str) -> str:
+    return (f"CAST(hour({expr}) AS INTEGER) AS hour, CAST(day({expr}) AS INTEGER) AS day, "
+            f"CAST(week({expr}) AS INTEGER) AS week, CAST(month({expr}) AS INTEGER) AS month, "
+            f"CAST(year({expr}) AS INTEGER) AS year, CAST({weekday} AS INTEGER) AS weekday")
+
+
+DIM_SONGS_UPSERT_SQL = """
+SELECT song_id, title, artist_id, year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path, title, artist_id, year, duration) AS rn
+  FROM song_catalog) WHERE rn = 1
+"""
+
+DIM_SONGS_WAREHOUSE_SQL = f"SELECT song_id, title, artist_id, year, duration FROM song_catalog WHERE {STAGED_SONGS_WHERE}"
+
+DIM_SONGS_LAKE_SQL = f"SELECT song_id, title, artist_id, year, duration FROM (SELECT DISTINCT {_CAT_COLS} FROM song_catalog)"
+
+DIM_ARTISTS_UPSERT_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_path, title, artist_id, year, duration,
+         artist_name, artist_location NULLS FIRST, artist_latitude NULLS FIRST, artist_longitude NULLS FIRST) AS rn
+  FROM song_catalog) WHERE rn = 1
+"""
+
+DIM_ARTISTS_WAREHOUSE_SQL = f"""
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM song_catalog WHERE {STAGED_SONGS_WHERE}
+"""
+
+DIM_ARTISTS_LAKE_SQL = f"""
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM (SELECT DISTINCT {_CAT_COLS} FROM song_catalog)
+"""
+
+DIM_TIME_UPSERT_SQL = f"""
+SELECT st AS start_time, {_parts_sql('st', 'isodow(st) - 1')} FROM (
+  SELECT make_timestamp((ts // 1000) * 1000000) AS st FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL)
+"""
+
+DIM_TIME_WAREHOUSE_SQL = f"""
+SELECT st AS start_time, {_parts_sql('st', 'dayofweek(st)')} FROM (
+  SELECT DISTINCT make_timestamp(ts * 1000) AS st FROM listen_log WHERE page = 'NextSong' AND {STAGED_EVENTS_WHERE})
+"""
+
+DIM_TIME_LAKE_SQL = f"""
+SELECT st AS start_time, {_parts_sql('st', 'dayofweek(st) + 1')} FROM (
+  SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS st FROM listen_log
+  WHERE page = 'NextSong' AND ts IS NOT NULL)
+"""
+
+DIM_USERS_UPSERT_SQL = f"""
+WITH p AS (SELECT *, {PADDED_USER_ID} AS user_id FROM listen_log
+           WHERE page = 'NextSong' AND ts IS NOT NULL AND {PADDED_USER_ID} IS NOT NULL),
+f AS (SELECT user_id, firstName, lastName, gender, row_number() OVER (PARTITION BY user_id ORDER BY ts,
+        sessionId NULLS FIRST, itemInSession NULLS FIRST, file_path, firstName NULLS FIRST, lastName NULLS FIRST,
+        gender NULLS FIRST) AS rn FROM p),
+l AS (SELECT user_id, level, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC NULLS LAST,
+        itemInSession DESC NULLS LAST, file_path DESC, level DESC NULLS LAST) AS rn FROM p)
+SELECT f.user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM f JOIN l ON f.user_id = l.user_id AND l.rn = 1 WHERE f.rn = 1
+"""
+
+DIM_USERS_WAREHOUSE_SQL = f"""
+WITH s AS (SELECT *, {PADDED_USER_ID} AS uid FROM listen_log WHERE {STAGED_EVENTS_WHERE}),
+t AS (SELECT uid, max(ts) AS t FROM s WHERE page = 'NextSong' AND uid IS NOT NULL GROUP BY uid)
+SELECT s.uid AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM s JOIN t ON s.uid = t.uid AND s.ts = t.t
+"""
+
+DIM_USERS_LAKE_SQL = f"""
+SELECT DISTINCT {_DIGITS_INT} AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM (SELECT DISTINCT {_LOG_COLS} FROM listen_log) WHERE page = 'NextSong'
+"""
+
+FACT_PLAYS_UPSERT_SQL = f"""
+WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL),
+idx AS (SELECT title, artist_name, dur, song_id, artist_id FROM (
+  SELECT title, artist_name, CAST(duration AS DECIMAL(18,5)) AS dur, song_id, artist_id,
+         row_number() OVER (PARTITION BY title, artist_name, CAST(duration AS DECIMAL(18,5))
+                            ORDER BY song_id, artist_id) AS rn FROM song_catalog) WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST, file_path) AS BIGINT)
+         AS songplay_id,
+       make_timestamp((ts // 1000) * 1000000) AS start_time, {_DIGITS_INT} AS user_id, level, idx.song_id,
+       idx.artist_id, sessionId AS session_id, location, userAgent AS user_agent
+FROM p LEFT JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name
+                     AND CAST(p.length AS DECIMAL(18,5)) = idx.dur
+"""
