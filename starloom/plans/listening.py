@@ -342,3 +342,46 @@ LAST_PLAY_PER_USER_SQL = f"""
 SELECT {_PADDED_INT} AS user_id, make_timestamp(max(ts) * 1000) AS last_play, CAST(count(*) AS BIGINT) AS plays
 FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL AND {_PADDED_INT} IS NOT NULL GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- approximate reports
+
+def approx_distinct_listeners_per_song(log: DataFrame, catalog: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact plays and estimated distinct listeners per catalog song.
+
+    Listeners are summarised per (song, artist) as mergeable HLL sketches
+    before the catalog join, so the join and the final union see one small
+    sketch per key however many plays a song has.  ``lg_config_k`` = 14 gives
+    a relative standard error near 0.8%; small counts are exact.
+    """
+    plays = filter_plays(distinct_log(log)).groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.hll_sketch_agg(int_in_digits("userId"), lg_config_k).alias("sketch"))
+    index = _match_index(catalog, "song_id")
+    joined = plays.join(index, _on_song(plays, index))
+    out = joined.groupBy("song_id").agg(F.sum("n").cast("bigint").alias("plays"),
+                                        F.hll_union_agg("sketch", True).alias("_u"))
+    return out.select("song_id", "plays", F.hll_sketch_estimate("_u").cast("double").alias("listeners"))
+
+
+def approx_session_length_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of plays per listening session (sessions as in
+    :func:`session_summary`, those with a play); rank error about
+    ``1/accuracy`` of the number of sessions."""
+    rows = distinct_log(log.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()))
+    sessions = rows.groupBy("sessionId", int_in_digits("userId").alias("uid")).agg(
+        F.count_if(F.col("page") == "NextSong").alias("plays")).where(F.col("plays") > 0)
+    qs = list(quantiles)
+    summary = sessions.agg(F.count(F.lit(1)).alias("sessions"),
+                           F.percentile_approx("plays", qs, accuracy).alias("_v"))
+    entries = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("v"))
+    return summary.select("sessions", F.explode(entries).alias("_e")).select(
+        F.col("_e.q").alias("quantile"), "sessions", F.col("_e.v").cast("bigint").alias("value"))
+
+
+def run_approx_distinct_listeners_per_song(spark, root):
+    return approx_distinct_listeners_per_song(_log(spark, root), _catalog(spark, root))
+
+
+def run_approx_session_length_quantiles(spark, root):
+    return approx_session_length_quantiles(_log(spark, root))
