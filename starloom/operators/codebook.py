@@ -38,25 +38,31 @@ def split_code_label(text: Column) -> tuple[Column, Column]:
     return F.when(matched, code), F.when(matched, label)
 
 
+def _with_doc_ends(marks: DataFrame, lines: DataFrame, doc: list[str], no_col: str) -> DataFrame:
+    """Boundary lines plus one row per text marking its last line, so that a
+    comment or block left open runs to the end of its text."""
+    ends = lines.groupBy(*doc).agg(F.max(no_col).alias(no_col)).withColumn("_doc_end", F.lit(True))
+    return marks.withColumn("_doc_end", F.lit(False)).unionByName(ends, allowMissingColumns=True)
+
+
 def _strip_comments(lines: DataFrame, doc: list[str], no_col: str) -> DataFrame:
-    """Lines with comment text removed, lines wholly inside a comment dropped."""
-    inline = F.regexp_replace(F.col("_t"), r"/\*.*?\*/", "")
-    staged = lines.withColumn("_t", inline)
+    """Lines with comment text removed, lines wholly inside a comment dropped.
+
+    A comment opened on a line (and not closed on it) ends at the next line
+    holding a close, or at the end of the text.
+    """
+    staged = lines.withColumn("_t", F.regexp_replace(F.col("_t"), r"/\*.*?\*/", ""))
     has_open = F.instr("_t", "/*") > 0
     has_close = F.instr("_t", "*/") > 0
     marks = staged.where(has_open | has_close).select(*doc, no_col, has_open.alias("_o"), has_close.alias("_c"))
-    w = Window.partitionBy(*doc).orderBy(no_col)
-    opens = marks.where("_o").select(*doc, F.col(no_col).alias("_from"),
-                                     F.row_number().over(w).alias("_k"))
-    closes = marks.where("_c").select(*doc, F.col(no_col).alias("_to"), F.row_number().over(w).alias("_k"))
-    spans = opens.join(closes, [*doc, "_k"], "left")
-    last = staged.groupBy(*doc).agg(F.max(no_col).alias("_end"))
-    spans = spans.join(last, doc, "left")
-    spans = spans.select(*doc, "_from", F.coalesce("_to", "_end").alias("_to"))
-    covered = spans.select(*doc, "_from", "_to", F.explode(F.sequence("_from", "_to")).alias(no_col))
+    marks = _with_doc_ends(marks, staged, doc, no_col)
+    after = Window.partitionBy(*doc).orderBy(no_col).rowsBetween(1, Window.unboundedFollowing)
+    spans = (marks.withColumn("_to", F.min(F.when(F.col("_c") | F.col("_doc_end"), F.col(no_col))).over(after))
+             .where(F.col("_o")).select(*doc, F.col(no_col).alias("_from"), F.coalesce("_to", F.col(no_col)).alias("_to")))
+    covered = (spans.select(*doc, "_from", "_to", F.explode(F.sequence("_from", "_to")).alias(no_col))
+               .groupBy(*doc, no_col).agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")))
     tagged = staged.join(covered, [*doc, no_col], "left")
     text = (F.when(F.col("_from").isNull(), F.col("_t"))
-            .when((F.col(no_col) == F.col("_from")) & (F.col(no_col) == F.col("_to")), F.col("_t"))
             .when(F.col(no_col) == F.col("_from"), F.substring_index("_t", "/*", 1))
             .when(F.col(no_col) == F.col("_to"), F.expr("substr(_t, instr(_t, '*/') + 2)")))
     return tagged.withColumn("_t", text).where(F.col("_t").isNotNull()).drop("_from", "_to")
@@ -78,13 +84,12 @@ def code_labels(lines: DataFrame, no_col: str = "line_no", text_col: str = "line
     marks = clean.where(is_start | is_term).select(
         *doc, no_col, F.when(is_start, F.regexp_extract("_t", BLOCK_START_PATTERN, 1)).alias("format"),
         is_term.alias("_term"))
+    marks = _with_doc_ends(marks, clean, doc, no_col)
     following = Window.partitionBy(*doc).orderBy(no_col).rowsBetween(0, Window.unboundedFollowing)
-    ends = marks.withColumn("_end", F.min(F.when(F.col("_term"), F.col(no_col))).over(following))
-    last = clean.groupBy(*doc).agg(F.max(no_col).alias("_last"))
-    blocks = ends.where(F.col("format").isNotNull())
-    blocks = blocks.join(last, doc, "left")
-    blocks = blocks.select(*doc, "format", F.col(no_col).alias("_start"),
-                           F.coalesce("_end", "_last").alias("_end"))
+    blocks = (marks.withColumn("_end", F.min(F.when(F.col("_term") | F.col("_doc_end"), F.col(no_col)))
+                               .over(following))
+              .where(F.col("format").isNotNull())
+              .select(*doc, "format", F.col(no_col).alias("_start"), "_end"))
     covered = blocks.select(*doc, "format", "_start", F.explode(F.sequence("_start", "_end")).alias(no_col))
     inside = clean.join(covered, [*doc, no_col], "inner")
     body = F.when(F.col(no_col) == F.col("_start"), F.regexp_replace("_t", BLOCK_START_PATTERN, "")) \
