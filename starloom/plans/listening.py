@@ -98,7 +98,7 @@ def level_transitions(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """
     rows = _distinct_with_file(log.where(F.col("ts").isNotNull())) \
         .withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
-    withprev = previous_in_order(rows, ["user_id"], ["ts", "sessionId", "itemInSession", "file_path"],
+    withprev = previous_in_order(rows, ["user_id"], ["ts", "sessionId", "itemInSession", "file_path", "level"],
                                  "level", F.floor(F.col("ts") / bucket_ms), "_prev_level")
     changes = withprev.where(F.col("_prev_level").isNotNull() & (F.col("level") != F.col("_prev_level")))
     return changes.select("user_id", from_epoch_ms("ts").alias("changed_at"),
@@ -286,7 +286,7 @@ LEVEL_TRANSITIONS_SQL = f"""
 WITH d AS (SELECT {_LOG_COLS}, min(file_path) AS file_path FROM listen_log WHERE ts IS NOT NULL GROUP BY ALL),
 u AS (SELECT {_DIGITS_INT} AS user_id, ts, level,
         lag(level) OVER (PARTITION BY {_DIGITS_INT} ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST,
-                         file_path) AS prev
+                         file_path, level NULLS FIRST) AS prev
       FROM d WHERE {_DIGITS_INT} IS NOT NULL)
 SELECT user_id, {_TS} AS changed_at, prev AS from_level, level AS to_level FROM u
 WHERE prev IS NOT NULL AND level <> prev
@@ -385,3 +385,39 @@ def run_approx_distinct_listeners_per_song(spark, root):
 
 def run_approx_session_length_quantiles(spark, root):
     return approx_session_length_quantiles(_log(spark, root))
+
+
+# ---------------------------------------------------------------- added reports
+
+def monthly_top_songs(log: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most played catalog songs of each UTC calendar month.
+
+    Plays and matching as in :func:`top_songs`.  Plays are counted per
+    (month, song, artist) before the catalog join; the ranking window then
+    runs per month over one row per song.
+    """
+    clock = utc_wallclock("ts")
+    plays = (filter_plays(distinct_log(log.where(F.col("ts").isNotNull())))
+             .groupBy(F.date_trunc("month", clock).cast("date").alias("month"), "song", "artist")
+             .agg(F.count(F.lit(1)).alias("n")))
+    index = _match_index(catalog, "song_id")
+    per_song = plays.join(index, _on_song(plays, index)).groupBy("month", "song_id").agg(
+        F.sum("n").cast("bigint").alias("plays"))
+    ranked = per_song.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("month").orderBy(F.col("plays").desc(), "song_id")))
+    return ranked.where(F.col("rank") <= n).select("month", F.col("rank").cast("int"), "song_id", "plays")
+
+
+def run_monthly_top_songs(spark, root):
+    return monthly_top_songs(_log(spark, root), _catalog(spark, root))
+
+
+MONTHLY_TOP_SONGS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_LOG_COLS} FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL),
+idx AS (SELECT DISTINCT title, artist_name, song_id FROM song_catalog),
+p AS (SELECT CAST(date_trunc('month', {_TS}) AS DATE) AS month, idx.song_id, count(*) AS plays
+      FROM d JOIN idx ON d.song = idx.title AND d.artist = idx.artist_name GROUP BY ALL)
+SELECT month, rank, song_id, plays FROM (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY plays DESC, song_id) AS INTEGER) AS rank,
+         song_id, CAST(plays AS BIGINT) AS plays FROM p) WHERE rank <= 10
+"""

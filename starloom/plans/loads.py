@@ -113,7 +113,8 @@ def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out:
     from starloom.operators.relational import lookup_first
     matched = lookup_first(keyed_plays, index, [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")],
                            pick=["song_id", "artist_id"])
-    numbered = dense_id(matched, "songplay_id", music.LOG_LOAD_ORDER, F.floor(F.col("ts") / id_bucket_ms), start)
+    numbered = dense_id(matched, "songplay_id", music.LOG_LOAD_ORDER + music.LOG_TIE_BREAK,
+                        F.floor(F.col("ts") / id_bucket_ms), start)
     new_plays = numbered.select(
         "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",

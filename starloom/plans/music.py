@@ -23,6 +23,9 @@ from starloom.schemas import CATALOG_FIELDS, LOG_FIELDS
 CATALOG_LOAD_ORDER = ["file_path", "title", "artist_id", "year", "duration"]
 # Load order of log records: by time, then position in the session, then file.
 LOG_LOAD_ORDER = ["ts", "sessionId", "itemInSession", "file_path"]
+# Records tied on the load order are numbered by their remaining fields, so
+# ids are reproducible.
+LOG_TIE_BREAK = [f for f in LOG_FIELDS if f not in LOG_LOAD_ORDER]
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_SOURCE = [("artist_id", "artist_id"), ("name", "artist_name"), ("location", "artist_location"),
@@ -172,7 +175,7 @@ def fact_plays_upsert(log: DataFrame, catalog: DataFrame, id_bucket_ms: int = 60
     matched = lookup_first(plays, song_lookup_index(catalog),
                            [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")],
                            pick=["song_id", "artist_id"])
-    numbered = dense_id(matched, "songplay_id", LOG_LOAD_ORDER, F.floor(F.col("ts") / id_bucket_ms))
+    numbered = dense_id(matched, "songplay_id", LOG_LOAD_ORDER + LOG_TIE_BREAK, F.floor(F.col("ts") / id_bucket_ms))
     return numbered.select(
         "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
@@ -297,6 +300,9 @@ _LOG_COLS = ", ".join(LOG_FIELDS)
 _DIGITS_INT = "CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END"
 
 
+_TIE_SQL = ", ".join(f"{c} NULLS FIRST" for c in LOG_TIE_BREAK)
+
+
 def _parts_sql(expr: str, weekday: str) -> str:
     return (f"CAST(hour({expr}) AS INTEGER) AS hour, CAST(day({expr}) AS INTEGER) AS day, "
             f"CAST(week({expr}) AS INTEGER) AS week, CAST(month({expr}) AS INTEGER) AS month, "
@@ -377,8 +383,8 @@ idx AS (SELECT title, artist_name, dur, song_id, artist_id FROM (
   SELECT title, artist_name, CAST(duration AS DECIMAL(18,5)) AS dur, song_id, artist_id,
          row_number() OVER (PARTITION BY title, artist_name, CAST(duration AS DECIMAL(18,5))
                             ORDER BY song_id, artist_id) AS rn FROM song_catalog) WHERE rn = 1)
-SELECT CAST(row_number() OVER (ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST, file_path) AS BIGINT)
-         AS songplay_id,
+SELECT CAST(row_number() OVER (ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST, file_path,
+         {_TIE_SQL}) AS BIGINT) AS songplay_id,
        make_timestamp((ts // 1000) * 1000000) AS start_time, {_DIGITS_INT} AS user_id, level, idx.song_id,
        idx.artist_id, sessionId AS session_id, location, userAgent AS user_agent
 FROM p LEFT JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name

@@ -430,3 +430,28 @@ TRAVEL_CARDINALITY_CHECK_SQL = " UNION ALL ".join([
                   (_CODE_TEXT.format(x="i94cit"), "arrivals")),
     _relation_sql("port_immigration", "1:n", ("code", f"({DIM_PORT_SQL})"), ("i94port", "arrivals")),
 ])
+
+
+# ---------------------------------------------------------------- added reports
+
+def port_weekday_arrivals(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
+    """Arrivals per port and weekday of arrival (1 Monday .. 7 Sunday), with
+    the port name, from de-duplicated arrivals with an arrival date."""
+    rows = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate"))
+    counts = rows.groupBy(F.col("i94port").alias("port"), (F.weekday(sas_date("arrdate")) + 1).alias("weekday")) \
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    return decode(counts, F.col("port"), dim_port(labels), "port_name").select("port", "port_name", "weekday",
+                                                                                 "arrivals")
+
+
+def run_port_weekday_arrivals(spark, root):
+    return port_weekday_arrivals(_read(spark, root, "arrivals"), _labels(spark, root))
+
+
+PORT_WEEKDAY_ARRIVALS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM arrivals WHERE arrdate IS NOT NULL AND NOT isnan(arrdate)),
+c AS (SELECT i94port AS port, CAST(isodow({_SAS.format(x='arrdate')}) AS INTEGER) AS weekday, count(*) AS arrivals
+      FROM d GROUP BY ALL)
+SELECT port, p.airport AS port_name, weekday, CAST(arrivals AS BIGINT) AS arrivals
+FROM c LEFT JOIN ({DIM_PORT_SQL}) p ON c.port = p.code
+"""
