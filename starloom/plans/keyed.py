@@ -138,3 +138,26 @@ SESSION_ITEM_LOOKUP_SQL = _keyed_sql(["session_id", "item_in_session"], ["artist
 USER_SESSION_PLAYLIST_SQL = _keyed_sql(["user_id", "session_id", "item_in_session"],
                                        ["artist", "song", "first_name", "last_name"])
 SONG_LISTENERS_SQL = _keyed_sql(["song", "user_id"], ["first_name", "last_name"])
+
+
+# ---------------------------------------------------------------- lookups on the keyed tables
+# Stored sorted by key, these filters are pushed into the Parquet scan and
+# skip row groups whose key range cannot match.
+
+def find_session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
+    """The song played at one position of one session (at most one row)."""
+    from starloom.operators.relational import key_lookup
+    return key_lookup(table, ["artist", "song", "length"], session_id=session_id, item_in_session=item_in_session)
+
+
+def find_session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFrame:
+    """One user's session in item order, with ``position`` from 1."""
+    from starloom.operators.relational import ordered_partition
+    return ordered_partition(table, ["item_in_session", "artist", "song", "first_name", "last_name"],
+                             ["item_in_session"], user_id=user_id, session_id=session_id)
+
+
+def find_song_listeners(table: DataFrame, song: str) -> DataFrame:
+    """Everyone who played a song, once per user id."""
+    from starloom.operators.relational import key_lookup
+    return key_lookup(table, ["user_id", "first_name", "last_name"], song=song)

@@ -40,9 +40,10 @@ def top_songs(log: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
     index = _match_index(catalog, "song_id")
     per_song = plays.join(index, _on_song(plays, index)).groupBy("song_id").agg(F.sum("n").alias("plays"))
     top = per_song.orderBy(F.col("plays").desc(), F.col("song_id")).limit(n)
-    titles = (catalog.join(F.broadcast(top.select("song_id")), "song_id")
-              .groupBy("song_id").agg(F.min(F.struct("file_path", "title")).alias("_t")))
-    ranked = top.join(titles, "song_id").select(
+    # The top list has at most n rows, so broadcasting it is bounded.
+    titled = (catalog.select("song_id", "file_path", "title").join(F.broadcast(top), "song_id")
+              .groupBy("song_id", "plays").agg(F.min(F.struct("file_path", "title")).alias("_t")))
+    ranked = titled.select(
         F.row_number().over(Window.orderBy(F.col("plays").desc(), F.col("song_id"))).cast("int").alias("rank"),
         "song_id", F.col("_t.title").alias("title"), F.col("plays").cast("bigint").alias("plays"))
     return ranked

@@ -16,7 +16,8 @@ from starloom.functions.ids import int_in_digits, int_in_digits_padded
 from starloom.functions.timeparts import (calendar_parts, from_epoch_ms, utc_wallclock,
                                           whole_seconds)
 from starloom.operators.keys import dense_id, first_per_key, unique_id
-from starloom.operators.relational import dedupe_rows, filter_plays, lookup_first
+from starloom.operators.relational import dedupe_rows, filter_plays, latest_per_key, lookup_first
+from starloom.plans.staging import PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE
 from starloom.schemas import CATALOG_FIELDS, LOG_FIELDS
 
 # Load order of catalog records: by file, then by the record's own fields.
@@ -140,7 +141,6 @@ def dim_users_upsert(log: DataFrame) -> DataFrame:
 def dim_users_warehouse(staged_events: DataFrame) -> DataFrame:
     """Each user's staged rows at the instant of their last play, ties and
     repeats kept, whatever their page."""
-    from starloom.operators.relational import latest_per_key
     rows = staged_events.where(F.col("userid").isNotNull())
     latest = latest_per_key(rows, ["userid"], "ts", where=F.col("page") == "NextSong")
     return latest.select(F.col("userid").alias("user_id"), F.col("firstname").alias("first_name"),
@@ -293,7 +293,6 @@ def run_fact_plays_lake(spark, root):
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
-from starloom.plans.staging import PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE  # noqa: E402
 
 _CAT_COLS = ", ".join(CATALOG_FIELDS)
 _LOG_COLS = ", ".join(LOG_FIELDS)

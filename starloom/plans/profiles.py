@@ -11,7 +11,7 @@ from starloom.operators.quality import (check_constraints, drop_sparse_columns,
                                         duplicate_summary, is_missing, null_profile)
 from starloom.plans.staging import EVENT_REQUIRED
 from starloom.plans.travel import demographic_fields
-from starloom.schemas import LOG_FIELDS, LOG_SCHEMA, TableSpec
+from starloom.schemas import ARRIVAL_FIELDS, DEMOGRAPHIC_FIELDS, LOG_FIELDS, LOG_SCHEMA, TableSpec
 
 RAW_TABLES = ["listen_log", "song_catalog", "event_csv", "arrivals", "city_temperatures", "airport_codes",
               "demographic_csv", "code_list_text"]
@@ -124,7 +124,6 @@ def run_approx_column_cardinality(spark, root):
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
-from starloom.schemas import ARRIVAL_FIELDS, DEMOGRAPHIC_FIELDS  # noqa: E402
 
 ARRIVAL_DOUBLES = {"cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate", "i94bir",
                    "i94visa", "count", "biryear", "admnum"}

@@ -26,30 +26,47 @@ def travel_manifest(out: str) -> dict[str, str]:
 
 def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
                       demographic_lines: DataFrame, airports: DataFrame, code_text: DataFrame,
-                      out: str) -> DataFrame:
+                      out: str, parallel_writes: int = 4) -> DataFrame:
     """Run the five source stages and write the twelve tables; returns
-    ``(table_name, row_count)`` counted on what was written."""
+    ``(table_name, row_count)`` counted on what was written.
+
+    Independent tables are written by concurrent Spark jobs; the tables
+    derived from the arrivals and demographic facts are built from their
+    stored copies in a second round.  The parsed code list feeds four tables,
+    so it is kept in memory for the duration of the load.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     paths = travel_manifest(out)
 
-    def write(name, df):
+    def write(item):
+        name, df = item
         sink_parquet(df, paths[name], mode="overwrite")
 
-    immigration = travel.fact_immigration(arrivals)
-    write("immigration", immigration)
+    labels = code_labels(code_text).persist()
+    try:
+        first = {
+            "immigration": travel.fact_immigration(arrivals),
+            "temperature": travel.fact_temperature(temperatures),
+            "demographic": travel.fact_demographic(demographic_lines),
+            "airport": travel.fact_airport(airports),
+            "country": travel.dim_country(labels), "port": travel.dim_port(labels),
+            "state": travel.dim_state(labels), "mode": travel.dim_mode(labels),
+        }
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            list(pool.map(write, first.items()))
+    finally:
+        labels.unpersist()
     stored_immigration = spark.read.parquet(paths["immigration"])
-    write("personal", travel.dim_personal(stored_immigration))
-    write("airline", travel.dim_airline(stored_immigration))
-    write("temperature", travel.fact_temperature(temperatures))
-    write("demographic", travel.fact_demographic(demographic_lines))
     stored_demographic = spark.read.parquet(paths["demographic"])
-    write("population", travel.dim_population(stored_demographic))
-    write("city_statistics", travel.dim_city_statistics(stored_demographic))
-    write("airport", travel.fact_airport(airports))
-    labels = code_labels(code_text)
-    write("country", travel.dim_country(labels))
-    write("port", travel.dim_port(labels))
-    write("state", travel.dim_state(labels))
-    write("mode", travel.dim_mode(labels))
+    second = {
+        "personal": travel.dim_personal(stored_immigration),
+        "airline": travel.dim_airline(stored_immigration),
+        "population": travel.dim_population(stored_demographic),
+        "city_statistics": travel.dim_city_statistics(stored_demographic),
+    }
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(write, second.items()))
     return count_audit(spark, paths)
 
 

@@ -16,8 +16,9 @@ from starloom.functions.timeparts import sas_date
 from starloom.operators.codebook import code_labels, decode
 from starloom.operators.quality import check_cardinality, check_foreign_keys
 from starloom.operators.relational import dedupe_rows
-from starloom.plans.travel import (demographic_fields, dim_country, dim_mode, dim_port, dim_state,
-                                   fact_immigration, parse_double, strict_long, visa_class)
+from starloom.plans.travel import (DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL, DIM_STATE_SQL, demographic_fields,
+                                   dim_country, dim_mode, dim_port, dim_state, fact_immigration, parse_double,
+                                   strict_long, visa_class)
 from starloom.schemas import ARRIVAL_FIELDS
 
 
@@ -271,8 +272,6 @@ def run_travel_cardinality_check(spark, root):
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
-from starloom.plans.travel import (DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL,  # noqa: E402
-                                   DIM_STATE_SQL)
 
 _WHOLE = "CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN CAST(floor({x}) AS INTEGER) END"
 _CODE_TEXT = "CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN CAST(CAST(floor({x}) AS BIGINT) AS VARCHAR) END"
