@@ -105,26 +105,40 @@ def unique_id(df: DataFrame, name: str) -> DataFrame:
 
 
 def dense_id(df: DataFrame, name: str, order: Sequence[Column | str], bucket: Column,
-             start: int = 1) -> DataFrame:
+             start: int = 1, chunk: int = 1_000_000) -> DataFrame:
     """Consecutive ids ``start, start+1, …`` in ``order`` without gaps.
 
     ``bucket`` must be a deterministic function of the leading order column
     that never decreases along ``order`` (for example the minute of a
-    timestamp).  Rows are numbered within their bucket, and each bucket is
-    offset by the total size of the buckets before it.  Only the per-bucket
-    counts (one row per bucket) are ordered as a whole, so no task ever holds
-    more than one bucket of rows.
+    timestamp).  Exact copies of a row are first counted map-side, so the
+    numbering sees each distinct row once with its weight; distinct rows are
+    numbered within their bucket, and each bucket is offset by the total
+    weight of the buckets before it.  Only the per-bucket totals (one row per
+    bucket) are ordered as a whole.  A row's copies then take consecutive
+    ids, produced in chunks of at most ``chunk`` that are spread over tasks,
+    so a group of copies holding a large share of the data never sits in one
+    task.  Rows tied on ``order`` take their ids in an unspecified order.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    cols = df.columns
+    weighted = (df.withColumn("_bucket", bucket)
+                .groupBy(*[F.col(f"`{c}`") for c in cols], "_bucket").agg(F.count(F.lit(1)).alias("_w")))
+    totals = weighted.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = staged.withColumn("_pos", F.row_number().over(within))
-    return (numbered.join(offsets, "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(start - 1)).cast("bigint"))
-            .drop("_bucket", "_pos", "_offset"))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (weighted.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
+              .join(offsets, "_bucket")
+              .withColumn("_first", F.col("_offset") + F.col("_before") + F.lit(start)))
+    placed = placed.withColumn("_first", F.col("_first").cast("bigint"))
+    single = placed.where(F.col("_w") == 1).withColumn(name, F.col("_first"))
+    copies = (placed.where(F.col("_w") > 1)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_w") - 1) / chunk))))
+              .repartition("_first", "_chunk")
+              .withColumn("_lo", F.col("_first") + F.col("_chunk") * chunk)
+              .withColumn("_hi", F.least(F.col("_first") + F.col("_w") - 1, F.col("_lo") + chunk - 1))
+              .withColumn(name, F.explode(F.sequence(F.col("_lo").cast("bigint"), F.col("_hi").cast("bigint")))))
+    return single.select(*cols, name).unionByName(copies.select(*cols, name))
 
 
 def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -101,3 +101,12 @@ def test_previous_in_order_across_buckets(spark):
         model[(u, ts)] = last.get(u)
         last[u] = level
     assert {(r.u, r.ts): r.prev for r in out} == model
+
+
+def test_dense_id_spreads_a_large_group_of_copies(spark):
+    copies = [(5, 0)] * 2500 + [(1, 1), (9, 2)]
+    df = spark.createDataFrame(copies, "ts long, tie int")
+    out = dense_id(df, "id", ["ts", "tie"], F.floor(F.col("ts") / 100), start=10, chunk=1000)
+    rows = out.collect()
+    assert sorted(r.id for r in rows) == list(range(10, 10 + len(copies)))
+    assert {r.id for r in rows if r.ts == 1} == {10} and {r.id for r in rows if r.ts == 9} == {2511}
