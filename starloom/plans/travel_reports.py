@@ -217,8 +217,12 @@ def _read(spark, root, name):
     return read_table(spark, root, name)
 
 
-def _labels(spark, root):
-    return code_labels(_read(spark, root, "code_list_text"))
+def _labels(spark, root, reused: bool = False):
+    """The parsed code list; when several lookups read it, it is checkpointed
+    to the shared folder so each lookup starts from the stored rows instead
+    of repeating the parse."""
+    labels = code_labels(_read(spark, root, "code_list_text"))
+    return labels.checkpoint() if reused else labels
 
 
 def run_arrivals_by_port_month(spark, root):
@@ -259,15 +263,15 @@ def run_us_airport_summary(spark, root):
 
 
 def run_arrivals_decoded(spark, root):
-    return arrivals_decoded(_read(spark, root, "arrivals"), _labels(spark, root))
+    return arrivals_decoded(_read(spark, root, "arrivals"), _labels(spark, root, reused=True))
 
 
 def run_arrival_code_orphans(spark, root):
-    return arrival_code_orphans(_read(spark, root, "arrivals"), _labels(spark, root))
+    return arrival_code_orphans(_read(spark, root, "arrivals"), _labels(spark, root, reused=True))
 
 
 def run_travel_cardinality_check(spark, root):
-    return travel_cardinality_check(_read(spark, root, "arrivals"), _labels(spark, root))
+    return travel_cardinality_check(_read(spark, root, "arrivals"), _labels(spark, root, reused=True))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

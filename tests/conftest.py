@@ -1,5 +1,6 @@
 import math
 import os
+import tempfile
 import datetime
 import decimal
 
@@ -10,7 +11,11 @@ from starloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session("local[*]", app="starloom-tests", conf={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", app="starloom-tests", conf={"spark.sql.shuffle.partitions": "8"})
+    if not session.sparkContext.getCheckpointDir():
+        # Only where the environment names no shared folder: tests run on one machine.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp"))
+    return session
 
 
 @pytest.fixture(scope="session")
