@@ -389,3 +389,21 @@ SELECT CAST(row_number() OVER (ORDER BY ts, sessionId NULLS FIRST, itemInSession
 FROM p LEFT JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name
                      AND CAST(p.length AS DECIMAL(18,5)) = idx.dur
 """
+
+# The two facts with open ids, without their id column.
+FACT_PLAYS_WAREHOUSE_ROWS_SQL = f"""
+WITH se AS (SELECT *, {PADDED_USER_ID} AS uid FROM listen_log WHERE {STAGED_EVENTS_WHERE}),
+ss AS (SELECT * FROM song_catalog WHERE {STAGED_SONGS_WHERE})
+SELECT make_timestamp(se.ts * 1000) AS start_time, uid AS user_id, level, ss.song_id, ss.artist_id,
+       sessionId AS session_id, location, userAgent AS user_agent
+FROM se LEFT JOIN ss ON se.song = ss.title AND se.artist = ss.artist_name WHERE se.page = 'NextSong'
+"""
+
+FACT_PLAYS_LAKE_ROWS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_LOG_COLS} FROM listen_log), c AS (SELECT DISTINCT {_CAT_COLS} FROM song_catalog)
+SELECT make_timestamp((ts // 1000) * 1000000) AS start_time, {_DIGITS_INT} AS user_id, level, c.song_id,
+       c.artist_id, sessionId AS session_id, location, userAgent AS user_agent,
+       CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year, CAST(month(make_timestamp(ts * 1000)) AS INTEGER)
+         AS month
+FROM d JOIN c ON d.artist = c.artist_name AND d.song = c.title WHERE d.page = 'NextSong'
+"""

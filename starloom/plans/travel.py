@@ -267,3 +267,20 @@ DIM_COUNTRY_SQL = f"SELECT code, label AS country FROM ({CODE_LABELS_SQL}) WHERE
 DIM_PORT_SQL = f"SELECT code, label AS airport FROM ({CODE_LABELS_SQL}) WHERE format = '$i94prtl'"
 DIM_STATE_SQL = f"SELECT code, label AS state FROM ({CODE_LABELS_SQL}) WHERE format = 'i94addrl'"
 DIM_MODE_SQL = f"SELECT code, label AS mode FROM ({CODE_LABELS_SQL}) WHERE format = 'i94model'"
+
+# The facts with open ids, without their id column.
+FACT_TEMPERATURE_ROWS_SQL = """
+SELECT TRY_CAST(dt AS DATE) AS dt, TRY_CAST(AverageTemperature AS DOUBLE) AS avg_temperature,
+       TRY_CAST(AverageTemperatureUncertainty AS DOUBLE) AS avg_uncertainty, City AS city, Country AS country,
+       Latitude AS latitude, Longitude AS longitude FROM city_temperatures
+"""
+
+FACT_DEMOGRAPHIC_ROWS_SQL = "SELECT " + ", ".join(
+    (f"nullif(string_split(line, ';')[{i + 1}], '') AS {name}" if kind == "string" else
+     f"TRY_CAST(nullif(string_split(line, ';')[{i + 1}], '') AS DOUBLE) AS {name}" if kind == "double" else
+     _BIGINT.format(x=f"nullif(string_split(line, ';')[{i + 1}], '')") + f" AS {name}")
+    for i, (name, _, kind) in enumerate(DEMOGRAPHIC_COLUMNS)) + " FROM demographic_csv WHERE line_no <> 0"
+
+FACT_AIRPORT_ROWS_SQL = ("SELECT ident, type, name, CASE WHEN regexp_full_match(elevation_ft, '[+-]?[0-9]+') "
+                         "THEN TRY_CAST(elevation_ft AS INTEGER) END AS elevation_ft, continent, iso_country, "
+                         "iso_region, municipality, gps_code, iata_code, local_code, coordinates FROM airport_codes")

@@ -1,8 +1,5 @@
-import math
 import os
 import tempfile
-import datetime
-import decimal
 
 import pytest
 
@@ -21,25 +18,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, datetime.date):
-        return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def as_bag(rows):
-    """Rows as a sorted list of normalised tuples (a multiset)."""
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, type(x).__name__, str(x)) for x in t))

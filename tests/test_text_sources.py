@@ -12,7 +12,7 @@ from starloom.sources.readers import scan_csv_dir, scan_json_tree
 from starloom.sources.sinks import sink_csv_quoted
 from pyspark.sql import types as T
 
-from conftest import as_bag
+from rows import as_bag
 
 SCHEMA3 = T.StructType([T.StructField(n, T.StringType()) for n in ("a", "b", "c")])
 
