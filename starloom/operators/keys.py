@@ -66,13 +66,7 @@ def upsert_columns(target: DataFrame, rows: DataFrame, keys: Sequence[str],
     """
     cols = target.columns
     keep = [c for c in cols if c not in keys and c not in update]
-    rank_target = [F.lit(0).alias("_rank")] + [F.lit(None).cast(rows.select(o).schema[0].dataType).alias(f"_ord{i}")
-                                              if isinstance(o, str) else F.lit(None).alias(f"_ord{i}")
-                                              for i, o in enumerate(order)]
-    staged_target = target.select(*cols, *rank_target)
-    staged_rows = rows.select(*cols, F.lit(1).alias("_rank"),
-                              *[(F.col(o) if isinstance(o, str) else o).alias(f"_ord{i}") for i, o in enumerate(order)])
-    both = staged_target.unionByName(staged_rows)
+    both = _ranked_union(target, rows, cols, order)
     ord_cols = ["_rank"] + [f"_ord{i}" for i in range(len(order))]
     agg = both.groupBy(*keys).agg(
         F.min(_ordered_struct(ord_cols, keep)).alias("_first"),
@@ -81,17 +75,24 @@ def upsert_columns(target: DataFrame, rows: DataFrame, keys: Sequence[str],
     return agg.select(*keys, *_unpack("_first", keep), *_unpack("_last", update)).select(*cols)
 
 
+def _ranked_union(target: DataFrame, rows: DataFrame, cols: Sequence[str],
+                  order: Sequence[Column | str]) -> DataFrame:
+    """Stored rows (rank 0, no order values) followed by incoming rows
+    (rank 1, with their order values)."""
+    order_cols = [(F.col(o) if isinstance(o, str) else o).alias(f"_ord{i}") for i, o in enumerate(order)]
+    incoming = rows.select(*cols, F.lit(1).alias("_rank"), *order_cols)
+    stored = target.select(*cols, F.lit(0).alias("_rank"),
+                           *[F.lit(None).cast(f.dataType).alias(f.name) for f in incoming.schema.fields[len(cols) + 1:]])
+    return stored.unionByName(incoming)
+
+
 def upsert_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str],
                 order: Sequence[Column | str]) -> DataFrame:
     """An insert on an existing key replaces the row: the last row per key in
     ``order`` wins, incoming rows ranking after stored ones."""
     cols = target.columns
     payload = [c for c in cols if c not in keys]
-    t = target.select(*cols, F.lit(0).alias("_rank"),
-                      *[F.lit(None).alias(f"_ord{i}") for i in range(len(order))])
-    r = rows.select(*cols, F.lit(1).alias("_rank"),
-                    *[(F.col(o) if isinstance(o, str) else o).alias(f"_ord{i}") for i, o in enumerate(order)])
-    both = t.unionByName(r, allowMissingColumns=False)
+    both = _ranked_union(target, rows, cols, order)
     ord_cols = ["_rank"] + [f"_ord{i}" for i in range(len(order))]
     return last_per_key(both, keys, ord_cols, payload).select(*cols)
 

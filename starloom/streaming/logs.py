@@ -43,15 +43,19 @@ def distinct_plays(records: DataFrame) -> DataFrame:
     return plays.dropDuplicates([*LOG_FIELDS, "event_time"])
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str,
+           path: str | None = None, foreach_batch=None) -> StreamingQuery:
+    """Start a query: a Parquet file sink at ``path``, or ``foreach_batch``.
+
+    ``available_now`` processes the files present and stops (a scheduled,
+    restartable run); otherwise the query keeps running on a 10-second
+    trigger.
+    """
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    fmt = sink.pop("format", None)
-    if fmt:
-        writer = writer.format(fmt)
-    for k, v in sink.items():
-        writer = getattr(writer, k)(*v) if isinstance(v, tuple) else getattr(writer, k)(v)
-    return writer.start()
+    if foreach_batch is not None:
+        return writer.foreachBatch(foreach_batch).start()
+    return writer.format("parquet").option("path", path).start()
 
 
 def start_plays_load(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
@@ -61,7 +65,7 @@ def start_plays_load(spark: SparkSession, source_glob: str, table_path: str, che
         F.col("event_time").alias("start_time"), int_in_digits("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "level", "song",
         "artist", "length", "location", F.col("userAgent").alias("user_agent"))
-    return _start(plays, checkpoint, available_now, format="parquet", outputMode="append", option=("path", table_path))
+    return _start(plays, checkpoint, available_now, "append", path=table_path)
 
 
 def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
@@ -71,8 +75,7 @@ def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str,
     plays = distinct_plays(log_stream(spark, source_glob, max_files_per_trigger))
     hourly = plays.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays")).select(
         F.col("window.start").alias("hour_start"), "plays")
-    return _start(hourly, checkpoint, available_now, format="parquet", outputMode="append",
-                  option=("path", table_path))
+    return _start(hourly, checkpoint, available_now, "append", path=table_path)
 
 
 def start_session_windows(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
@@ -94,7 +97,7 @@ def start_session_windows(spark: SparkSession, source_glob: str, table_path: str
     end = F.col("session_window.end") - F.expr("INTERVAL 1 MILLISECOND")
     out = sessions.select("user_id", F.col("session_window.start").alias("window_start"),
                           end.alias("window_end"), "plays")
-    return _start(out, checkpoint, available_now, format="parquet", outputMode="append", option=("path", table_path))
+    return _start(out, checkpoint, available_now, "append", path=table_path)
 
 
 def start_user_levels(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
@@ -117,7 +120,7 @@ def start_user_levels(spark: SparkSession, source_glob: str, table_path: str, ch
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
 
-    return _start(updates, checkpoint, available_now, outputMode="update", foreachBatch=upsert)
+    return _start(updates, checkpoint, available_now, "update", foreach_batch=upsert)
 
 
 def read_user_levels(spark: SparkSession, table_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ SCHEMA3 = T.StructType([T.StructField(n, T.StringType()) for n in ("a", "b", "c"
 # non-ASCII text and a field that spans three lines.
 CSV_FILES = {
     "x/one.csv": 'a,b,c\n1,"Oslo, NO",z\n2,"say ""hi""",\n3,"two\nlines",""\n4, padded ,Ålesund\n',
-    "x/two.csv": 'a,b,c\n5,"three\nline\nfield",q\n6,,\n',
+    "y/z/two.csv": 'a,b,c\n5,"three\nline\nfield",q\n6,,\n',
 }
 
 
@@ -50,7 +50,7 @@ def test_csv_record_start_lines(spark):
     got = parse_csv_lines(_lines(spark), SCHEMA3)
     assert sorted((r.file_path, r.line_no) for r in got.collect()) == [
         ("x/one.csv", 1), ("x/one.csv", 2), ("x/one.csv", 3), ("x/one.csv", 5),
-        ("x/two.csv", 1), ("x/two.csv", 4)]
+        ("y/z/two.csv", 1), ("y/z/two.csv", 4)]
 
 
 def test_csv_folder_reader_and_quoted_round_trip(spark):
