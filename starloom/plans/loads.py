@@ -22,8 +22,8 @@ from starloom.plans import keyed, music
 from starloom.plans.staging import stage_log_events, stage_song_records
 from starloom.schemas import CATALOG_SCHEMA, LOG_SCHEMA, TableSpec
 from starloom.sources.readers import scan_csv_dir, scan_json_tree, stage_json_auto, stage_json_paths
-from starloom.sources.sinks import (append_table, reset_tables, sink_csv_quoted, sink_partitioned, sink_sorted,
-                                    sink_versioned, versioned_path)
+from starloom.sources.sinks import (append_table, reset_tables, sink_csv_quoted, sink_sorted, sink_versioned,
+                                    versioned_path)
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
 

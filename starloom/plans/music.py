@@ -157,11 +157,10 @@ def dim_users_lake(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- plays
 
 def song_lookup_index(catalog: DataFrame) -> DataFrame:
-    """(title, artist_name, duration to 5 decimals) mapped to the smallest
-    song_id and its artist_id."""
-    keyed = catalog.select("title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"),
-                           "song_id", "artist_id")
-    return keyed
+    """Catalog records keyed by (title, artist_name, duration to 5 decimals);
+    the lookup keeps the smallest song_id per key."""
+    return catalog.select("title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"),
+                          "song_id", "artist_id")
 
 
 def fact_plays_upsert(log: DataFrame, catalog: DataFrame, id_bucket_ms: int = 60_000) -> DataFrame:
