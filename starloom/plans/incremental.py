@@ -151,7 +151,7 @@ def run_catalog_incremental_insert(spark, root):
     return insert_catalog_batches(spark, read_table(spark, root, "song_catalog"), scratch_path(spark, "catalog"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 LOG_PERIOD_BACKFILL_SQL = """
 SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, CAST(count(*) AS BIGINT) AS plays

@@ -88,7 +88,7 @@ def run_song_listeners(spark, root):
     return song_listeners(_extract(spark, root, keep_order=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 # Records are assembled by the parity of quote characters before each line,
 # fields split by a quote-aware pattern, and typed as the extract declares.
 

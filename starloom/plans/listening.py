@@ -234,7 +234,7 @@ def run_last_play_per_user(spark, root):
     return last_play_per_user(_log(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 # Each constant states in plain SQL what the report of the same name returns,
 # over views named after the raw tables.
 

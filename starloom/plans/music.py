@@ -290,7 +290,7 @@ def run_fact_plays_lake(spark, root):
     return fact_plays_lake(_log(spark, root), _catalog(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 
 _CAT_COLS = ", ".join(CATALOG_FIELDS)

@@ -122,7 +122,7 @@ def run_approx_column_cardinality(spark, root):
     return approx_column_cardinality(_read(spark, root, "arrivals"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 
 ARRIVAL_DOUBLES = {"cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate", "i94bir",

@@ -232,7 +232,7 @@ def run_dim_mode(spark, root):
     return dim_mode(_labels(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 FACT_IMMIGRATION_SQL = "SELECT " + ", ".join(f"{src} AS {dst}" for dst, src in IMMIGRATION_COLUMNS) + " FROM arrivals"
 

@@ -274,7 +274,7 @@ def run_travel_cardinality_check(spark, root):
     return travel_cardinality_check(_read(spark, root, "arrivals"), _labels(spark, root, reused=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 
 _WHOLE = "CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN CAST(floor({x}) AS INTEGER) END"

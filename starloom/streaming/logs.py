@@ -131,7 +131,7 @@ def read_user_levels(spark: SparkSession, table_path: str) -> DataFrame:
     return latest.select("user_id", F.col("_r.level").alias("level"), F.col("_r.last_seen").alias("last_seen"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 # What each stream's table holds once every file has arrived: the same
 # results computed in one batch over the whole log.
 

@@ -1,5 +1,5 @@
 """Queries whose ids or values are open: every other column against
-reference SQL, ids unique; estimates within their stated error."""
+equivalent SQL, ids unique; estimates within their stated error."""
 
 import math
 import os
