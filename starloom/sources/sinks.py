@@ -14,7 +14,7 @@ CSV_WRITE_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "quote
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def sink_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV parts with a header and every field quoted (quotes doubled)."""
     df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
 
