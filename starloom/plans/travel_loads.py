@@ -148,3 +148,42 @@ LOAD_COUNT_RECONCILE_SQL = " UNION ALL ".join(
     f"loaded_rows, true AS matches FROM ({sql})"
     for name, sql in [("immigration", "SELECT * FROM arrivals"), ("temperature", "SELECT * FROM city_temperatures"),
                       ("demographic", _DEMOGRAPHIC_ROWS), ("airport", "SELECT * FROM airport_codes")])
+
+# The declared columns of the twelve stored tables, in order.
+TRAVEL_TABLE_COLUMNS = {
+    "immigration": "cic_id double, year double, month double, cit double, res double, port string, "
+                   "arr_date double, mode double, address string, dep_date double, age double, visa double, "
+                   "total double, entdepd string, matflag string, birth_year double, dtaddto string, "
+                   "gender string, airline string, admnum double, fltno string, visatype string",
+    "personal": "cic_id double, year double, month double, address string, age double, birth_year double, "
+                "gender string",
+    "airline": "cic_id double, port string, airline string, visa double, visatype string, dep_date double",
+    "temperature": "dt date, avg_temperature double, avg_uncertainty double, city string, country string, "
+                   "latitude string, longitude string, id bigint",
+    "demographic": "id bigint, city string, state string, median_age double, male_population bigint, "
+                   "female_population bigint, total_population bigint, number_of_veterans bigint, "
+                   "foreign_born bigint, avg_house_hold_size double, state_code string, race string, total bigint",
+    "population": "id bigint, city string, state string, male_population bigint, female_population bigint, "
+                  "number_of_veterans bigint, foreign_born bigint, race string",
+    "city_statistics": "id bigint, city string, state string, state_code string, total_population bigint, "
+                       "avg_house_hold_size double",
+    "airport": "ident string, type string, name string, elevation_ft int, continent string, iso_country string, "
+               "iso_region string, municipality string, gps_code string, iata_code string, local_code string, "
+               "coordinates string, id bigint",
+    "country": "code string, country string",
+    "port": "code string, airport string",
+    "state": "code string, state string",
+    "mode": "code string, mode string",
+}
+
+_SPEC_ROWS = ", ".join(
+    f"('{table}', '{col.split()[0]}', {i + 1}, '{col.split()[1]}')"
+    for table, ddl in TRAVEL_TABLE_COLUMNS.items() for i, col in enumerate(c.strip() for c in ddl.split(",")))
+
+TRAVEL_OUTPUT_AUDIT_SQL = f"""
+WITH spec(table_name, column_name, position, data_type) AS (VALUES {_SPEC_ROWS}),
+counts AS ({TRAVEL_MODEL_LOAD_SQL})
+SELECT spec.table_name, spec.column_name, CAST(spec.position AS INTEGER) AS position, spec.data_type,
+       counts.row_count AS table_rows
+FROM spec JOIN counts ON spec.table_name = counts.table_name
+"""
