@@ -184,6 +184,7 @@ def load_warehouse_star(spark: SparkSession, songs_root: str, logs_root: str, na
     songs_raw = stage_json_auto(spark, songs_root, CATALOG_SCHEMA)
     staged_events, bad_events = stage_log_events(events_raw)
     staged_songs, bad_songs = stage_song_records(songs_raw)
+    # The star as built from staging, here only to declare the table schemas.
     star = {
         "songplays": music.fact_plays_warehouse(staged_events, staged_songs),
         "users": music.dim_users_warehouse(staged_events),
@@ -197,7 +198,18 @@ def load_warehouse_star(spark: SparkSession, songs_root: str, logs_root: str, na
     names = reset_tables(spark, namespace, specs, location)
     for name, df in staging.items():
         append_table(df, names[name])
-    # The star reads the stored staging tables, never the raw files again.
+    insert_star_from_staging(spark, names)
+    parts = [spark.table(names[n]).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(n).alias("table_name"), "row_count") for n in [*staging, *star]]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def insert_star_from_staging(spark: SparkSession, names: Mapping[str, str]) -> None:
+    """Fill the five star tables from the stored staging tables only, by
+    appending inserts; running it again without a reset duplicates rows."""
     stored_events = spark.table(names["staging_events"])
     stored_songs = spark.table(names["staging_songs"])
     star = {
@@ -209,12 +221,6 @@ def load_warehouse_star(spark: SparkSession, songs_root: str, logs_root: str, na
     }
     for name, df in star.items():
         append_table(df, names[name])
-    parts = [spark.table(names[n]).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("table_name"), "row_count") for n in [*staging, *star]]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 # ---------------------------------------------------------------- lake star
