@@ -15,6 +15,7 @@ def ms(*args):
     return int(datetime.datetime(*args, tzinfo=UTC).timestamp() * 1000)
 
 
+# Made-up catalog records and log rows for this test.
 SONGS = [  # seq, song_id, title, artist_id, artist_name, location, duration, year
     (1, "SA", "Alpha", "AA", "Ann", "Oslo", 200.5, 2001),
     (2, "SA", "Alpha", "AA", "Ann", "Oslo", 200.5, 2001),

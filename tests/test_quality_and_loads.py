@@ -36,6 +36,8 @@ def test_drop_sparse_columns_keeps_rows(spark):
 
 
 def test_check_constraints_planted(spark):
+    # Made-up rows with planted faults: a repeated key, a NULL key, an
+    # over-long and an empty code.
     spec = TableSpec("t", T.StructType([T.StructField("k", T.IntegerType()), T.StructField("g", T.StringType())]),
                      key=("k",), not_null=("k",), max_length={"g": 1})
     df = spark.createDataFrame([(1, "F"), (1, "MM"), (None, None), (2, "")], "k int, g string")

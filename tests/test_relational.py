@@ -82,6 +82,7 @@ def test_aggregates_and_sorts(spark):
 
 
 def test_keyed_lookups(spark):
+    # Made-up listeners and songs.
     table = spark.createDataFrame([(7, 1, 3, "A", "s3", "F", "L"), (7, 1, 1, "B", "s1", "F", "L"),
                                    (8, 1, 0, "C", "s0", "G", "M")],
                                   "user_id int, session_id int, item_in_session int, artist string, song string, "
