@@ -167,3 +167,17 @@ SELECT user_id, level, make_timestamp(ts * 1000) AS last_seen FROM (
          ORDER BY ts DESC, sessionId DESC NULLS LAST, itemInSession DESC NULLS LAST, level DESC) AS rn
   FROM listen_log WHERE ts IS NOT NULL AND {_DIGITS} IS NOT NULL) WHERE rn = 1
 """
+
+
+def compact_user_levels(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
+    """Write the current user levels as one batch to a new table at
+    ``out_path`` (never the folder being read) and return it; later batches
+    of a stream pointed at ``out_path`` keep numbering after it."""
+    rows = spark.read.parquet(table_path)
+    latest = rows.groupBy("user_id").agg(F.max(F.struct("batch_id", "order_key", "level", "last_seen")).alias("_r"))
+    current = latest.select("user_id", F.col("_r.level").alias("level"), F.col("_r.last_seen").alias("last_seen"),
+                            F.col("_r.order_key").alias("order_key"), F.col("_r.batch_id").alias("batch_id"))
+    top = rows.agg(F.max("batch_id")).first()[0]
+    (current.withColumn("batch_id", F.lit(top if top is not None else 0))
+     .write.mode("errorifexists").partitionBy("batch_id").parquet(out_path))
+    return read_user_levels(spark, out_path)

@@ -78,3 +78,11 @@ def test_user_levels_never_go_back_in_time(spark):
     table = _run(spark, logs.start_user_levels)
     got = {r.user_id: r.level for r in logs.read_user_levels(spark, table).collect() if r.user_id != 2147483647}
     assert got == {1: "paid", 2: "free", 3: "free"}
+
+
+def test_compacted_user_levels_read_the_same(spark):
+    table = _run(spark, logs.start_user_levels)
+    out = tempfile.mkdtemp(prefix="run-compact-", dir="/tmp") + "/levels"
+    compacted = logs.compact_user_levels(spark, table, out)
+    assert sorted(compacted.collect()) == sorted(logs.read_user_levels(spark, table).collect())
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 1
