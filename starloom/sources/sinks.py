@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +98,21 @@ def load_period(df: DataFrame, path: str, day_col: str, first_day: str, last_day
 
     Rows outside the range are dropped before the write, and dynamic
     partition overwrite replaces only partitions that receive rows, so other
-    days are never touched; rerunning a range rewrites the same partitions.
+    days are never touched.  A day of the range that is stored but has no
+    rows in this load is rewritten empty, so the stored range always equals
+    the load; rerunning a range rewrites the same partitions.
     """
-    rows = df.where(F.col(day_col).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    spark = df.sparkSession
+    in_range = F.col(day_col).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    rows = df.where(in_range)
+    try:
+        stored = spark.read.parquet(path)
+        stored_days = {r[0] for r in stored.where(in_range).select(F.col(day_col).cast("date")).distinct().collect()}
+    except AnalysisException:
+        stored_days = set()
+    loaded_days = {r[0] for r in rows.select(day_col).distinct().collect()} if stored_days else set()
     (rows.hint("rebalance", day_col).write.option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).mode("overwrite").parquet(path))
+    empty = spark.createDataFrame([], rows.drop(day_col).schema)
+    for day in sorted(stored_days - loaded_days):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day.isoformat()}")

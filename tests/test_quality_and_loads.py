@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import (check_cardinality, check_constraints, check_foreign_keys,
                                         drop_sparse_columns, duplicate_report, null_profile, reconcile_counts)
+from starloom.functions.timeparts import utc_date
 from starloom.plans import incremental, scheduled
 from starloom.schemas import TableSpec
 from pyspark.sql import types as T
@@ -104,3 +105,16 @@ def test_scheduled_load_fails_on_empty_source(spark, data_dir):
         scheduled.load_scheduled_star(spark, log, empty, out)
     failed = {r["table_name"] for r in err.value.results if not r["passed"]}
     assert failed == {"songs", "artists"}
+
+
+def test_backfill_replaces_days_that_lost_their_rows(spark, data_dir):
+    log = _log(spark, data_dir)
+    path = tempfile.mkdtemp(prefix="run-bf-", dir="/tmp") + "/t"
+    incremental.backfill_plays(log, path, "2018-11-01", "2019-02-05")
+    before = {r.day: r.plays for r in incremental.plays_per_day(spark, path).collect()}
+    gone = sorted(before)[1]
+    # Reload the range from a log in which one day's records were removed.
+    without = log.where((utc_date("ts") != F.lit(gone)) | F.col("ts").isNull())
+    incremental.backfill_plays(without, path, "2018-11-01", "2019-02-05")
+    after = {r.day: r.plays for r in incremental.plays_per_day(spark, path).collect()}
+    assert gone not in after and {d: n for d, n in before.items() if d != gone} == after
