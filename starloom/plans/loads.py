@@ -23,7 +23,7 @@ from starloom.plans.staging import stage_log_events, stage_song_records
 from starloom.schemas import CATALOG_SCHEMA, LOG_SCHEMA, TableSpec
 from starloom.sources.readers import scan_csv_dir, scan_json_tree, stage_json_auto, stage_json_paths
 from starloom.sources.sinks import (append_table, reset_tables, sink_csv_quoted, sink_sorted, sink_versioned,
-                                    versioned_path)
+                                    versioned_path, write_concurrently)
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
 
@@ -122,7 +122,8 @@ def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out:
     songplays = stored["songplays"].unionByName(new_plays)
 
     tables = {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
-    paths = {name: sink_versioned(df, out, name, run_id) for name, df in tables.items()}
+    paths = write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
+                                for name, df in tables.items()})
     return counts_of(spark, paths)
 
 
@@ -142,11 +143,10 @@ def load_keyed_tables(spark: SparkSession, csv_root: str, out: str, run_id: str)
     extract = keyed.listening_extract(records, keep_order=True)
     extract_path = versioned_path(out, "extract", run_id)
     sink_csv_quoted(extract.select(*keyed.EXTRACT_COLUMNS), extract_path, mode="errorifexists")
-    paths = {}
-    for name, build in KEYED_TABLES.items():
-        path = versioned_path(out, name, run_id)
-        sink_sorted(build(extract), path, KEYED_KEYS[name])
-        paths[name] = path
+    paths = {name: versioned_path(out, name, run_id) for name in KEYED_TABLES}
+    write_concurrently({name: (lambda name=name, build=build: sink_sorted(build(extract), paths[name],
+                                                                          KEYED_KEYS[name]))
+                        for name, build in KEYED_TABLES.items()})
     extract_count = spark.read.options(header="true", multiLine="true", escape='"').csv(extract_path) \
         .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("extract").alias("table_name"), "row_count")
     return extract_count.unionByName(counts_of(spark, paths))
@@ -240,7 +240,7 @@ def load_lake_star(spark: SparkSession, songs_root: str, logs_root: str, out: st
         "time": music.dim_time_lake(log),
         "songplays": music.fact_plays_lake(log, catalog),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = sink_versioned(df, out, name, run_id, by=LAKE_PARTITIONS.get(name, ()))
+    paths = write_concurrently({
+        name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id, by=LAKE_PARTITIONS.get(name, ())))
+        for name, df in tables.items()})
     return counts_of(spark, paths)

@@ -15,7 +15,7 @@ from starloom.operators.quality import count_audit, reconcile_counts, schema_aud
 from starloom.plans import travel
 from starloom.plans.travel import (DIM_AIRLINE_SQL, DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PERSONAL_SQL, DIM_PORT_SQL,
                                    DIM_STATE_SQL)
-from starloom.sources.sinks import sink_parquet
+from starloom.sources.sinks import sink_parquet, write_concurrently
 from starloom.sources.tables import read_table
 
 TRAVEL_TABLES = ["immigration", "personal", "airline", "temperature", "demographic", "population",
@@ -37,13 +37,11 @@ def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: Da
     stored copies in a second round.  The parsed code list feeds four tables,
     so it is kept in memory for the duration of the load.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     paths = travel_manifest(out)
 
-    def write(item):
-        name, df = item
-        sink_parquet(df, paths[name], mode="overwrite")
+    def writes(tables):
+        return {name: (lambda df=df, name=name: sink_parquet(df, paths[name], mode="overwrite"))
+                for name, df in tables.items()}
 
     labels = code_labels(code_text).persist()
     try:
@@ -55,8 +53,7 @@ def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: Da
             "country": travel.dim_country(labels), "port": travel.dim_port(labels),
             "state": travel.dim_state(labels), "mode": travel.dim_mode(labels),
         }
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            list(pool.map(write, first.items()))
+        write_concurrently(writes(first), parallel_writes)
     finally:
         labels.unpersist()
     stored_immigration = spark.read.parquet(paths["immigration"])
@@ -67,8 +64,7 @@ def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: Da
         "population": travel.dim_population(stored_demographic),
         "city_statistics": travel.dim_city_statistics(stored_demographic),
     }
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        list(pool.map(write, second.items()))
+    write_concurrently(writes(second), parallel_writes)
     return count_audit(spark, paths)
 
 

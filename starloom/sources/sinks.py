@@ -3,7 +3,7 @@ typed catalog tables, appends, JDBC and period backfills."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,18 @@ def sink_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "e
     df.hint("rebalance", *by).write.partitionBy(*by).mode(mode).parquet(path)
 
 
+def write_concurrently(writes: Mapping[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent writes as concurrent Spark jobs; returns each result.
+
+    Jobs from several threads share the cluster, so small tables do not
+    wait behind large ones.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def versioned_path(root: str, name: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{name}_{run_id}"
 
