@@ -14,7 +14,7 @@ from starloom.functions.ids import int_in_digits_padded
 from starloom.functions.timeparts import from_epoch_ms, utc_date
 from starloom.operators.keys import first_per_key
 from starloom.plans import music
-from starloom.sources.sinks import load_period, versioned_path
+from starloom.sources.sinks import load_period, versioned_path, write_concurrently
 from starloom.sources.tables import read_table
 
 FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
@@ -118,10 +118,10 @@ def insert_catalog_batches(spark: SparkSession, catalog: DataFrame, out: str) ->
         rows = catalog.where(catalog_batch() == b)
         new_songs = insert_new_keys(spark.read.parquet(songs_path), rows, ["song_id"], music.CATALOG_LOAD_ORDER,
                                     song_cols)
-        new_songs.write.mode("append").parquet(songs_path)
         new_artists = insert_new_keys(spark.read.parquet(artists_path), artist_rows.where(catalog_batch() == b),
                                       ["artist_id"], music.CATALOG_LOAD_ORDER, artist_cols)
-        new_artists.write.mode("append").parquet(artists_path)
+        write_concurrently({"songs": lambda: new_songs.write.mode("append").parquet(songs_path),
+                            "artists": lambda: new_artists.write.mode("append").parquet(artists_path)}, 2)
     return spark.read.parquet(songs_path)
 
 
