@@ -72,9 +72,10 @@ def table_ddl(spec: TableSpec) -> str:
 
 
 def reset_tables(spark: SparkSession, namespace: str, specs: Sequence[TableSpec], location: str) -> dict[str, str]:
-    """Create the namespace, then drop and recreate each table empty at a
-    fresh folder below ``location``.  Returns the table names."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    """Create the namespace (its folder below ``location``), then drop and
+    recreate each table empty at a fresh folder below ``location``.  Returns
+    the table names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}/_database'")
     names = {}
     for spec in specs:
         full = f"`{namespace}`.`{spec.name}`"
