@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from starloom.functions.ids import lenient_int
 from starloom.operators.csvlines import parse_csv_lines
 from starloom.operators.keys import last_per_key
-from starloom.operators.relational import filter_nonempty
+from starloom.operators.relational import filter_nonempty, key_lookup, ordered_partition
 from starloom.schemas import EVENT_CSV_SCHEMA
-from starloom.operators.relational import key_lookup
-from starloom.operators.relational import ordered_partition
 from starloom.sources.tables import read_table
 
 EXTRACT_COLUMNS = ["artist", "first_name", "gender", "item_in_session", "last_name", "length", "level",

@@ -17,10 +17,9 @@ from starloom.functions.timeparts import (calendar_parts, from_epoch_ms, utc_wal
                                           whole_seconds)
 from starloom.operators.keys import dense_id, first_per_key, unique_id
 from starloom.operators.relational import dedupe_rows, filter_plays, latest_per_key, lookup_first
-from starloom.plans.staging import PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE
+from starloom.plans.staging import (PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE, stage_log_events,
+                                    stage_song_records)
 from starloom.schemas import CATALOG_FIELDS, LOG_FIELDS
-from starloom.plans.staging import stage_log_events
-from starloom.plans.staging import stage_song_records
 from starloom.sources.tables import read_table
 
 # Load order of catalog records: by file, then by the record's own fields.

@@ -17,11 +17,10 @@ from starloom.operators.codebook import code_labels, decode
 from starloom.operators.quality import check_cardinality, check_foreign_keys
 from starloom.operators.relational import dedupe_rows
 from starloom.plans.travel import (DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL, DIM_STATE_SQL, demographic_fields,
-                                   dim_country, dim_mode, dim_port, dim_state, fact_immigration, parse_double,
-                                   strict_long, visa_class)
+                                   dim_airline, dim_country, dim_mode, dim_personal, dim_port, dim_state,
+                                   fact_immigration, parse_double, strict_long, visa_class)
 from starloom.schemas import ARRIVAL_FIELDS
 from starloom.operators.keys import first_per_key
-from starloom.plans.travel import dim_airline, dim_personal
 from starloom.sources.tables import read_table
 
 
