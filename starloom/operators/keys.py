@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.sinks import store_and_read
+
 
 def _colname(c) -> str:
     return c if isinstance(c, str) else str(c)
@@ -119,11 +121,15 @@ def dense_id(df: DataFrame, name: str, order: Sequence[Column | str], bucket: Co
     ids, produced in chunks of at most ``chunk`` that are spread over tasks,
     so a group of copies holding a large share of the data never sits in one
     task.  Rows tied on ``order`` take their ids in an unspecified order.
+
+    The counted rows are stored, so that ``df`` is computed once and the bucket
+    totals are taken from the stored rows.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     cols = df.columns
-    weighted = (df.withColumn("_bucket", bucket)
-                .groupBy(*[F.col(f"`{c}`") for c in cols], "_bucket").agg(F.count(F.lit(1)).alias("_w")))
+    weighted = store_and_read(
+        df.withColumn("_bucket", bucket)
+        .groupBy(*[F.col(f"`{c}`") for c in cols], "_bucket").agg(F.count(F.lit(1)).alias("_w")), "numbering")
     totals = weighted.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.sinks import store_and_read
+
 
 def filter_plays(log: DataFrame, page_col: str = "page") -> DataFrame:
     """Rows whose page is exactly ``NextSong`` (case-sensitive; NULL dropped)."""
@@ -139,12 +141,14 @@ def lookup_first(events: DataFrame, index: DataFrame, on: Sequence[tuple[str, st
     """At most one match per event, misses kept: the row count never changes.
 
     The index is reduced to one row per key first (the smallest ``pick``
-    struct wins), so the join is many-to-one.
+    struct wins), so the join is many-to-one.  The reduced index is stored: the
+    join then shuffles both sides for itself alone, which lets adaptive
+    execution split a key that holds a large share of the events.
     """
     rkeys = [r for _, r in on]
-    reduced = (index.groupBy(*rkeys)
-               .agg(F.min(F.struct(*pick)).alias("_pick"))
-               .select(*rkeys, *[F.col(f"_pick.{p}").alias(p) for p in pick]))
+    reduced = store_and_read(
+        index.groupBy(*rkeys).agg(F.min(F.struct(*pick)).alias("_pick"))
+        .select(*rkeys, *[F.col(f"_pick.{p}").alias(p) for p in pick]), "lookup-index")
     joined = events.join(reduced, _eq_cond(events, reduced, on), "left")
     return joined.drop(*[reduced[r] for r in rkeys])
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.ids import int_in_digits_padded
 from starloom.functions.timeparts import from_epoch_ms, utc_date
@@ -106,20 +107,27 @@ def insert_new_keys(stored: DataFrame, rows: DataFrame, keys: list[str], order:
 
 def insert_catalog_batches(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
     """Insert the catalog batch by batch (ascending first directory) into
-    append-only songs and artists tables; returns the songs table."""
+    append-only songs and artists tables; returns the songs table.
+
+    The catalog is first stored by batch, so each insert reads its own batch only.
+    """
+    by_batch = f"{out}/records"
+    catalog.withColumn("batch", catalog_batch()).write.partitionBy("batch").parquet(by_batch)
+    catalog = spark.read.option("basePath", by_batch).schema(T.StructType(
+        [*catalog.schema.fields, T.StructField("batch", T.StringType())])).parquet(by_batch)
     songs_path, artists_path = f"{out}/songs", f"{out}/artists"
     song_cols = music.SONG_COLUMNS
-    artist_rows = catalog.select(*music.CATALOG_LOAD_ORDER, *[F.col(s).alias(d) for d, s in music.ARTIST_SOURCE
+    artist_rows = catalog.select("batch", *music.CATALOG_LOAD_ORDER, *[F.col(s).alias(d) for d, s in music.ARTIST_SOURCE
                                                               if d != "artist_id"])
     artist_cols = [d for d, _ in music.ARTIST_SOURCE]
     spark.createDataFrame([], catalog.select(*song_cols).schema).write.mode("errorifexists").parquet(songs_path)
     spark.createDataFrame([], artist_rows.select(*artist_cols).schema).write.mode("errorifexists").parquet(artists_path)
-    batches = [r[0] for r in catalog.select(catalog_batch().alias("b")).distinct().orderBy("b").collect()]
+    batches = [r[0] for r in catalog.select("batch").distinct().orderBy("batch").collect()]
     for b in batches:
-        rows = catalog.where(catalog_batch() == b)
+        rows = catalog.where(F.col("batch").eqNullSafe(b))
         new_songs = insert_new_keys(spark.read.parquet(songs_path), rows, ["song_id"], music.CATALOG_LOAD_ORDER,
                                     song_cols)
-        new_artists = insert_new_keys(spark.read.parquet(artists_path), artist_rows.where(catalog_batch() == b),
+        new_artists = insert_new_keys(spark.read.parquet(artists_path), artist_rows.where(F.col("batch").eqNullSafe(b)),
                                       ["artist_id"], music.CATALOG_LOAD_ORDER, artist_cols)
         write_concurrently({"songs": lambda: new_songs.write.mode("append").parquet(songs_path),
                             "artists": lambda: new_artists.write.mode("append").parquet(artists_path)}, 2)

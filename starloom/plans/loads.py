@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.ids import int_in_digits
-from starloom.functions.timeparts import whole_seconds
-from starloom.operators.keys import dense_id, insert_ignore, upsert_columns
+from starloom.operators.keys import insert_ignore, upsert_columns
 from starloom.operators.quality import count_audit
 from starloom.plans import keyed, music
 from starloom.plans.staging import stage_log_events, stage_song_records
 from starloom.schemas import CATALOG_SCHEMA, LOG_SCHEMA, TableSpec
 from starloom.sources.readers import scan_csv_dir, scan_json_tree, stage_json_auto, stage_json_paths
 from starloom.sources.sinks import (append_table, reset_tables, sink_csv_quoted, sink_sorted, sink_versioned,
-                                    versioned_path, write_concurrently)
-from starloom.operators.relational import lookup_first
+                                    store_and_read, versioned_path, write_concurrently)
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
 
@@ -99,6 +97,10 @@ def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out:
                                                               if dst != "artist_id"])
     artists = insert_ignore(stored["artists"], artist_rows, ["artist_id"], music.CATALOG_LOAD_ORDER)
 
+    # The catalog is stored before the log is loaded.
+    paths = write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
+                                for name, df in {"songs": songs, "artists": artists}.items()})
+
     plays = music.timed_plays(log)
     user_rows = (plays.withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
                  .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
@@ -109,21 +111,14 @@ def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out:
     time = stored["time"].unionByName(music.dim_time_upsert(log))
 
     start = stored["songplays"].agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
-    index = song_index(songs, artists)
-    keyed_plays = plays.withColumn("_len", F.col("length").cast("decimal(18,5)"))
-    matched = lookup_first(keyed_plays, index, [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")],
-                           pick=["song_id", "artist_id"])
-    numbered = dense_id(matched, "songplay_id", music.LOG_LOAD_ORDER + music.LOG_TIE_BREAK,
-                        F.floor(F.col("ts") / id_bucket_ms), start)
-    new_plays = numbered.select(
-        "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
+    # Plays are matched to catalog records, which hold every spelling of a title,
+    # and to the songs of earlier runs.
+    index = music.song_lookup_index(catalog).unionByName(song_index(stored["songs"], stored["artists"]))
+    new_plays = music.number_and_match_plays(log, index, start, id_bucket_ms)
     songplays = stored["songplays"].unionByName(new_plays)
 
-    tables = {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
-    paths = write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
-                                for name, df in tables.items()})
+    paths |= write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
+                                 for name, df in {"users": users, "time": time, "songplays": songplays}.items()})
     return counts_of(spark, paths)
 
 
@@ -140,7 +135,7 @@ def load_keyed_tables(spark: SparkSession, csv_root: str, out: str, run_id: str)
     """Event CSV files to the quoted-CSV extract and three keyed tables, each
     stored ordered by its key.  Returns row counts."""
     records = scan_csv_dir(spark, csv_root, keep_order=True).withColumnRenamed("record_order", "line_no")
-    extract = keyed.listening_extract(records, keep_order=True)
+    extract = store_and_read(keyed.listening_extract(records, keep_order=True), "extract")
     extract_path = versioned_path(out, "extract", run_id)
     sink_csv_quoted(extract.select(*keyed.EXTRACT_COLUMNS), extract_path, mode="errorifexists")
     paths = {name: versioned_path(out, name, run_id) for name in KEYED_TABLES}

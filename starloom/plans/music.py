@@ -150,8 +150,8 @@ def dim_users_warehouse(staged_events: DataFrame) -> DataFrame:
 
 
 def dim_users_lake(log: DataFrame) -> DataFrame:
-    """Every distinct user profile seen in de-duplicated plays."""
-    plays = filter_plays(distinct_log(log))
+    """Every distinct user profile seen in plays."""
+    plays = filter_plays(log)
     return plays.select(int_in_digits("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                         F.col("lastName").alias("last_name"), "gender", "level").distinct()
 
@@ -161,10 +161,26 @@ def dim_users_lake(log: DataFrame) -> DataFrame:
 def song_lookup_index(catalog: DataFrame) -> DataFrame:
     """Catalog records keyed by (title, artist_name, duration to 5 decimals);
     the lookup keeps the smallest song_id per key."""
-    return catalog.select("title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"),
+    return catalog.where(F.col("song_id").isNotNull()).select("title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"),
                           "song_id", "artist_id")
 
 
+def number_and_match_plays(log: DataFrame, index: DataFrame, start: int = 1, id_bucket_ms: int = 60_000) -> DataFrame:
+    """One row per play with dense ids from ``start`` in load order and the ids
+    of its song in ``index`` (see :func:`song_lookup_index`).
+
+    Plays are numbered first, from the log alone, and matched last.
+    """
+    plays = timed_plays(log).select(*LOG_FIELDS, "file_path")
+    numbered = dense_id(plays, "songplay_id", LOG_LOAD_ORDER + LOG_TIE_BREAK, F.floor(F.col("ts") / id_bucket_ms), start)
+    matched = lookup_first(numbered.withColumn("_len", F.col("length").cast("decimal(18,5)")), index,
+                           [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")], pick=["song_id", "artist_id"])
+    return matched.select(
+        "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
+        "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"))
+
+
 def fact_plays_upsert(log: DataFrame, catalog: DataFrame, id_bucket_ms: int = 60_000) -> DataFrame:
     """Exactly one row per play with dense ids 1..N in load order.
 
@@ -172,15 +188,7 @@ def fact_plays_upsert(log: DataFrame, catalog: DataFrame, id_bucket_ms: int = 60
     several match, the smallest song_id.  Ids are numbered within time
     buckets of ``id_bucket_ms`` and offset by the sizes of earlier buckets.
     """
-    plays = timed_plays(log).withColumn("_len", F.col("length").cast("decimal(18,5)"))
-    matched = lookup_first(plays, song_lookup_index(catalog),
-                           [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")],
-                           pick=["song_id", "artist_id"])
-    numbered = dense_id(matched, "songplay_id", LOG_LOAD_ORDER + LOG_TIE_BREAK, F.floor(F.col("ts") / id_bucket_ms))
-    return numbered.select(
-        "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
-        "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
+    return number_and_match_plays(log, song_lookup_index(catalog), id_bucket_ms=id_bucket_ms)
 
 
 def fact_plays_warehouse(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:

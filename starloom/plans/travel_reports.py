@@ -21,6 +21,7 @@ from starloom.plans.travel import (DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL,
                                    fact_immigration, parse_double, strict_long, visa_class)
 from starloom.schemas import ARRIVAL_FIELDS
 from starloom.operators.keys import first_per_key
+from starloom.sources.sinks import store_and_read
 from starloom.sources.tables import read_table
 
 
@@ -217,11 +218,11 @@ def _read(spark, root, name):
 
 
 def _labels(spark, root, reused: bool = False):
-    """The parsed code list; when several lookups read it, it is checkpointed
-    to the shared folder so each lookup starts from the stored rows instead
-    of repeating the parse."""
+    """The parsed code list; when several lookups read it, it is stored, so
+    that it is parsed once and Spark knows that it is small enough to send to
+    every task."""
     labels = code_labels(_read(spark, root, "code_list_text"))
-    return labels.checkpoint() if reused else labels
+    return store_and_read(labels, "code-labels") if reused else labels
 
 
 def run_arrivals_by_port_month(spark, root):

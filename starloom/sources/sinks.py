@@ -3,6 +3,7 @@ typed catalog tables, appends, JDBC and period backfills."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schemas import TableSpec
+from starloom.session import scratch_path
 
 CSV_WRITE_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "quote": '"',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -25,6 +27,17 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def store_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    What several steps use is then computed once, and Spark knows its size
+    when it plans the joins that follow.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sink_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
     """Parquet in one folder per value of ``by``.
 
@@ -73,15 +86,16 @@ def table_ddl(spec: TableSpec) -> str:
 
 def reset_tables(spark: SparkSession, namespace: str, specs: Sequence[TableSpec], location: str) -> dict[str, str]:
     """Create the namespace (its folder below ``location``), then drop and
-    recreate each table empty at a fresh folder below ``location``.  Returns
-    the table names."""
+    recreate each table empty at a fresh folder below ``location``.  Dropping a
+    table leaves its files, so a folder is never used twice.  Returns the table
+    names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}/_database'")
     names = {}
     for spec in specs:
         full = f"`{namespace}`.`{spec.name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.sql(f"CREATE TABLE {full} ({table_ddl(spec)}) USING parquet "
-                  f"LOCATION '{location.rstrip('/')}/{spec.name}'")
+                  f"LOCATION '{location.rstrip('/')}/{spec.name}-{uuid.uuid4().hex[:12]}'")
         names[spec.name] = f"{namespace}.{spec.name}"
     return names
 
@@ -93,10 +107,17 @@ def append_table(df: DataFrame, table: str) -> None:
     df.select(*target).write.insertInto(table)
 
 
-def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
-              properties: Mapping[str, str] | None = None, batch_size: int = 10_000) -> None:
-    """Load rows into a relational database in batches of inserts."""
-    df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode=mode, properties=dict(properties or {}))
+def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: Mapping[str, str] | None = None,
+              batch_size: int = 10_000, column_types: str = "") -> None:
+    """Load rows into a relational database in batches of inserts.
+
+    ``column_types`` declares columns of a table that the write creates, such
+    as ``id VARCHAR(40)``.
+    """
+    writer = df.write.option("batchsize", str(batch_size))
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
 
 def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -121,8 +142,10 @@ def load_period(df: DataFrame, path: str, day_col: str, first_day: str, last_day
     try:
         stored = spark.read.parquet(path)
         stored_days = {r[0] for r in stored.where(in_range).select(F.col(day_col).cast("date")).distinct().collect()}
-    except AnalysisException:
-        stored_days = set()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored_days = set()  # nothing was loaded yet
     loaded_days = {r[0] for r in rows.select(day_col).distinct().collect()} if stored_days else set()
     (rows.hint("rebalance", day_col).write.option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).mode("overwrite").parquet(path))

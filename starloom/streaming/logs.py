@@ -1,19 +1,21 @@
 """Streaming jobs over arriving activity-log files.
 
-Each job reads JSON Lines files as they appear, keeps its progress (and any
-state) in a checkpoint, and writes to a table readers can query while it
-runs.  Restarting a job with the same checkpoint resumes where it stopped:
-the file sink and the idempotent per-batch upserts never write a row twice.
-
-Records arrive up to three days after their time.  Event-time watermarks
-allow ``LATE_DELAY`` (a day of slack beyond that, since a file holds a whole
-day of records), so late records still land in their true hour or session,
-and state older than the watermark is dropped.
+Each job reads JSON Lines files as they appear, keeps its progress in a
+checkpoint, and writes tables readers can query while it runs.  No play is too
+late: a record counts in its own hour or session whenever its file arrives.
+
+Every micro-batch first stores the plays it brings that were not stored
+before.  Counts, sessions and levels are then brought up to date from those new
+plays.  All output of a batch stands in a folder named for the batch, and a
+batch reads only what earlier batches wrote, so a batch that is run again after
+a stop replaces its own output and nothing else.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,114 +23,208 @@ from starloom.functions.ids import int_in_digits
 from starloom.functions.timeparts import from_epoch_ms
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
 
-LATE_DELAY = "5 days"
 SESSION_GAP_MS = 30 * 60 * 1000
+# Records are filed up to three days after their time, in files of a whole day.
+# Sessions older than this are written as closed; a later play reopens them.
+USUAL_DELAY_MS = 4 * 24 * 60 * 60 * 1000
 PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "level", "song", "artist", "length",
                 "location", "user_agent"]
+PLAYS = ("start_time timestamp, user_id int, session_id int, item_in_session int, level string, song string, "
+         "artist string, length double, location string, user_agent string, ts long, record_key string, "
+         "batch_id long, day date")
+HOURS = "hour_start timestamp, plays long, batch_id long"
+SESSIONS = "user_id int, first_ts long, end_ts long, plays long, replaces_all boolean, batch_id long"
+LEVELS = "user_id int, ts long, session_id int, item_in_session int, level string, batch_id long"
 
 
 def log_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New log files matching ``source_glob`` as a stream of records, with
-    ``event_time`` (ts as a timestamp) under a watermark."""
+    """New log files matching ``source_glob`` as a stream of records."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.json(source_glob).withColumn("event_time", from_epoch_ms("ts"))
-            .withWatermark("event_time", LATE_DELAY))
+    return reader.json(source_glob)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all batches wrote below ``path``."""
+    return spark.read.schema(schema).parquet(path)
+
 
+def last_batch(rows: DataFrame) -> DataFrame:
+    """The rows of the latest batch among ``rows``."""
+    return rows.where(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0]))
 
-def distinct_plays(records: DataFrame) -> DataFrame:
-    """Plays with a time, exact repeats dropped while they can still arrive."""
-    plays = records.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
-    return plays.dropDuplicates([*LOG_FIELDS, "event_time"])
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write a batch's rows to its own folder; running the batch again replaces them."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by) \
+        .parquet(f"{path}/batch_id={batch_id}")
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str,
-           path: str | None = None, foreach_batch=None) -> StreamingQuery:
-    """Start a query: a Parquet file sink at ``path``, or ``foreach_batch``.
 
-    ``available_now`` processes the files present and stops (a scheduled,
-    restartable run); otherwise the query keeps running on a 10-second
-    trigger.
+def store_new_plays(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the batch's plays that no earlier batch stored; return them.
+
+    Records are compared on all their fields, by a digest.  Only the stored days
+    that the batch touches are read.
+    """
+    spark = batch.sparkSession
+    record = F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256)
+    plays = batch.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).select(
+        from_epoch_ms("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "level", "song",
+        "artist", "length", "location", F.col("userAgent").alias("user_agent"), "ts", record.alias("record_key")) \
+        .withColumn("day", F.to_date("start_time"))
+    days = [x["day"] for x in plays.select("day").distinct().collect()]
+    stored = read_batches(spark, path, PLAYS)
+    before = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("record_key")
+    write_batch(plays.dropDuplicates(["record_key"]).join(before, "record_key", "left_anti"), path, batch_id, ("day",))
+    return read_batches(spark, path, PLAYS).where(F.col("batch_id") == batch_id)
+
+
+def start(records: DataFrame, update: Callable[[DataFrame, int], None], tables: dict[str, str], checkpoint: str,
+          available_now: bool) -> StreamingQuery:
+    """Run ``update`` on every micro-batch.
+
+    ``tables`` gives the schema of each folder the update writes; the folders
+    are created empty, so they can be read from the start.  ``available_now``
+    processes the files present and stops (a scheduled, restartable run);
+    otherwise the query keeps running on a 10-second trigger.
     """
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    spark = records.sparkSession
+    for path, schema in tables.items():
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if foreach_batch is not None:
-        return writer.foreachBatch(foreach_batch).start()
-    return writer.format("parquet").option("path", path).start()
+    return writer.start()
 
 
 def start_plays_load(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Distinct plays appended to a Parquet table as files arrive."""
-    plays = distinct_plays(log_stream(spark, source_glob, max_files_per_trigger)).select(
-        F.col("event_time").alias("start_time"), int_in_digits("userId").alias("user_id"),
-        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "level", "song",
-        "artist", "length", "location", F.col("userAgent").alias("user_agent"))
-    return _start(plays, checkpoint, available_now, "append", path=table_path)
+    """Distinct plays added to a table as files arrive; see :func:`read_plays`."""
+    def update(batch: DataFrame, batch_id: int) -> None:
+        store_new_plays(batch, batch_id, table_path)
+
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {table_path: PLAYS}, checkpoint,
+                 available_now)
+
+
+def read_plays(spark: SparkSession, table_path: str) -> DataFrame:
+    """The plays table of :func:`start_plays_load`."""
+    return read_batches(spark, table_path, PLAYS).select(*PLAY_COLUMNS)
 
 
 def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Plays per UTC hour; an hour's count is written once the watermark
-    passes its end, so late records are still counted in their hour."""
-    plays = distinct_plays(log_stream(spark, source_glob, max_files_per_trigger))
-    hourly = plays.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays")).select(
-        F.col("window.start").alias("hour_start"), "plays")
-    return _start(hourly, checkpoint, available_now, "append", path=table_path)
+    """Plays per UTC hour, up to date after every batch; see :func:`read_plays_per_hour`.
+
+    Each batch writes how many new plays it brought to each hour.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        plays = store_new_plays(batch, batch_id, f"{table_path}/plays")
+        write_batch(plays.groupBy(F.date_trunc("hour", "start_time").alias("hour_start")).agg(F.count("*").alias("plays")),
+                    f"{table_path}/hours", batch_id)
+
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update,
+                 {f"{table_path}/plays": PLAYS, f"{table_path}/hours": HOURS}, checkpoint, available_now)
+
+
+def read_plays_per_hour(spark: SparkSession, table_path: str) -> DataFrame:
+    """Plays of every hour so far."""
+    return read_batches(spark, f"{table_path}/hours", HOURS).groupBy("hour_start").agg(F.sum("plays").alias("plays"))
+
+
+def join_sessions(pieces: DataFrame) -> DataFrame:
+    """Merge each user's overlapping sessions (user_id, first_ts, end_ts, plays).
+
+    A play is a session that ends the gap length after it; one that starts just
+    when another ends belongs to it.
+    """
+    before = Window.partitionBy("user_id").orderBy("first_ts", "end_ts").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("user_id").orderBy("first_ts", "end_ts").rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.coalesce((F.col("first_ts") > F.max("end_ts").over(before)).cast("int"), F.lit(1))
+    return pieces.withColumn("opens", opens).withColumn("number", F.sum("opens").over(upto)) \
+        .groupBy("user_id", "number") \
+        .agg(F.min("first_ts").alias("first_ts"), F.max("end_ts").alias("end_ts"), F.sum("plays").alias("plays")) \
+        .drop("number")
+
+
+def standing_sessions(closed: DataFrame) -> DataFrame:
+    """Closed sessions that still stand.
+
+    A row with ``replaces_all`` is no session: it says that its batch wrote all
+    of the user's closed sessions again, so earlier rows no longer count.
+    """
+    replaced = closed.where("replaces_all").groupBy("user_id").agg(F.max("batch_id").alias("since"))
+    return closed.where("NOT replaces_all").join(replaced, "user_id", "left") \
+        .where("since IS NULL OR batch_id >= since").drop("since")
 
 
 def start_session_windows(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Listening sessions per user, closed after 30 minutes without a play;
-    a session is written once no late record can extend it, and a late play
-    that bridges two sessions merges them first.
-
-    Spark's session windows split at a gap of exactly the gap length, while a
-    play exactly 30 minutes after the previous one stays in its session, so
-    the window gap is one millisecond longer and the reported end one
-    millisecond earlier.
+    """Listening sessions per user, closed after 30 minutes without a play.
+
+    Open sessions are carried from batch to batch.  Once the usual delay of
+    records has passed since its end, a session is written as closed, once.  A
+    play that comes later still is not lost: all closed sessions of its user
+    are merged with it and written again, replacing the earlier rows.
     """
-    plays = distinct_plays(log_stream(spark, source_glob, max_files_per_trigger)) \
-        .withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
-    gap = f"{SESSION_GAP_MS + 1} milliseconds"
-    sessions = plays.groupBy("user_id", F.session_window("event_time", gap)).agg(
-        F.count(F.lit(1)).alias("plays"))
-    end = F.col("session_window.end") - F.expr("INTERVAL 1 MILLISECOND")
-    out = sessions.select("user_id", F.col("session_window.start").alias("window_start"),
-                          end.alias("window_end"), "plays")
-    return _start(out, checkpoint, available_now, "append", path=table_path)
+    plays_path, closed_path, open_path = (f"{table_path}/{x}" for x in ("plays", "closed", "open"))
+    columns = ["user_id", "first_ts", "end_ts", "plays"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        plays = store_new_plays(batch, batch_id, plays_path).where("user_id IS NOT NULL") \
+            .select("user_id", F.col("ts").alias("first_ts"), (F.col("ts") + SESSION_GAP_MS).alias("end_ts"),
+                    F.lit(1).cast("long").alias("plays"))
+        carried = last_batch(read_batches(spark, open_path, SESSIONS).where(F.col("batch_id") < batch_id)).select(*columns)
+        closed = standing_sessions(read_batches(spark, closed_path, SESSIONS).where(F.col("batch_id") < batch_id))
+        newest = carried.agg(F.max("end_ts")).first()[0]
+        horizon = max(x for x in (newest, plays.agg(F.max("end_ts")).first()[0], 0) if x is not None) - USUAL_DELAY_MS
+        late = plays.where(F.col("first_ts") <= F.lit((newest or 0) - USUAL_DELAY_MS)).select("user_id").distinct()
+        reopened = closed.join(late, "user_id", "left_semi").select(*columns)
+        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)).withColumn("replaces_all", F.lit(False))
+        replaced = late.withColumn("replaces_all", F.lit(True))
+        write_batch(sessions.where(F.col("end_ts") <= horizon).unionByName(replaced, allowMissingColumns=True),
+                    closed_path, batch_id)
+        write_batch(sessions.where(F.col("end_ts") > horizon), open_path, batch_id)
+
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update,
+                 {plays_path: PLAYS, closed_path: SESSIONS, open_path: SESSIONS}, checkpoint, available_now)
+
+
+def read_session_windows(spark: SparkSession, table_path: str, with_open: bool = True) -> DataFrame:
+    """All sessions so far; without the open ones, only those that usual delays can't change."""
+    sessions = standing_sessions(read_batches(spark, f"{table_path}/closed", SESSIONS))
+    if with_open:
+        sessions = sessions.unionByName(last_batch(read_batches(spark, f"{table_path}/open", SESSIONS)))
+    return sessions.select("user_id", from_epoch_ms("first_ts").alias("window_start"),
+                           from_epoch_ms("end_ts").alias("window_end"), "plays")
 
 
 def start_user_levels(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Current level per user, upserted as files arrive.
+    """Current level per user, upserted as files arrive; see :func:`read_user_levels`.
 
-    The state keeps each user's latest row by (ts, sessionId, itemInSession);
-    each micro-batch writes the users it changed to its own batch folder
-    (rewritten whole if the batch is replayed), and readers take each user's
-    row from the latest batch, see :func:`read_user_levels`.
+    Every batch writes the table anew, with one row per user: the latest by
+    time, session and item among the stored row and the batch's records.
     """
-    rows = log_stream(spark, source_glob, max_files_per_trigger).withColumn("user_id", int_in_digits("userId")) \
-        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    latest = rows.groupBy("user_id").agg(
-        F.max(F.struct("ts", "sessionId", "itemInSession", "level")).alias("_l"))
-    updates = latest.select("user_id", F.col("_l.level").alias("level"),
-                            from_epoch_ms("_l.ts").alias("last_seen"), F.col("_l").alias("order_key"))
+    columns = ["user_id", "ts", "session_id", "item_in_session", "level"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select(int_in_digits("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
+                            F.col("itemInSession").alias("item_in_session"), "level") \
+            .where("user_id IS NOT NULL AND ts IS NOT NULL")
+        stored = last_batch(read_batches(spark, table_path, LEVELS).where(F.col("batch_id") < batch_id)).select(*columns)
+        latest = stored.unionByName(seen).groupBy("user_id").agg(F.max(F.struct(*columns[1:])).alias("latest"))
+        write_batch(latest.select("user_id", "latest.*"), table_path, batch_id)
 
-    return _start(updates, checkpoint, available_now, "update", foreach_batch=upsert)
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {table_path: LEVELS}, checkpoint,
+                 available_now)
 
 
 def read_user_levels(spark: SparkSession, table_path: str) -> DataFrame:
-    """The user-level table: each user's row from the latest batch that
-    changed it (the state only ever moves a user forward in time)."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("user_id").agg(F.max(F.struct("batch_id", "order_key", "level", "last_seen")).alias("_r"))
-    return latest.select("user_id", F.col("_r.level").alias("level"), F.col("_r.last_seen").alias("last_seen"))
+    """The current level of every user: the version that the last batch wrote."""
+    return last_batch(read_batches(spark, table_path, LEVELS)) \
+        .select("user_id", "level", from_epoch_ms("ts").alias("last_seen"))
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
@@ -167,17 +263,3 @@ SELECT user_id, level, make_timestamp(ts * 1000) AS last_seen FROM (
          ORDER BY ts DESC, sessionId DESC NULLS LAST, itemInSession DESC NULLS LAST, level DESC) AS rn
   FROM listen_log WHERE ts IS NOT NULL AND {_DIGITS} IS NOT NULL) WHERE rn = 1
 """
-
-
-def compact_user_levels(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Write the current user levels as one batch to a new table at
-    ``out_path`` (never the folder being read) and return it; later batches
-    of a stream pointed at ``out_path`` keep numbering after it."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("user_id").agg(F.max(F.struct("batch_id", "order_key", "level", "last_seen")).alias("_r"))
-    current = latest.select("user_id", F.col("_r.level").alias("level"), F.col("_r.last_seen").alias("last_seen"),
-                            F.col("_r.order_key").alias("order_key"), F.col("_r.batch_id").alias("batch_id"))
-    top = rows.agg(F.max("batch_id")).first()[0]
-    (current.withColumn("batch_id", F.lit(top if top is not None else 0))
-     .write.mode("errorifexists").partitionBy("batch_id").parquet(out_path))
-    return read_user_levels(spark, out_path)

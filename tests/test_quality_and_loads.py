@@ -102,9 +102,21 @@ def test_scheduled_load_fails_on_empty_source(spark, data_dir):
     empty = spark.read.parquet(os.path.join(data_dir, "sf0.001", "song_catalog.parquet")).limit(0)
     out = tempfile.mkdtemp(prefix="run-sched-", dir="/tmp")
     with pytest.raises(scheduled.CheckFailed) as err:
-        scheduled.load_scheduled_star(spark, log, empty, out)
+        scheduled.load_scheduled_star(spark, log, empty, out, "first")
     failed = {r["table_name"] for r in err.value.results if not r["passed"]}
     assert failed == {"songs", "artists"}
+    assert spark.read.schema("playid string").parquet(out + "/songplays").count() == 0
+
+
+def test_scheduled_load_can_be_repeated(spark, data_dir):
+    log = _log(spark, data_dir)
+    catalog = spark.read.parquet(os.path.join(data_dir, "sf0.001", "song_catalog.parquet"))
+    out = tempfile.mkdtemp(prefix="run-sched-", dir="/tmp")
+    runs = [{r.table_name: r.row_count for r in scheduled.load_scheduled_star(spark, log, catalog, out, run).collect()}
+            for run in ("monday", "monday", "tuesday")]
+    plays = runs[0]["songplays"]
+    assert [r["songplays"] for r in runs] == [plays, plays, 2 * plays] and runs[0]["users"] == runs[2]["users"]
+    assert spark.read.parquet(out + "/songplays").select("playid").distinct().count() == 2 * plays
 
 
 def test_backfill_replaces_days_that_lost_their_rows(spark, data_dir):

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
 from starloom.streaming import logs
 
 HOUR = 3_600_000
@@ -28,61 +29,74 @@ def _write(root, rel, records):
             fh.write(json.dumps(r) + "\n")
 
 
-# Made-up plays: day one has a repeated record; day two's file also carries
-# a record of day one filed late; the last file holds one made-up play far
-# in the future that only moves the watermark (its own hour never closes).
+# Made-up plays.  Day one has a repeated record; day two's file also carries a
+# record of day one filed late.  The fourth file repeats a play of day one and
+# brings two ten days late: one joins the first session of user 1, one stands alone.
 T0 = ms(2018, 11, 1, 10)
 DELIVERIES = [
     ("log_data/2018/11/2018-11-01-events.json",
      [play("1", T0), play("1", T0), play("1", T0 + 10 * 60_000, item=1), play("2", T0 + 2 * HOUR)]),
     ("log_data/2018/11/2018-11-02-events.json",
      [play("1", T0 + 24 * HOUR, level="paid"), play("1", T0 + 20 * 60_000, level="paid", item=2)]),
-    ("log_data/2018/11/2018-11-03-events.json", [play("3", T0 + 3 * 24 * HOUR)]),
-    ("log_data/9999/01/9999-01-01-end.json", [play("2147483647", ms(9998, 1, 1))]),
-    ("log_data/9999/01/9999-01-02-end.json", [play("2147483647", ms(9998, 1, 1) + 1)]),
+    ("log_data/2018/11/2018-11-10-events.json", [play("3", T0 + 9 * 24 * HOUR)]),
+    ("log_data/2018/11/2018-11-11-events.json",
+     [play("1", T0 + 50 * 60_000, level="free", item=3), play("2", T0), play("1", T0), play("3", T0 + 10 * 24 * HOUR)]),
 ]
+START = datetime.datetime(2018, 11, 1, 10)
+HOURS = {START: 5, START + datetime.timedelta(hours=2): 1, START + datetime.timedelta(hours=24): 1,
+         START + datetime.timedelta(days=9): 1, START + datetime.timedelta(days=10): 1}
 
 
-def _run(spark, start):
-    base = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
-    incoming, table, ckpt = (os.path.join(base, d) for d in ("in", "table", "ckpt"))
-    for rel, records in DELIVERIES:
-        _write(incoming, rel, records)
-        start(spark, f"{incoming}/log_data/*/*/*.json", table, ckpt).awaitTermination()
-    return table
+def _run(spark, start, deliveries=DELIVERIES, base=None):
+    """Deliver the files one by one, restarting the job after each; return the job's folder."""
+    base = base or tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    for rel, records in deliveries:
+        _write(f"{base}/in", rel, records)
+        start(spark, f"{base}/in/log_data/*/*/*.json", f"{base}/table", f"{base}/ckpt").awaitTermination()
+    return base
 
 
-def test_plays_per_hour_counts_late_records_in_their_hour(spark):
-    table = _run(spark, logs.start_plays_per_hour)
-    got = {r.hour_start.replace(tzinfo=None): r.plays for r in spark.read.parquet(table).collect()}
-    start = datetime.datetime(2018, 11, 1, 10)
-    assert got == {start: 3, start + datetime.timedelta(hours=2): 1, start + datetime.timedelta(hours=24): 1,
-                   start + datetime.timedelta(hours=72): 1}
+def _hours(spark, base):
+    return {r.hour_start.replace(tzinfo=None): r.plays for r in logs.read_plays_per_hour(spark, f"{base}/table").collect()}
 
 
-def test_session_windows_merge_late_plays(spark):
-    table = _run(spark, logs.start_session_windows)
-    got = sorted((r.user_id, r.plays) for r in spark.read.parquet(table).collect())
-    # User 1: three distinct plays within 30 minutes of each other on day one
-    # (the late one included), one on day two.
-    assert got == [(1, 1), (1, 3), (2, 1), (3, 1)]
+def test_hours_count_plays_however_late(spark):
+    base = _run(spark, logs.start_plays_per_hour)
+    assert _hours(spark, base) == HOURS
+    # The job goes on after its result was read.
+    _run(spark, logs.start_plays_per_hour, [("log_data/2018/11/2018-11-12-events.json", [play("4", T0 + 1)])], base)
+    assert _hours(spark, base) == HOURS | {START: 6}
 
 
-def test_plays_load_drops_repeats(spark):
-    table = _run(spark, logs.start_plays_load)
-    real = [r for r in spark.read.parquet(table).collect() if r.user_id != 2147483647]
-    assert len(real) == 6
+def test_sessions_join_late_plays(spark):
+    base = _run(spark, logs.start_session_windows)
+    got = sorted((r.user_id, r.window_start.replace(tzinfo=None) - START, r.plays)
+                 for r in logs.read_session_windows(spark, f"{base}/table").collect())
+    day, hour = datetime.timedelta(days=1), datetime.timedelta(hours=1)
+    # The last play of user 1's first session comes exactly 30 minutes after the one before it.
+    assert got == [(1, 0 * day, 4), (1, day, 1), (2, 0 * day, 1), (2, 2 * hour, 1), (3, 9 * day, 1), (3, 10 * day, 1)]
+    closed = logs.read_session_windows(spark, f"{base}/table", with_open=False)
+    assert sorted(r.plays for r in closed.collect()) == [1, 1, 1, 4]
 
 
-def test_user_levels_never_go_back_in_time(spark):
-    table = _run(spark, logs.start_user_levels)
-    got = {r.user_id: r.level for r in logs.read_user_levels(spark, table).collect() if r.user_id != 2147483647}
-    assert got == {1: "paid", 2: "free", 3: "free"}
+def test_plays_load_drops_repeats_and_nothing_else(spark):
+    base = _run(spark, logs.start_plays_load)
+    assert logs.read_plays(spark, f"{base}/table").count() == 9
 
 
-def test_compacted_user_levels_read_the_same(spark):
-    table = _run(spark, logs.start_user_levels)
-    out = tempfile.mkdtemp(prefix="run-compact-", dir="/tmp") + "/levels"
-    compacted = logs.compact_user_levels(spark, table, out)
-    assert sorted(compacted.collect()) == sorted(logs.read_user_levels(spark, table).collect())
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 1
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    path = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp")
+    batches = [spark.createDataFrame([{**dict.fromkeys(LOG_FIELDS), **x} for x in records], LOG_SCHEMA) for _, records in DELIVERIES]
+    for number, batch in enumerate(batches):
+        for _ in range(2):
+            new = logs.store_new_plays(batch, number, path).count()
+        assert new == [3, 2, 1, 3][number]
+    assert logs.read_plays(spark, path).count() == 9
+
+
+def test_one_level_per_user_that_never_goes_back(spark):
+    base = _run(spark, logs.start_user_levels)
+    rows = logs.read_user_levels(spark, f"{base}/table").collect()
+    assert sorted((r.user_id, r.level) for r in rows) == [(1, "paid"), (2, "free"), (3, "free")]
+    last = spark.read.parquet(f"{base}/table/batch_id=3")
+    assert last.count() == last.select("user_id").distinct().count() == 3
