@@ -169,3 +169,19 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     out = lagged.join(carry, [*keys, "_bucket"], "left")
     return (out.withColumn(name, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev")))
             .drop("_bucket", "_prev", "_pos", "_carry"))
+
+
+def number_in_order(df: DataFrame, path: str, order: Sequence[str], name: str) -> DataFrame:
+    """Store ``df`` at ``path`` in one global order and number its rows from 1.
+
+    Rows are sorted into ranges; a row's number is its place in its range plus
+    the sizes of the ranges before it, of which there is one per partition.
+    """
+    place = F.monotonically_increasing_id()
+    df.orderBy(*order).select(*df.columns, F.shiftright(place, 33).alias("_part"),
+                              place.bitwiseAND((1 << 33) - 1).alias("_place")).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return stored.join(F.broadcast(starts), "_part") \
+        .select((F.col("_start") + F.col("_place") + 1).alias(name), *df.columns)

@@ -7,17 +7,21 @@ demographic rows, so their ids agree with it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.codebook import code_labels
-from starloom.operators.quality import count_audit, reconcile_counts, schema_audit
+from starloom.operators.quality import count_audit, null_profile, reconcile_counts, schema_audit
 from starloom.plans import travel
 from starloom.plans.travel import (DIM_AIRLINE_SQL, DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PERSONAL_SQL, DIM_PORT_SQL,
                                    DIM_STATE_SQL)
-from starloom.sources.sinks import sink_parquet, write_concurrently
-from starloom.sources.tables import read_table
+from starloom.schemas import TableSpec
 from starloom.session import scratch_path
+from starloom.sources.readers import scan_csv, scan_lines, scan_parquet
+from starloom.sources.sinks import sink_parquet, table_ddl, write_concurrently
+from starloom.sources.tables import read_table
 
 TRAVEL_TABLES = ["immigration", "personal", "airline", "temperature", "demographic", "population",
                  "city_statistics", "airport", "country", "port", "state", "mode"]
@@ -92,6 +96,63 @@ def reconcile_travel_counts(spark: SparkSession, arrivals: DataFrame, temperatur
     return reconcile_counts(pairs)
 
 
+def fill_report(spark: SparkSession, out: str) -> DataFrame:
+    """Per column of every stored table: its rows, and those with a value."""
+    parts = []
+    for name, path in travel_manifest(out).items():
+        profile = null_profile(spark.read.parquet(path))
+        parts.append(profile.select(F.lit(name).alias("table_name"), "column_name", F.col("rows").alias("row_count"),
+                                    (F.col("rows") - F.col("missing")).alias("filled")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_travel_files(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Load the travel model from delivered files and report how well each column is filled.
+
+    ``files`` holds ``arrivals`` (Parquet), ``city_temperatures`` and
+    ``airport_codes`` (CSV with a header), ``demographics.csv`` (separated by
+    semicolons) and ``code_list.txt``.  Empty fields are missing values.
+    """
+    load_travel_model(spark, scan_parquet(spark, f"{files}/arrivals"), scan_csv(spark, f"{files}/city_temperatures"),
+                      scan_lines(spark, f"{files}/demographics.csv"), scan_csv(spark, f"{files}/airport_codes"),
+                      scan_lines(spark, f"{files}/code_list.txt"), out)
+    return fill_report(spark, out)
+
+
+def append_arrivals(spark: SparkSession, delivery: DataFrame, out: str, month: str) -> dict[str, int]:
+    """Append one month's arrivals to the fact and its two dimensions below ``out``.
+
+    Every row joins the fact; the dimensions take the distinct rows they don't
+    hold yet.  The fact is written last: a month it holds is complete and adds
+    nothing again, one that was cut short is written anew.  Returns the rows
+    added to each table.
+    """
+    fact = travel.fact_immigration(delivery)
+    tables = {"personal": travel.dim_personal(fact), "airline": travel.dim_airline(fact), "immigration": fact}
+    stored = {}
+    for name, rows in tables.items():  # an empty write lets a table be read before its first month
+        rows.limit(0).withColumn("delivery", F.lit(month)).write.mode("append").partitionBy("delivery").parquet(f"{out}/{name}")
+        stored[name] = spark.read.schema(f"{table_ddl(TableSpec(name, rows.schema))}, delivery string").parquet(f"{out}/{name}")
+    if not stored["immigration"].where(F.col("delivery") == month).isEmpty():
+        return dict.fromkeys(tables, 0)
+    for name, rows in tables.items():
+        if name != "immigration":
+            rows = rows.subtract(stored[name].where(F.col("delivery") != month).drop("delivery"))
+        rows.write.mode("overwrite").parquet(f"{out}/{name}/delivery={month}")
+    return {name: spark.read.parquet(f"{out}/{name}/delivery={month}").count() for name in tables}
+
+
+def append_monthly(spark: SparkSession, arrivals: DataFrame, out: str) -> DataFrame:
+    """Deliver the arrivals month by month, in order; report what each added."""
+    months = arrivals.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
+    report = []
+    for year, month in months:
+        delivery = arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
+        added = append_arrivals(spark, delivery, out, f"{year:g}-{month:g}")
+        report.append((year, month, added["immigration"], added["personal"], added["airline"]))
+    return spark.createDataFrame(report, "year double, month double, immigration_rows long, personal_rows long, airline_rows long")
+
+
 # ---------------------------------------------------------------- runners over a table root
 
 def _sources(spark, root):
@@ -113,6 +174,10 @@ def run_travel_model_load(spark, root):
                              **_sources(spark, root))
 
 
+def run_travel_monthly_append(spark, root):
+    return append_monthly(spark, read_table(spark, root, "arrivals"), scratch_path(spark, "monthly-arrivals"))
+
+
 def run_travel_output_audit(spark, root):
     return audit_travel_output(spark, _loaded(spark, root))
 

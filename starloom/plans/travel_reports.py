@@ -178,6 +178,31 @@ def arrivals_decoded(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
                       "port_name", "state_name", visa_class("i94visa").alias("visa_class"))
 
 
+def visitors_present_by_state(arrivals: DataFrame) -> DataFrame:
+    """Per destination state and day: visitors present, and those never seen to leave.
+
+    Each stay adds to the count on its first day and takes off after its last,
+    so only one row per state and day of change is summed up, and days without a
+    change are filled in from the one before.
+    """
+    stays = arrivals.distinct().select(F.col("i94addr").alias("state_code"), sas_date("arrdate").alias("first"),
+                                       sas_date("depdate").alias("last")).where("first IS NOT NULL")
+    bounds = stays.agg(F.max("first")).first()
+    end = F.lit(bounds[0]).cast("date")
+    here = F.col("last").isNotNull()
+    moves = stays.where("last IS NULL OR last >= first").select("state_code", F.explode(F.array(
+        F.struct(F.col("first").alias("day"), here.cast("int").alias("present"), (~here).cast("int").alias("undeparted")),
+        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("present"), F.lit(0).alias("undeparted")))).alias("move")) \
+        .select("state_code", "move.*").where(F.col("day") <= end) \
+        .groupBy("state_code", "day").agg(F.sum("present").alias("present"), F.sum("undeparted").alias("undeparted"))
+    order = Window.partitionBy("state_code").orderBy("day")
+    spans = moves.select("state_code", F.sum("present").over(order).alias("present"),
+                         F.sum("undeparted").over(order).alias("undeparted"), F.col("day").alias("first"),
+                         F.coalesce(F.date_sub(F.lead("day").over(order), 1), end).alias("last"))
+    return spans.where("present + undeparted > 0") \
+        .select("state_code", F.explode(F.sequence("first", "last")).alias("day"), "present", "undeparted")
+
+
 def arrival_code_orphans(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Per coded column: rows with a code, and rows and codes no list defines."""
     checks = [("i94cit", double_code_text("i94cit"), dim_country(labels)),
@@ -225,6 +250,10 @@ def _labels(spark, root, reused: bool = False):
     return store_and_read(labels, "code-labels") if reused else labels
 
 
+def run_visitors_present_by_state(spark, root):
+    return visitors_present_by_state(_read(spark, root, "arrivals"))
+
+
 def run_arrivals_by_port_month(spark, root):
     return arrivals_by_port_month(_read(spark, root, "arrivals"), _labels(spark, root))
 
