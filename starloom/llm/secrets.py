@@ -110,7 +110,10 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame, doc_
     frequent_words(texts).write.parquet(f"{stored}/words")
     words = spark.read.parquet(f"{stored}/words")
     lessons = labelled.select(F.col("is_secret").alias("doc_id"), "path", "text")
-    model = train_forest(describe_findings(propose_findings(lessons), words).withColumnRenamed("doc_id", "is_secret"))
+    # Stored, since training reads them many times.
+    describe_findings(propose_findings(lessons), words).withColumnRenamed("doc_id", "is_secret") \
+        .select("is_secret", *FEATURES).write.parquet(f"{stored}/lessons")
+    model = train_forest(spark.read.parquet(f"{stored}/lessons"))
     # Stored, so that the scan runs once although the findings are used twice.
     propose_findings(texts).write.parquet(f"{stored}/findings")
     described = describe_findings(spark.read.parquet(f"{stored}/findings"), words)
