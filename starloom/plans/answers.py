@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_in_order
+from starloom.operators.relational import sort_rows
 from starloom.plans import music
 from starloom.plans.keyed import (event_records, find_session_item, find_session_playlist, find_song_listeners,
                                   listening_extract, session_item, song_listeners, user_session)
 from starloom.session import scratch_path
-from starloom.sources.sinks import sink_sorted, store_and_read, write_concurrently
+from starloom.sources.sinks import sink_parquet, sink_sorted, store_and_read, write_concurrently
 from starloom.sources.tables import read_table
 
 ANSWER = ("question string, session_id int, item_in_session int, user_id int, artist string, song string, "
@@ -59,11 +60,11 @@ def ordered_star_export(spark: SparkSession, log: DataFrame, catalog: DataFrame,
 
     Files read in the order of their names give a table's rows in order.
     """
-    orders = {
-        "songs": (music.dim_songs_lake(catalog), ["song_id"]), "artists": (music.dim_artists_lake(catalog), [F.desc("artist_id")]),
-        "users": (music.dim_users_lake(log), ["last_name"]), "time": (music.dim_time_lake(log), ["start_time"])}
-    write_concurrently({name: (lambda name=name, df=df, order=order: df.orderBy(*order).write.parquet(f"{out}/{name}"))
-                        for name, (df, order) in orders.items()})
+    ordered = {
+        "songs": sort_rows(music.dim_songs_lake(catalog), "song_id"),
+        "artists": sort_rows(music.dim_artists_lake(catalog), "artist_id", descending=True),
+        "users": sort_rows(music.dim_users_lake(log), "last_name"), "time": sort_rows(music.dim_time_lake(log), "start_time")}
+    write_concurrently({name: (lambda name=name, df=df: sink_parquet(df, f"{out}/{name}")) for name, df in ordered.items()})
     plays = music.fact_plays_lake(log, catalog).select(*HISTORY_ORDER)
     return number_in_order(plays, f"{out}/songplays", HISTORY_ORDER, "position").select("position", *HISTORY_ORDER)
 

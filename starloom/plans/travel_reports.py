@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from starloom.functions.ids import double_code_text, strict_int
 from starloom.functions.timeparts import sas_date
 from starloom.operators.codebook import code_labels, decode
-from starloom.operators.quality import check_cardinality, check_foreign_keys
+from starloom.operators.quality import check_cardinality
 from starloom.operators.relational import dedupe_rows
-from starloom.plans.travel import (DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL, DIM_STATE_SQL, demographic_fields,
+from starloom.plans.travel import (COUNTRY_FORMAT, DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL, DIM_STATE_SQL,
+                                   MODE_FORMAT, PORT_FORMAT, STATE_FORMAT, demographic_fields,
                                    dim_airline, dim_country, dim_mode, dim_personal, dim_port, dim_state,
                                    fact_immigration, parse_double, strict_long, visa_class)
 from starloom.schemas import ARRIVAL_FIELDS
@@ -204,18 +205,28 @@ def visitors_present_by_state(arrivals: DataFrame) -> DataFrame:
 
 
 def arrival_code_orphans(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per coded column: rows with a code, and rows and codes no list defines."""
-    checks = [("i94cit", double_code_text("i94cit"), dim_country(labels)),
-              ("i94res", double_code_text("i94res"), dim_country(labels)),
-              ("i94port", F.col("i94port"), dim_port(labels)),
-              ("i94addr", F.col("i94addr"), dim_state(labels)),
-              ("i94mode", double_code_text("i94mode"), dim_mode(labels))]
-    parts = [check_foreign_keys(arrivals, key, dim, "code").select(F.lit(name).alias("column_name"), "*")
-             for name, key, dim in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per coded column: rows with a code, and rows and codes no list defines.
+
+    All columns' codes are counted in one pass before they meet the code lists.
+    """
+    coded = {"i94cit": (COUNTRY_FORMAT, double_code_text("i94cit")), "i94res": (COUNTRY_FORMAT, double_code_text("i94res")),
+             "i94port": (PORT_FORMAT, F.col("i94port")), "i94addr": (STATE_FORMAT, F.col("i94addr")),
+             "i94mode": (MODE_FORMAT, double_code_text("i94mode"))}
+    codes = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("format"), code.alias("code"))
+                      for name, (kind, code) in coded.items()])
+    counts = arrivals.select(F.inline(codes)).where("code IS NOT NULL").groupBy("column_name", "format", "code") \
+        .agg(F.count("*").alias("rows"))
+    checked = counts.join(labels.select("format", "code", F.lit(True).alias("listed")), ["format", "code"], "left")
+    orphan = F.col("listed").isNull()
+
+    def total(name: str, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("column_name") == name, rows)), F.lit(0))
+
+    return checked.agg(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), total(name, F.col("rows")).alias("checked_rows"),
+                 total(name, F.when(orphan, F.col("rows"))).alias("orphan_rows"),
+                 total(name, orphan.cast("long")).alias("orphan_codes")) for name in coded]).alias("columns")) \
+        .select(F.inline("columns"))
 
 
 def travel_cardinality_check(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
