@@ -102,7 +102,8 @@ def read_records(archive: str, content: bytes) -> Iterator[tuple]:
             file.read(4)
             size, digest = int(http.rpartition(b": ")[2]), head["WARC-Payload-Digest"].removeprefix("sha1:")
             refers_to = head.get("WARC-Refers-To")
-            if refers_to is None and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+            found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            if refers_to is None and (len(payload), found) != (size, digest):
                 raise ValueError(f"damaged record at {start} in {archive}")
             url = head.get("WARC-Target-URI")
             yield (url_key(url or ""), head["WARC-Date"], int(head["WARC-Record-ID"][10:-1]), url, head["WARC-Type"],
@@ -150,7 +151,8 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame(columns=[*names, "run", "place"]), *frames], ignore_index=True)
-        slices = [zip(x["url_key"], x["captured_at"], x["page_id"], x.index) for _, x in rows.groupby("run", sort=False)]
+        slices = [zip(x["url_key"], x["captured_at"], x["page_id"], x.index)
+                  for _, x in rows.groupby("run", sort=False)]
         yield rows.loc[[x[-1] for x in merge_runs(slices)], names]
 
     stored = scratch_path(spark, "capture-runs")

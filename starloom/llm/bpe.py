@@ -87,7 +87,8 @@ class RankArrayBpe(dict):
     def __missing__(self, chunk: str) -> bytes:
         ids = self.old.get(chunk)
         if ids is None:
-            if chunk[1:-1].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):  # most chunks: a word, or a word and one mark
+            if chunk[1:-1].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+                # Most chunks are a word, or a word and one mark.
                 words = [chunk] if chunk[1:].isalpha() else [chunk[:-1], chunk[-1]]
             else:
                 words = WORD.findall(chunk)

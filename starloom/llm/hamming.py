@@ -102,7 +102,9 @@ def search_codes(spark: SparkSession, known: DataFrame, seeks: DataFrame, k: int
             probes = still.select("seek", "reach", F.explode(flips(at[1], radius)).alias("flip")) \
                 .select("seek", "reach", segment(F.col("seek"), at).bitwiseXOR(F.col("flip")).alias("value"))
             distance = F.bit_count(F.col("seek").bitwiseXOR(F.col("code")))
-            met = probes.join(index.where(F.col("segment") == number), "value") \
+            # The probes grow with the radius, which Spark's size estimate doesn't see:
+            # without the hint it might send all of them to every task.
+            met = probes.join(index.where(F.col("segment") == number).hint("merge"), "value") \
                 .where((distance <= F.col("reach"))
                        & first_seen_here(F.col("seek"), F.col("code"), segments, number, radius)) \
                 .select("seek", "code", "first_id", distance.alias("distance"))
@@ -137,7 +139,8 @@ def nearest_codes(spark: SparkSession, rows: DataFrame, queries: DataFrame, k: i
         .groupBy("code").agg(F.min("id").alias("first_id"), F.sort_array(F.collect_list("id")).alias("ids")) \
         .write.parquet(path)
     folded = spark.read.parquet(path)
-    asked = queries.where("id IS NOT NULL AND code IS NOT NULL").select(F.col("id").alias("query_id"), F.col("code").alias("seek"))
+    asked = queries.where("id IS NOT NULL AND code IS NOT NULL") \
+        .select(F.col("id").alias("query_id"), F.col("code").alias("seek"))
     found = search_codes(spark, folded.select("code", "first_id"), asked.select("seek").distinct(), k + 1)
     answers = found.join(folded.select("code", "ids"), "code").select("seek", "distance", F.explode("ids").alias("id"))
     order = Window.partitionBy("seek").orderBy("distance", "id")
@@ -150,5 +153,6 @@ def nearest_codes(spark: SparkSession, rows: DataFrame, queries: DataFrame, k: i
 
 def run_nearest_codes(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest sign codes of every fiftieth embedding."""
-    codes = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    codes = read_table(spark, root, "embeddings") \
+        .select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(spark, codes, codes.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")

@@ -103,7 +103,8 @@ def scan_text(text: str | None) -> tuple:
     spans, last, before = [], 0, 0
     for label, start, end, likeness in sorted(near_notices(words), key=lambda x: x[1:3]):
         before, last = before + words.count(b" ", last, start + 1), start + 1
-        spans.append((label, max(before - 1, 0), max(before - 1, 0) + words[start:end].strip().count(b" ") + 1, likeness))
+        first = max(before - 1, 0)
+        spans.append((label, first, first + words[start:end].strip().count(b" ") + 1, likeness))
     places, labels = [x for x, _ in base], {x for _, x in base}
     return (size, len(base), min(places, default=None), max(places, default=None), ",".join(sorted(labels)),
             ",".join(sorted(labels | {x[0] for x in spans})), ",".join(f"{a}:{b}:{c}" for a, b, c, _ in spans),

@@ -178,7 +178,8 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, limit: int = SEQUENCE_TO
         keys = runs[:, 0] << 44 | runs[:, 1]  # ranks within a length stay below 2**44
         run = runs[np.searchsorted(keys, length << 44 | rank, side="right") - 1]
         nth = rank - run[:, 1]
-        return pd.DataFrame({"sequence_id": run[:, 2] + nth // run[:, 3], "offset": run[:, 4] + nth % run[:, 3] * length})
+        return pd.DataFrame({"sequence_id": run[:, 2] + nth // run[:, 3],
+                             "offset": run[:, 4] + nth % run[:, 3] * length})
 
     return ranked.select(*names, place("sorted_part", "sorted_place", "length").alias("placed")) \
         .select(*names, "placed.*")

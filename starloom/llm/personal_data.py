@@ -41,12 +41,14 @@ LOCAL_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "account": 0.8, "local_phone": 0.4}
 CONTEXT = {
     "email": "mail contact write", "ip": "ip address server host login", "card": "card visa credit debit payment",
-    "phone": "phone call tel mobile fax", "account": "iban account bank transfer", "local_phone": "phone call tel mobile fax",
+    "phone": "phone call tel mobile fax", "account": "iban account bank transfer",
+    "local_phone": "phone call tel mobile fax",
 }
 CONTEXT_BONUS, CONTEXT_CHARS, MIN_SCORE = 0.2, 40, 0.6
 NEARBY = {kind: re.compile(rf"\b(?:{'|'.join(words.split())})", re.IGNORECASE) for kind, words in CONTEXT.items()}
 DIGIT = re.compile("[0-9]")
-FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, span_scores array<double>"
+FOUND = ("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
+         "span_scores array<double>")
 
 
 class Span(NamedTuple):

@@ -29,7 +29,8 @@ PROPOSED = r"""(?<=[=:] {0,2}["'])[^\s"']{8,}|(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9
 # Texts without any of these have no findings.
 POSSIBLE = r"""[0-9]|[=:] {0,2}["']"""
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private)[\w.-]*\W{0,4}$"
-HARMLESS_WORDS = r"(?i)(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|version|build|order|number|\bid)[\w.-]*\W{0,4}$"
+HARMLESS_WORDS = (r"(?i)(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|version|build|order|number|\bid)"
+                  r"[\w.-]*\W{0,4}$")
 HARMLESS_PATHS = r"(?i)test|example|sample|mock|fixture|doc"
 NEARBY_CHARS = 40
 DICTIONARY_WORDS = 20_000
@@ -59,7 +60,8 @@ def propose_findings(texts: DataFrame) -> DataFrame:
         .select("doc_id", "path", "values", F.split("text", PROPOSED, -1).alias("pieces"),
                 F.monotonically_increasing_id().alias("row")) \
         .select("doc_id", "path", "row", F.posexplode(F.transform(values, lambda value, nth: F.struct(
-            value.alias("value"), F.length(pieces[nth]).alias("gap"), F.right(pieces[nth], F.lit(NEARBY_CHARS)).alias("before"),
+            value.alias("value"), F.length(pieces[nth]).alias("gap"),
+            F.right(pieces[nth], F.lit(NEARBY_CHARS)).alias("before"),
             F.left(pieces[nth + 1], F.lit(NEARBY_CHARS)).alias("after")))).alias("nth", "found")) \
         .select("doc_id", "path", "row", "nth", "found.*") \
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(window)) \
@@ -73,7 +75,8 @@ def share(part: Column) -> Column:
 def describe_findings(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Findings with the numbers the forest decides by."""
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0")
-    words = findings.select("row", "nth", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{4,}"), F.lit(0))).alias("word"))
+    words = findings.select("row", "nth", F.explode(
+        F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{4,}"), F.lit(0))).alias("word"))
     covered = words.join(dictionary, "word").groupBy("row", "nth").agg(F.sum(F.length("word")).alias("letters"))
     return findings.join(covered, ["row", "nth"], "left").select(
         *findings.columns, F.length("value").cast("double").alias("n_chars"),

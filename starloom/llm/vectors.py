@@ -87,7 +87,8 @@ class CentroidGraph:
         beam = np.tile(self.entries, (len(vectors), 1))
         own, best = (vectors ** 2).sum(1)[:, None], None
         while True:
-            near = np.sort(np.concatenate([beam, self.links[beam[:, :max(8, count // 4)]].reshape(len(vectors), -1)], axis=1))
+            linked = self.links[beam[:, :max(8, count // 4)]].reshape(len(vectors), -1)
+            near = np.sort(np.concatenate([beam, linked], axis=1))
             apart = self.norms[near] - 2 * np.einsum("nd,nkd->nk", vectors, self.centroids[near])
             apart[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf
             order = np.argsort(apart, axis=1)[:, :max(count, ENTRIES)]
@@ -118,8 +119,9 @@ def fold_vectors(rows: DataFrame, k: int) -> DataFrame:
 def fit_centroids(folded: DataFrame) -> np.ndarray:
     """Centroids of clusters of about ``LIST_VECTORS`` vectors, from a bounded sample."""
     total = folded.count()
-    sample = folded.select("vector").sample(min(1.0, SAMPLE_VECTORS / total), seed=1).limit(2 * SAMPLE_VECTORS).toPandas()
-    points = matrix(sample["vector"] if len(sample) else folded.select("vector").limit(1).toPandas()["vector"])
+    vectors = folded.select("vector")
+    sample = vectors.sample(min(1.0, SAMPLE_VECTORS / total), seed=1).limit(2 * SAMPLE_VECTORS).toPandas()
+    points = matrix((sample if len(sample) else vectors.limit(1).toPandas())["vector"])
     return np.stack(halve(points, max(1, min(MAX_LISTS, len(points), total // LIST_VECTORS))))
 
 
@@ -133,7 +135,8 @@ def choose_lists(rows: DataFrame, graph, ratio: float, most: int) -> DataFrame:
                 row, place = np.nonzero(apart <= ratio * apart[:, :1] + 1e-6)
                 yield part.iloc[row].assign(list=lists[row, place])
 
-    return rows.select("first_id", "vector").mapInPandas(choose, f"first_id long, vector {rows.schema['vector'].dataType.simpleString()}, list long")
+    kind = rows.schema["vector"].dataType.simpleString()
+    return rows.select("first_id", "vector").mapInPandas(choose, f"first_id long, vector {kind}, list long")
 
 
 def nearest_vectors(spark: SparkSession, rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -174,7 +177,8 @@ def nearest_vectors(spark: SparkSession, rows: DataFrame, queries: DataFrame, k:
     order = Window.partitionBy("seek").orderBy("distance", "first_id")
     near = met.dropDuplicates(["seek", "first_id"]) \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
-    answers = near.join(folded.select("first_id", "ids"), "first_id").select("seek", "distance", F.explode("ids").alias("id"))
+    answers = near.join(folded.select("first_id", "ids"), "first_id") \
+        .select("seek", "distance", F.explode("ids").alias("id"))
     order = Window.partitionBy("seek").orderBy("distance", "id")
     short = answers.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
     own = Window.partitionBy("query_id").orderBy("distance", "id")
