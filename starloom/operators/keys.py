@@ -182,6 +182,7 @@ def number_in_order(df: DataFrame, path: str, order: Sequence[str], name: str) -
                               place.bitwiseAND((1 << 33) - 1).alias("_place")).write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    starts = stored.groupBy("_part").count() \
+        .select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     return stored.join(F.broadcast(starts), "_part") \
         .select((F.col("_start") + F.col("_place") + 1).alias(name), *df.columns)

@@ -31,12 +31,14 @@ def listening_history_answers(spark: SparkSession, extract: DataFrame, out: str,
     tables = {"session_item": (session_item, ["session_id", "item_in_session"]),
               "user_session": (user_session, ["user_id", "session_id", "item_in_session"]),
               "song_listeners": (song_listeners, ["song", "user_id"])}
-    write_concurrently({name: (lambda name=name, build=build, keys=keys: sink_sorted(build(extract), f"{out}/{name}", keys))
-                        for name, (build, keys) in tables.items()})
+    write_concurrently({
+        name: (lambda name=name, build=build, keys=keys: sink_sorted(build(extract), f"{out}/{name}", keys))
+        for name, (build, keys) in tables.items()})
     items, sessions, listeners = (spark.read.parquet(f"{out}/{name}") for name in tables)
     answers = spark.createDataFrame([], ANSWER)
-    longest = items.groupBy("session_id").agg(F.count("*").alias("rows"), F.max((F.col("item_in_session") == item).cast("int")).alias("has")) \
-        .where("has = 1").orderBy(F.desc("rows"), "session_id").first()
+    longest = items.groupBy("session_id") \
+        .agg(F.count("*").alias("rows"), F.bool_or(F.col("item_in_session") == item).alias("has_item")) \
+        .where("has_item").orderBy(F.desc("rows"), "session_id").first()
     if longest is None:
         return answers
     session = longest["session_id"]
@@ -47,10 +49,11 @@ def listening_history_answers(spark: SparkSession, extract: DataFrame, out: str,
     if user is not None:
         playlist = find_session_playlist(sessions, user, session).withColumns(
             {"question": F.lit("session_playlist"), "session_id": F.lit(session), "user_id": F.lit(user)})
-        answers = answers.unionByName(playlist.select(*[x for x in answers.columns if x in playlist.columns]), allowMissingColumns=True)
+        answers = answers.unionByName(playlist.drop("position"), allowMissingColumns=True)
     song = played.first()["song"]
     if song is not None:
-        heard = find_song_listeners(listeners, song).withColumns({"question": F.lit("song_listeners"), "song": F.lit(song)})
+        heard = find_song_listeners(listeners, song).withColumns(
+            {"question": F.lit("song_listeners"), "song": F.lit(song)})
         answers = answers.unionByName(heard, allowMissingColumns=True)
     return answers
 
@@ -63,8 +66,10 @@ def ordered_star_export(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     ordered = {
         "songs": sort_rows(music.dim_songs_lake(catalog), "song_id"),
         "artists": sort_rows(music.dim_artists_lake(catalog), "artist_id", descending=True),
-        "users": sort_rows(music.dim_users_lake(log), "last_name"), "time": sort_rows(music.dim_time_lake(log), "start_time")}
-    write_concurrently({name: (lambda name=name, df=df: sink_parquet(df, f"{out}/{name}")) for name, df in ordered.items()})
+        "users": sort_rows(music.dim_users_lake(log), "last_name"),
+        "time": sort_rows(music.dim_time_lake(log), "start_time")}
+    write_concurrently({name: (lambda name=name, df=df: sink_parquet(df, f"{out}/{name}"))
+                        for name, df in ordered.items()})
     plays = music.fact_plays_lake(log, catalog).select(*HISTORY_ORDER)
     return number_in_order(plays, f"{out}/songplays", HISTORY_ORDER, "position").select("position", *HISTORY_ORDER)
 

@@ -65,8 +65,8 @@ def listener_tastes(played: DataFrame) -> DataFrame:
     """
     ratings = played.select("user_id", F.pmod(F.xxhash64("song_id"), F.lit((1 << 31) - 1)).cast("int").alias("item"),
                             F.col("plays").cast("float"))
-    model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=8, maxIter=5, seed=1).fit(ratings)
-    users = model.userFactors.select(F.col("id").alias("user_id"), array_to_vector("features").alias("features"))
+    model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=8, maxIter=5, seed=1)
+    users = model.fit(ratings).userFactors.select(F.col("id").alias("user_id"), array_to_vector("features").alias("features"))
     return KMeans(k=TASTES, seed=1).fit(users).transform(users).select("user_id", F.col("prediction").alias("taste"))
 
 
@@ -93,13 +93,15 @@ def song_recommendations(log: DataFrame, catalog: DataFrame, cutoff: str = RECOM
     # Every group ranks all songs; the groups are few.
     ranked = common.select("song_id", "common", F.explode(F.sequence(F.lit(0), F.lit(TASTES - 1))).alias("taste")) \
         .join(members, "taste").join(chosen, ["taste", "song_id"], "left") \
-        .select("taste", "song_id", (F.coalesce("listeners", F.lit(0)) / F.col("members") + COMMON_WEIGHT * F.col("common")).alias("liking"))
+        .select("taste", "song_id", (F.coalesce("listeners", F.lit(0)) / F.col("members")
+                                     + COMMON_WEIGHT * F.col("common")).alias("liking"))
     needs = played.groupBy("user_id").agg((F.count("*") + most).alias("needed"))
     deepest = needs.agg(F.max("needed")).first()[0]
     order = Window.partitionBy("taste").orderBy(F.desc("liking"), "song_id")
     lists = store_and_read(ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= deepest)
                            .select("taste", "place", "song_id"), "taste-lists")
-    offered = needs.join(tastes, "user_id").select("user_id", "taste", F.explode(F.sequence(F.lit(1), F.col("needed").cast("int"))).alias("place")) \
+    offered = needs.join(tastes, "user_id") \
+        .select("user_id", "taste", F.explode(F.sequence(F.lit(1), F.col("needed").cast("int"))).alias("place")) \
         .join(lists, ["taste", "place"]).join(played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
     return offered.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place"))) \
         .where(F.col("rank") <= most).select("user_id", "rank", "song_id")

@@ -161,8 +161,8 @@ def dim_users_lake(log: DataFrame) -> DataFrame:
 def song_lookup_index(catalog: DataFrame) -> DataFrame:
     """Catalog records keyed by (title, artist_name, duration to 5 decimals);
     the lookup keeps the smallest song_id per key."""
-    return catalog.where(F.col("song_id").isNotNull()).select("title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"),
-                          "song_id", "artist_id")
+    return catalog.where(F.col("song_id").isNotNull()).select(
+        "title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"), "song_id", "artist_id")
 
 
 def number_and_match_plays(log: DataFrame, index: DataFrame, start: int = 1, id_bucket_ms: int = 60_000) -> DataFrame:
@@ -172,9 +172,11 @@ def number_and_match_plays(log: DataFrame, index: DataFrame, start: int = 1, id_
     Plays are numbered first, from the log alone, and matched last.
     """
     plays = timed_plays(log).select(*LOG_FIELDS, "file_path")
-    numbered = dense_id(plays, "songplay_id", LOG_LOAD_ORDER + LOG_TIE_BREAK, F.floor(F.col("ts") / id_bucket_ms), start)
+    numbered = dense_id(plays, "songplay_id", LOG_LOAD_ORDER + LOG_TIE_BREAK, F.floor(F.col("ts") / id_bucket_ms),
+                        start)
     matched = lookup_first(numbered.withColumn("_len", F.col("length").cast("decimal(18,5)")), index,
-                           [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")], pick=["song_id", "artist_id"])
+                           [("song", "title"), ("artist", "artist_name"), ("_len", "_dur")],
+                           pick=["song_id", "artist_id"])
     return matched.select(
         "songplay_id", whole_seconds("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",

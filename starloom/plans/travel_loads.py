@@ -131,8 +131,9 @@ def append_arrivals(spark: SparkSession, delivery: DataFrame, out: str, month: s
     tables = {"personal": travel.dim_personal(fact), "airline": travel.dim_airline(fact), "immigration": fact}
     stored = {}
     for name, rows in tables.items():  # an empty write lets a table be read before its first month
-        rows.limit(0).withColumn("delivery", F.lit(month)).write.mode("append").partitionBy("delivery").parquet(f"{out}/{name}")
-        stored[name] = spark.read.schema(f"{table_ddl(TableSpec(name, rows.schema))}, delivery string").parquet(f"{out}/{name}")
+        path, columns = f"{out}/{name}", table_ddl(TableSpec(name, rows.schema))
+        rows.limit(0).withColumn("delivery", F.lit(month)).write.mode("append").partitionBy("delivery").parquet(path)
+        stored[name] = spark.read.schema(f"{columns}, delivery string").parquet(path)
     if not stored["immigration"].where(F.col("delivery") == month).isEmpty():
         return dict.fromkeys(tables, 0)
     for name, rows in tables.items():
@@ -150,7 +151,8 @@ def append_monthly(spark: SparkSession, arrivals: DataFrame, out: str) -> DataFr
         delivery = arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
         added = append_arrivals(spark, delivery, out, f"{year:g}-{month:g}")
         report.append((year, month, added["immigration"], added["personal"], added["airline"]))
-    return spark.createDataFrame(report, "year double, month double, immigration_rows long, personal_rows long, airline_rows long")
+    return spark.createDataFrame(report, "year double, month double, immigration_rows long, personal_rows long, "
+                                         "airline_rows long")
 
 
 # ---------------------------------------------------------------- runners over a table root

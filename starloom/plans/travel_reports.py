@@ -192,8 +192,10 @@ def visitors_present_by_state(arrivals: DataFrame) -> DataFrame:
     end = F.lit(bounds[0]).cast("date")
     here = F.col("last").isNotNull()
     moves = stays.where("last IS NULL OR last >= first").select("state_code", F.explode(F.array(
-        F.struct(F.col("first").alias("day"), here.cast("int").alias("present"), (~here).cast("int").alias("undeparted")),
-        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("present"), F.lit(0).alias("undeparted")))).alias("move")) \
+        F.struct(F.col("first").alias("day"), here.cast("int").alias("present"),
+                 (~here).cast("int").alias("undeparted")),
+        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("present"),
+                 F.lit(0).alias("undeparted")))).alias("move")) \
         .select("state_code", "move.*").where(F.col("day") <= end) \
         .groupBy("state_code", "day").agg(F.sum("present").alias("present"), F.sum("undeparted").alias("undeparted"))
     order = Window.partitionBy("state_code").orderBy("day")
@@ -209,7 +211,8 @@ def arrival_code_orphans(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
 
     All columns' codes are counted in one pass before they meet the code lists.
     """
-    coded = {"i94cit": (COUNTRY_FORMAT, double_code_text("i94cit")), "i94res": (COUNTRY_FORMAT, double_code_text("i94res")),
+    coded = {"i94cit": (COUNTRY_FORMAT, double_code_text("i94cit")),
+             "i94res": (COUNTRY_FORMAT, double_code_text("i94res")),
              "i94port": (PORT_FORMAT, F.col("i94port")), "i94addr": (STATE_FORMAT, F.col("i94addr")),
              "i94mode": (MODE_FORMAT, double_code_text("i94mode"))}
     codes = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("format"), code.alias("code"))

@@ -121,8 +121,8 @@ def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str,
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         plays = store_new_plays(batch, batch_id, f"{table_path}/plays")
-        write_batch(plays.groupBy(F.date_trunc("hour", "start_time").alias("hour_start")).agg(F.count("*").alias("plays")),
-                    f"{table_path}/hours", batch_id)
+        hours = plays.groupBy(F.date_trunc("hour", "start_time").alias("hour_start")).agg(F.count("*").alias("plays"))
+        write_batch(hours, f"{table_path}/hours", batch_id)
 
     return start(log_stream(spark, source_glob, max_files_per_trigger), update,
                  {f"{table_path}/plays": PLAYS, f"{table_path}/hours": HOURS}, checkpoint, available_now)
@@ -175,13 +175,15 @@ def start_session_windows(spark: SparkSession, source_glob: str, table_path: str
         plays = store_new_plays(batch, batch_id, plays_path).where("user_id IS NOT NULL") \
             .select("user_id", F.col("ts").alias("first_ts"), (F.col("ts") + SESSION_GAP_MS).alias("end_ts"),
                     F.lit(1).cast("long").alias("plays"))
-        carried = last_batch(read_batches(spark, open_path, SESSIONS).where(F.col("batch_id") < batch_id)).select(*columns)
-        closed = standing_sessions(read_batches(spark, closed_path, SESSIONS).where(F.col("batch_id") < batch_id))
+        earlier = F.col("batch_id") < batch_id
+        carried = last_batch(read_batches(spark, open_path, SESSIONS).where(earlier)).select(*columns)
+        closed = standing_sessions(read_batches(spark, closed_path, SESSIONS).where(earlier))
         newest = carried.agg(F.max("end_ts")).first()[0]
         horizon = max(x for x in (newest, plays.agg(F.max("end_ts")).first()[0], 0) if x is not None) - USUAL_DELAY_MS
         late = plays.where(F.col("first_ts") <= F.lit((newest or 0) - USUAL_DELAY_MS)).select("user_id").distinct()
         reopened = closed.join(late, "user_id", "left_semi").select(*columns)
-        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)).withColumn("replaces_all", F.lit(False))
+        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)) \
+            .withColumn("replaces_all", F.lit(False))
         replaced = late.withColumn("replaces_all", F.lit(True))
         write_batch(sessions.where(F.col("end_ts") <= horizon).unionByName(replaced, allowMissingColumns=True),
                     closed_path, batch_id)
@@ -213,7 +215,8 @@ def start_user_levels(spark: SparkSession, source_glob: str, table_path: str, ch
         seen = batch.select(int_in_digits("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
                             F.col("itemInSession").alias("item_in_session"), "level") \
             .where("user_id IS NOT NULL AND ts IS NOT NULL")
-        stored = last_batch(read_batches(spark, table_path, LEVELS).where(F.col("batch_id") < batch_id)).select(*columns)
+        stored = last_batch(read_batches(spark, table_path, LEVELS).where(F.col("batch_id") < batch_id))
+        stored = stored.select(*columns)
         latest = stored.unionByName(seen).groupBy("user_id").agg(F.max(F.struct(*columns[1:])).alias("latest"))
         write_batch(latest.select("user_id", "latest.*"), table_path, batch_id)
 
