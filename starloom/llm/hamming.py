@@ -5,7 +5,8 @@ looks up all segment values within a small radius of the query's, compares the
 codes found there exactly, and grows the radius.  After radius r in each of m
 segments every code within m * (r + 1) - 1 differing bits has been seen, so a
 query is done once its k-th neighbour lies within that distance: the answer is
-proven exact without comparing all pairs.
+proven exact without comparing all pairs.  In its last round a query looks up
+only as many segments as that proof still needs.
 
 Codes that repeat are folded first, and only their smallest ids are kept: no
 answer can need more.
@@ -17,9 +18,9 @@ returned; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
+from itertools import combinations
 from math import log2
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from starloom.sources.tables import read_table
 
 BITS = 64
 NEIGHBOURS = 10
+# Codes that share a segment value, on average: comparing them costs less than
+# looking up more values.
+CODES_PER_VALUE = 8
 
 
 def sign_code(vector: Column) -> Column:
@@ -45,10 +49,10 @@ def sign_code(vector: Column) -> Column:
 def cut_segments(codes: int) -> list[tuple[int, int]]:
     """(first bit, width) of the segments for an index of so many codes.
 
-    Segments are about as wide as the logarithm of the number of codes, so a
-    segment value is shared by few of them at every size.
+    Segments widen with the logarithm of the number of codes, so a segment value
+    is shared by few of them at every size.
     """
-    count = max(2, round(BITS / max(2.0, log2(max(codes, 2)))))
+    count = max(2, round(BITS / max(4.0, log2(max(codes, 2) / CODES_PER_VALUE))))
     edges = [BITS * k // count for k in range(count + 1)]
     return [(low, high - low) for low, high in zip(edges, edges[1:])]
 
@@ -59,8 +63,7 @@ def segment(code: Column, at: tuple[int, int]) -> Column:
 
 def flips(width: int, radius: int) -> Column:
     """All masks of ``width`` bits with ``radius`` bits set."""
-    masks = np.arange(1 << width, dtype=np.int64)
-    return F.lit(masks[np.bitwise_count(masks) == radius])
+    return F.array(*[F.lit(sum(1 << bit for bit in bits)).cast("long") for bits in combinations(range(width), radius)])
 
 
 def first_seen_here(seek: Column, code: Column, segments: list[tuple[int, int]], number: int, radius: int) -> Column:
@@ -99,7 +102,8 @@ def search_codes(spark: SparkSession, known: DataFrame, seeks: DataFrame, k: int
         for number, at in enumerate(segments):
             if radius > at[1]:
                 continue
-            probes = still.select("seek", "reach", F.explode(flips(at[1], radius)).alias("flip")) \
+            needed = F.col("reach") >= len(segments) * radius + number
+            probes = still.where(needed).select("seek", "reach", F.explode(flips(at[1], radius)).alias("flip")) \
                 .select("seek", "reach", segment(F.col("seek"), at).bitwiseXOR(F.col("flip")).alias("value"))
             distance = F.bit_count(F.col("seek").bitwiseXOR(F.col("code")))
             # The probes grow with the radius, which Spark's size estimate doesn't see:
@@ -112,10 +116,10 @@ def search_codes(spark: SparkSession, known: DataFrame, seeks: DataFrame, k: int
         nearest(found, k).write.parquet(f"{path}/best-{radius}")
         best = spark.read.parquet(f"{path}/best-{radius}")
         # A query without neighbours so far stays open with the full reach.
-        state = still.select("seek").join(best.groupBy("seek").agg(
+        state = still.join(best.groupBy("seek").agg(
             F.count("*").alias("many"), F.max("distance").alias("last")), "seek", "left") \
             .fillna({"many": 0, "last": BITS})
-        proven = len(segments) * (radius + 1) - 1
+        proven = F.least("reach", F.lit(len(segments) * (radius + 1) - 1))
         closed = ((F.col("many") == k) & (F.col("last") <= proven)) | (F.col("many") >= total)
         state.where(~closed).select("seek", F.when(F.col("many") == k, F.col("last")).otherwise(BITS).alias("reach")) \
             .write.parquet(f"{path}/open-{radius + 1}")
