@@ -18,6 +18,7 @@ returned; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import log2
 
@@ -29,9 +30,9 @@ from starloom.sources.tables import read_table
 
 BITS = 64
 NEIGHBOURS = 10
-# Codes that share a segment value, on average: comparing them costs less than
-# looking up more values.
-CODES_PER_VALUE = 8
+# Codes that share a segment value, on average.  Looking up a value (a shuffled,
+# sorted row) costs as much as comparing some fifty codes.
+CODES_PER_VALUE = 32
 
 
 def sign_code(vector: Column) -> Column:
@@ -63,17 +64,21 @@ def segment(code: Column, at: tuple[int, int]) -> Column:
 
 def flips(width: int, radius: int) -> Column:
     """All masks of ``width`` bits with ``radius`` bits set."""
-    return F.array(*[F.lit(sum(1 << bit for bit in bits)).cast("long") for bits in combinations(range(width), radius)])
+    masks = [sum(1 << bit for bit in bits) for bits in combinations(range(width), radius)]
+    return F.array(*map(F.lit, masks)).cast("array<long>")
 
 
-def first_seen_here(seek: Column, code: Column, segments: list[tuple[int, int]], number: int, radius: int) -> Column:
-    """Whether this segment and radius are the first to bring the two codes together."""
-    differ = seek.bitwiseXOR(code)
-    here = F.lit(True)
-    for k, at in enumerate(segments):
-        if k != number:
-            here = here & (F.bit_count(segment(differ, at)) >= radius + (k < number))
-    return here
+def segment_values(code: Column, segments: list[tuple[int, int]]) -> Column:
+    """The code's segments as an array of (segment, value)."""
+    return F.array(*[F.struct(F.lit(n).alias("segment"), segment(code, at).alias("value"))
+                     for n, at in enumerate(segments)])
+
+
+def first_seen_here(seek: Column, code: Column, segments: list[tuple[int, int]], radius: int) -> Column:
+    """Whether the column ``segment`` at this radius is the first to bring the two codes together."""
+    here, differ = F.col("segment"), seek.bitwiseXOR(code)
+    return reduce(Column.__and__, [(here == n) | (F.bit_count(segment(differ, at)) >= radius + (here > n).cast("int"))
+                                   for n, at in enumerate(segments)])
 
 
 def nearest(found: DataFrame, k: int) -> DataFrame:
@@ -88,31 +93,30 @@ def search_codes(spark: SparkSession, known: DataFrame, seeks: DataFrame, k: int
     """
     total = known.count()
     segments = cut_segments(total)
-    index = known.select("code", "first_id", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("segment"), segment(F.col("code"), at).alias("value"))
-        for n, at in enumerate(segments)])).alias("at")).select("code", "first_id", "at.*")
+    index = known.select("code", "first_id", F.inline(segment_values(F.col("code"), segments)))
+    widths = [width for _, width in segments]
+    wide = F.col("segment").isin([n for n, width in enumerate(widths) if width == max(widths)])
     path = scratch_path(spark, "code-search")
     seeks.select("seek", F.lit(BITS).alias("reach")).write.parquet(f"{path}/open-0")
     done, best = None, None
-    for radius in range(max(width for _, width in segments) + 1):
+    for radius in range(max(widths) + 1):
         still = spark.read.parquet(f"{path}/open-{radius}")
         if still.isEmpty():
             break
-        found = best.join(still.select("seek"), "seek") if best is not None else None
-        for number, at in enumerate(segments):
-            if radius > at[1]:
-                continue
-            needed = F.col("reach") >= len(segments) * radius + number
-            probes = still.where(needed).select("seek", "reach", F.explode(flips(at[1], radius)).alias("flip")) \
-                .select("seek", "reach", segment(F.col("seek"), at).bitwiseXOR(F.col("flip")).alias("value"))
-            distance = F.bit_count(F.col("seek").bitwiseXOR(F.col("code")))
-            # The probes grow with the radius, which Spark's size estimate doesn't see:
-            # without the hint it might send all of them to every task.
-            met = probes.join(index.where(F.col("segment") == number).hint("merge"), "value") \
-                .where((distance <= F.col("reach"))
-                       & first_seen_here(F.col("seek"), F.col("code"), segments, number, radius)) \
-                .select("seek", "code", "first_id", distance.alias("distance"))
-            found = met if found is None else found.unionByName(met)
+        needed = F.least(F.lit(len(segments)), F.col("reach") - len(segments) * radius + 1)
+        flipped = F.when(wide, flips(max(widths), radius)).otherwise(flips(min(widths), radius))
+        looked_up = F.slice(segment_values(F.col("seek"), segments), F.lit(1), needed)
+        probes = still.select("seek", "reach", F.inline(looked_up)) \
+            .select("seek", "reach", "segment", "value", F.explode(flipped).alias("flip")) \
+            .select("seek", "reach", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        distance = F.bit_count(F.col("seek").bitwiseXOR(F.col("code")))
+        # The probes grow with the radius, which Spark's size estimate doesn't see:
+        # without the hint it might send all of them to every task.
+        found = probes.join(index.hint("merge"), ["segment", "value"]) \
+            .where((distance <= F.col("reach")) & first_seen_here(F.col("seek"), F.col("code"), segments, radius)) \
+            .select("seek", "code", "first_id", distance.alias("distance"))
+        if best is not None:
+            found = found.unionByName(best.join(still.select("seek"), "seek"))
         nearest(found, k).write.parquet(f"{path}/best-{radius}")
         best = spark.read.parquet(f"{path}/best-{radius}")
         # A query without neighbours so far stays open with the full reach.
