@@ -4,9 +4,10 @@ A bounded sample is halved again and again, which gives clusters of equal size;
 their centroids head the posting lists.  A vector near a border is written to
 the lists of all clusters that are almost as near as its nearest one.  The
 centroids form a graph in memory: a search walks from a few entry points to
-ever nearer ones.  A query then reads only the lists whose centroids are within
-a ratio of its nearest centroid's distance, and compares the vectors there
-exactly.
+ever nearer ones.  A query then reads every list whose centroid is within a
+ratio of its nearest centroid's distance, a fixed share of all lists at least,
+and further ones until they hold enough vectors for a full answer; it compares
+the vectors there exactly.
 
 The sample and the number of lists are bounded, so the graph fits in every
 task; all vectors are indexed.  Equal vectors are folded first and only their
@@ -37,10 +38,13 @@ LIST_VECTORS = 256
 MAX_LISTS = 16_384
 # Vectors on which the clusters are fitted.
 SAMPLE_VECTORS = 65_536
-# A vector is also written to clusters this much farther than its nearest, a
-# query reads lists this much farther; each up to a number of lists.
+# A vector is also written to clusters this much farther than its nearest, up to
+# a number of copies; a query reads all lists this much farther, and at least this
+# share of all lists, so that what it finds doesn't shrink as the table grows.
 WRITE_RATIO, WRITE_LISTS = 1.04, 4
-READ_RATIO, READ_LISTS = 1.15, 96
+READ_RATIO, READ_SHARE = 1.15, 0.1
+# Distances a scan holds at a time.
+SCAN_CELLS = 1 << 22
 # Links per centroid, and entry points of the graph.
 LINKS, ENTRIES = 24, 32
 
@@ -125,18 +129,63 @@ def fit_centroids(folded: DataFrame) -> np.ndarray:
     return np.stack(halve(points, max(1, min(MAX_LISTS, len(points), total // LIST_VECTORS))))
 
 
-def choose_lists(rows: DataFrame, graph, ratio: float, most: int) -> DataFrame:
-    """Each row of (first_id, vector) once per posting list it belongs to."""
-    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def to_lists(rows: DataFrame, choose) -> DataFrame:
+    """Each row of (first_id, vector) once per posting list that ``choose`` names.
+
+    ``choose`` gets a matrix of vectors and returns pairs of row and list.
+    """
+    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 256):
                 part = frame.iloc[at:at + 256]
-                lists, apart = graph.value.search(matrix(part["vector"]), most)
-                row, place = np.nonzero(apart <= ratio * apart[:, :1] + 1e-6)
-                yield part.iloc[row].assign(list=lists[row, place])
+                row, lists = choose(matrix(part["vector"]))
+                yield part.iloc[row].assign(list=lists)
 
     kind = rows.schema["vector"].dataType.simpleString()
-    return rows.select("first_id", "vector").mapInPandas(choose, f"first_id long, vector {kind}, list long")
+    return rows.select("first_id", "vector").mapInPandas(spread, f"first_id long, vector {kind}, list long")
+
+
+def lists_to_write(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that hold each vector: its nearest and those almost as near."""
+    lists, apart = graph.search(vectors, WRITE_LISTS)
+    row, place = np.nonzero(apart <= WRITE_RATIO * apart[:, :1] + 1e-6)
+    return row, lists[row, place]
+
+
+def lists_to_read(graph: CentroidGraph, sizes: np.ndarray, least: int,
+                  vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All lists within the ratio or the nearest share, and the next ones until ``least`` entries are read."""
+    vectors = vectors.astype(np.float32)
+    apart = np.sqrt(np.maximum(graph.distances(vectors) + (vectors ** 2).sum(1)[:, None], 0))
+    lists = np.argsort(apart, axis=1)
+    apart, held = np.take_along_axis(apart, lists, 1), sizes[lists]
+    row, place = np.nonzero((apart <= READ_RATIO * apart[:, :1] + 1e-6) | (held.cumsum(1) - held < least)
+                            | (np.arange(len(sizes)) < READ_SHARE * len(sizes)))
+    return row, lists[row, place]
+
+
+def nearest_in_list(seeking: pd.DataFrame, posted: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k posted vectors nearest to each sought one, ties to the smaller id.
+
+    Products of matrices tell which vectors can be among them; only for those
+    the distance is computed in full.
+    """
+    found = [pd.DataFrame({"seek": [], "first_id": [], "distance": []})]
+    if len(seeking) and len(posted):
+        posted = posted.sort_values("first_id")
+        ids, vectors, wanted = posted["first_id"].to_numpy(), matrix(posted["vector"]), matrix(seeking["vector"])
+        squares, seeks, step = (vectors ** 2).sum(1), seeking["first_id"].to_numpy(), max(1, SCAN_CELLS // len(ids))
+        for at in range(0, len(wanted), step):
+            part = wanted[at:at + step]
+            rough = squares - 2 * part @ vectors.T
+            margin = 1e-9 * (squares.max() + (part ** 2).sum(1))
+            bound = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1] + margin
+            for seek, vector, near in zip(seeks[at:at + step], part, ~(rough > bound[:, None])):
+                near = np.flatnonzero(near)
+                apart = np.sqrt(((vectors[near] - vector) ** 2).sum(1))
+                best = np.argsort(apart, kind="stable")[:k]
+                found.append(pd.DataFrame({"seek": seek, "first_id": ids[near[best]], "distance": apart[best]}))
+    return pd.concat(found)
 
 
 def nearest_vectors(spark: SparkSession, rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -161,19 +210,15 @@ def nearest_vectors(spark: SparkSession, rows: DataFrame, queries: DataFrame, k:
     asked = spark.read.parquet(f"{path}/asked")
     seeks = asked.select(F.col("seek").alias("first_id"), "vector").dropDuplicates(["first_id"])
 
-    def scan(seeking: pd.DataFrame, posted: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"seek": [], "first_id": [], "distance": []})]
-        if len(seeking) and len(posted):
-            posted = posted.sort_values("first_id")
-            ids, vectors = posted["first_id"].to_numpy(), matrix(posted["vector"])
-            for seek, vector in zip(seeking["first_id"], seeking["vector"]):
-                apart = np.sqrt(((vectors - vector) ** 2).sum(1))
-                best = np.argsort(apart, kind="stable")[:k + 1]
-                found.append(pd.DataFrame({"seek": seek, "first_id": ids[best], "distance": apart[best]}))
-        return pd.concat(found)
-
-    met = choose_lists(seeks, graph, READ_RATIO, READ_LISTS).groupBy("list") \
-        .cogroup(choose_lists(folded, graph, WRITE_RATIO, WRITE_LISTS).groupBy("list")).applyInPandas(scan, result)
+    to_lists(folded, lambda x: lists_to_write(graph.value, x)).write.parquet(f"{path}/posted")
+    posted = spark.read.parquet(f"{path}/posted")
+    held = posted.groupBy("list").count().toPandas()
+    sizes = np.zeros(len(graph.value.centroids), np.int64)
+    sizes[held["list"]] = held["count"]
+    # A vector stands in few lists, so these entries hold k + 1 different ones.
+    least, sizes = WRITE_LISTS * (k + 1), spark.sparkContext.broadcast(sizes)
+    met = to_lists(seeks, lambda x: lists_to_read(graph.value, sizes.value, least, x)).groupBy("list") \
+        .cogroup(posted.groupBy("list")).applyInPandas(lambda x, y: nearest_in_list(x, y, k + 1), result)
     order = Window.partitionBy("seek").orderBy("distance", "first_id")
     near = met.dropDuplicates(["seek", "first_id"]) \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)

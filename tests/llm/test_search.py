@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import vectors
 from starloom.llm.hamming import nearest_codes, sign_code
 from starloom.llm.vectors import nearest_vectors
 
@@ -61,6 +62,23 @@ def test_recall_of_nearest_vectors(spark, data_dir):
     assert hits >= 0.95 * 10 * (ids % 20 == 0).sum()
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_VECTORS", 32)
+    points = np.random.default_rng(5).normal(size=(40_000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rows = spark.createDataFrame([(n, x.tolist()) for n, x in enumerate(points)], "id long, vector array<double>")
+    found = nearest_vectors(spark, rows, rows.where("id < 100")).toPandas()
+    best = np.argsort(-points[:100] @ points.T, axis=1)[:, 1:11]
+    assert sum(len(set(best[n]) & set(mine["id"])) for n, mine in found.groupby("query_id")) >= 0.9 * 1000
+
+
+def test_full_answers_from_small_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_VECTORS", 4)
+    rows = [(n, [1000.0 * (n // 4), 1.0 + n % 4]) for n in range(64)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    assert {x["count"] for x in nearest_vectors(spark, table, table).groupBy("query_id").count().collect()} == {10}
+
+
 def test_odd_vectors(spark):
     rows = [(n, [float(n % 3), 1.0]) for n in range(40)] + [(90, None), (91, [0.0, 0.0]), (92, [float("nan"), 1.0]), (93, [None, 1.0]),
                                                             (94, [float("inf"), 1.0]), (95, [1.0, 2.0, 3.0])]
