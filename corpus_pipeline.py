@@ -5,7 +5,8 @@ duplicates; personal data in the remaining texts is masked, and the result is
 packed into sequences.  Every stage reads what its predecessor wrote.
 
 Stages keep the columns of the documents, except the last, which returns one row
-per packed piece.  Documents that share an id are taken as one and stay together.
+per packed piece.  Every row counts as a document of its own, also where ids are
+missing or shared.
 """
 
 from __future__ import annotations
@@ -27,9 +28,16 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    path = scratch_path(spark, "keyed-documents")
+    # Stored, so that a row has the same key each time it is read.
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = near_duplicates(spark, keyed, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key") \
+        .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

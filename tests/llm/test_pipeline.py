@@ -27,3 +27,11 @@ def test_stages_take_effect(spark):
     assert texts[1].text == english
     final = corpus_pipeline.run(spark, root)
     assert sorted(final.select("doc_id", "length").collect()) == sorted(results[3].select("doc_id", "length").collect())
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other, third = "one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black grey"
+    rows = [(7, same), (7, same), (5, same), (None, same), (None, other), (None, other), (7, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, same), (None, other), (7, third)], key=str)
