@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from starloom.llm import language
 from starloom.llm.language import keep_known_languages, learn_languages, predictor
 from starloom.llm.notices import NOTICES, find_notices, scan_text
 from starloom.llm.personal_data import (ALWAYS, find_personal_data, luhn, mask_personal_data, masked, mod97,
@@ -94,6 +95,26 @@ def test_languages_of_unseen_texts(spark, data_dir):
     assert right >= 0.98 and rejected == 0
 
 
+def test_small_language_beside_a_large_alphabet(spark):
+    pick = random.Random(4)
+    # Random characters, made up to give one language over a million 4-grams.
+    large = [("aa", "".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(110_000))) for _ in range(10)]
+    small = "der alte hund"
+    models = learn_languages(spark, spark.createDataFrame([*large, ("zz", small)], "lang string, text string"))
+    assert models.languages == ["aa", "zz"] and models.predict(small)[0] == "zz"
+
+
+def test_large_models_give_the_same_results(spark, monkeypatch):
+    rows = [("en", "the cat sat on the mat and the dog sat"), ("de", "die katze und der hund und die maus")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    ahead = learn_languages(spark, docs)
+    monkeypatch.setattr(language, "TABLE_CELLS", 0)
+    later = language.LanguageModels(language.count_grams(docs).toPandas())
+    for text in ("the dog and the mat", "der hund", "xyz"):
+        a, b = ahead.cross_entropies(text), later.cross_entropies(text)
+        assert abs(a[0] - b[0]).max() < 1e-5 and a[1] == b[1]
+
+
 def test_texts_without_a_language(spark):
     rows = [(1, "the cat sat on the mat and the dog sat on the cat " * 5, "en"), (2, "die katze und der hund und die maus " * 5, "de"),
             (3, None, "en"), (4, "", None), (5, "12 34 !!", "de"), (6, "the dog and the mat", None), (7, "кошка и собака сидят дома", None)]
