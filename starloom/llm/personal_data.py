@@ -35,6 +35,27 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number, by country.
+ACCOUNT_LENGTHS = {country: size for size, countries in {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 # Score of a confirmed span by kind, what a context word before it adds, and
 # the score from which the less certain kinds are reported.
@@ -46,7 +67,7 @@ CONTEXT = {
 }
 CONTEXT_BONUS, CONTEXT_CHARS, MIN_SCORE = 0.2, 40, 0.6
 NEARBY = {kind: re.compile(rf"\b(?:{'|'.join(words.split())})", re.IGNORECASE) for kind, words in CONTEXT.items()}
-DIGIT = re.compile("[0-9]")
+DIGIT, WORD = re.compile("[0-9]"), re.compile("[A-Za-z0-9]")
 FOUND = ("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
          "span_scores array<double>")
 
@@ -84,6 +105,25 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, last))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits.
+
+    A proposed span may run on into the next word or number, so it is first
+    tried at the length its country uses.
+    """
+    found = ACCOUNT.search(text)
+    while found:
+        start, end = found.span()
+        places = [x for x in range(start, end) if text[x] != " "]
+        size = ACCOUNT_LENGTHS.get(text[start:start + 2], len(places))
+        ends = [places[size - 1] + 1, end] if size < len(places) else [end]
+        right = [x for x in ends if not WORD.match(text, x) and mod97(text[start:x].replace(" ", ""))]
+        if right:
+            yield start, right[0]
+        # Another number may start within a span that was cut or refused.
+        found = ACCOUNT.search(text, right[0] if right else start + 4)
+
+
 def confirmed(kind: str, text: str) -> bool:
     """Whether a proposed span passes the validator of its kind."""
     digits = "".join(DIGIT.findall(text))
@@ -91,17 +131,17 @@ def confirmed(kind: str, text: str) -> bool:
         return all(len(x := part.lstrip("0")) <= 3 and int(x or 0) <= 255 for part in text.split("."))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
-    if kind == "phone":
-        return 9 <= len(digits) <= 15
-    return kind != "account" or mod97(text.replace(" ", ""))
+    return kind != "phone" or 9 <= len(digits) <= 15
 
 
 def personal_spans(text: str | None) -> list[Span]:
     """All spans of a text, by kind and then by place."""
     proposed = [("email", *x) for x in emails(text or "")]
     if text and DIGIT.search(text):
-        for kind, pattern in zip(KINDS[1:], (ADDRESS, CARD, PHONE, ACCOUNT, LOCAL_PHONE)):
+        for kind, pattern in zip(ALWAYS[1:], (ADDRESS, CARD, PHONE)):
             proposed += [(kind, *x.span()) for x in pattern.finditer(text) if confirmed(kind, x[0])]
+        proposed += [("account", *x) for x in accounts(text)]
+        proposed += [("local_phone", *x.span()) for x in LOCAL_PHONE.finditer(text)]
     spans: list[Span] = []
     for kind, start, end in proposed:
         near = NEARBY[kind].search(text, max(0, start - CONTEXT_CHARS), start)

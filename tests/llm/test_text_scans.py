@@ -44,6 +44,16 @@ def test_context_decides_on_uncertain_kinds():
     assert [x.kind for x in personal_spans("IBAN GB82 WEST 1234 5698 7654 32")] == ["account"]
 
 
+def test_accounts_before_other_words():
+    spain, belgium = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    for account, after in ((spain, " BIC CAIX"), (spain.replace(" ", ""), " EUR 500"), (belgium, " 12 May"), (belgium, "")):
+        assert [(x.kind, x.start, x.end) for x in personal_spans(f"to {account}{after}") if x.kind == "account"] \
+            == [("account", 3, 3 + len(account))], after
+    for first in (belgium, "AB12 3456 7890"):
+        assert masked(f"{first} {spain}").endswith("[ACCOUNT]")
+    assert masked(f"{belgium} {spain}") == "[ACCOUNT] [ACCOUNT]"
+
+
 def test_long_runs_take_linear_time():
     for text in ("1" * 200_000, "a" * 200_000 + "@", "1." * 100_000, "+1 " * 70_000):
         personal_spans(text)
