@@ -5,7 +5,8 @@ their words stand in a row.  Known short notices are also found when a few
 characters differ: a notice cut into one part more than the errors allowed must
 leave at least one part intact, so exact hits of the parts give all candidate
 places, and the regex library's bounded-error matching then verifies each and
-reports where it lies.
+reports where it lies.  The words that tell a licence from others must stand
+there with one error at most, and short names without any.
 
 Rows: NULL and empty texts have no words and no notices; repeated rows give
 repeated results; an empty table gives no rows; columns other than the id and
@@ -31,6 +32,10 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NOTICES = {
     "all rights reserved": "reserved",
     "released under the mit license": "mit",
+    "released under the bsd license": "bsd",
+    "released under the gpl license": "gpl",
+    "released under the isc license": "isc",
+    "released under the zlib license": "zlib",
     "licensed under the apache license": "apache",
     "under the gnu general public license": "gpl",
     "under the gnu lesser general public license": "lgpl",
@@ -40,6 +45,11 @@ NOTICES = {
     "licensed under cc by": "cc-by",
     "dedicated to the public domain": "public-domain",
 }
+# What tells a notice from those of other licences; each notice holds one of these.
+NAMES = ("reserved", "mit", "bsd", "gpl", "isc", "zlib", "apache", "gnu general", "gnu lesser", "mozilla",
+         "source and binary", "creative commons", "cc by", "public domain")
+# Names shorter than this must be exact, since others differ from them in one letter.
+INEXACT_NAME_CHARS = 5
 # One error (a character changed, added or missing) is allowed per so many characters.
 CHARS_PER_ERROR = 10
 FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -67,21 +77,23 @@ def phrase_places(words: bytes, phrase: bytes) -> Iterator[int]:
 
 
 @cache
-def notice_patterns() -> list[tuple[bytes, str, int, list[tuple[int, bytes]], regex.Pattern]]:
-    """Each notice with its label, errors allowed, exact parts and pattern."""
+def notice_patterns() -> list[tuple[bytes, str, int, list[tuple[int, bytes]], regex.Pattern, regex.Pattern]]:
+    """Each notice with its label, errors allowed, exact parts, pattern and its name's pattern."""
     out = []
     for notice, label in NOTICES.items():
         errors = len(notice) // CHARS_PER_ERROR
         edges = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
         parts = [(low, notice[low:high].encode()) for low, high in zip(edges, edges[1:])]
         pattern = regex.compile(rf"(?b)(?:{notice}){{e<={errors}}}".encode())
-        out.append((notice.encode(), label, errors, parts, pattern))
+        name = next(x for x in NAMES if f" {x} " in f" {notice} ")
+        named = rf"(?:{name}){{e<=1}}" if len(name) >= INEXACT_NAME_CHARS else f" {name} "
+        out.append((notice.encode(), label, errors, parts, pattern, regex.compile(named.encode())))
     return out
 
 
 def near_notices(words: bytes) -> Iterator[tuple[str, int, int, float]]:
     """(label, start, end, likeness) of every notice, as byte places in ``words``."""
-    for notice, label, errors, parts, pattern in notice_patterns():
+    for notice, label, errors, parts, pattern, name in notice_patterns():
         windows = []
         for offset, part in parts:
             at = words.find(part)
@@ -91,7 +103,7 @@ def near_notices(words: bytes) -> Iterator[tuple[str, int, int, float]]:
         last = 0
         for start, end in sorted(windows):
             found = pattern.search(words, max(start, last), end) if end - last >= len(notice) - errors else None
-            if found:
+            if found and name.search(words, found.start(), found.end()):
                 last = found.end()
                 yield label, found.start(), last, 1 - sum(found.fuzzy_counts) / len(notice)
 

@@ -88,6 +88,13 @@ def test_notices_with_errors():
     assert scan_text("x y released undor the mit licence z")[6] == "mit:2:7"
 
 
+def test_licence_names_are_not_mistaken():
+    for name in ("mit", "bsd", "gpl", "isc", "zlib"):
+        assert scan_text(f"x released undor the {name} licence y")[5] == name
+    assert scan_text("released under the new license")[5] == ""
+    assert scan_text("subject to the terms of the gorilla public license")[5] == ""
+
+
 def test_notices_of_documents(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "All rights reserved. " * 500, 5)], "doc_id long, text string, score int")
     rows = {x.doc_id: x for x in find_notices(docs).collect()}
