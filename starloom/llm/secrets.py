@@ -1,7 +1,8 @@
 """Leaked credentials in texts, with false positives removed by a random forest.
 
-Patterns propose findings: quoted values that are assigned to something, and
-long tokens with digits.  Most of them are checksums, ids or plain words, so a
+Patterns propose findings: quoted values that are assigned to something, long
+tokens with digits, whatever is assigned to a credential word, and passwords
+within URLs.  Most of them are checksums, ids or plain words, so a
 random forest trained on labelled findings decides.  It looks at a finding's
 length, how often its characters change class, how much of it dictionary words
 cover, the path of its text, and the words beside it.
@@ -24,11 +25,21 @@ from pyspark.sql import functions as F
 
 from starloom.session import scratch_path
 
-# A quoted value after = or :, or a token of 16 characters and more with a digit.
-PROPOSED = r"""(?<=[=:] {0,2}["'])[^\s"']{8,}|(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"""
+CREDENTIAL = "(?i:token|secret|passw|pwd|api.?key|auth|credential|private)"
+PROPOSED = "|".join([
+    # A quoted value after = or :.
+    r"""(?<=[=:] {0,2}["'])[^\s"']{8,}""",
+    # A token of 16 characters and more with a digit.
+    r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}",
+    # Any value after a credential word and = or :; the first condition is quick to refuse.
+    rf"""(?<=[=:]\s{{0,2}}["']?)(?<={CREDENTIAL}[\w.-]{{0,24}}["']?\s{{0,2}}[=:]\s{{0,2}}["']?)[^\s"',;]{{4,}}""",
+    # The password of a URL.
+    r"""(?<=:)(?<=://[^\s:/@"']{0,64}:)[^\s/@"']+(?=@)""",
+])
 # Texts without any of these have no findings.
-POSSIBLE = r"""[0-9]|[=:] {0,2}["']"""
-CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private)[\w.-]*\W{0,4}$"
+POSSIBLE = "[0-9=:]"
+CREDENTIAL_WORDS = rf"{CREDENTIAL}[\w.-]*\W{{0,4}}$"
+URL_LOGIN = r"://[^\s:/@]*:$"
 HARMLESS_WORDS = (r"(?i)(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|version|build|order|number|\bid)"
                   r"[\w.-]*\W{0,4}$")
 HARMLESS_PATHS = r"(?i)test|example|sample|mock|fixture|doc"
@@ -36,7 +47,7 @@ NEARBY_CHARS = 40
 DICTIONARY_WORDS = 20_000
 TREES, DEPTH = 40, 8
 FEATURES = ["n_chars", "changes", "distinct_chars", "digits", "capitals", "covered", "harmless_path",
-            "credential_before", "harmless_before", "assigned", "quoted"]
+            "credential_before", "harmless_before", "assigned", "quoted", "in_url"]
 
 
 def frequent_words(texts: DataFrame, most: int = DICTIONARY_WORDS) -> DataFrame:
@@ -89,7 +100,8 @@ def describe_findings(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.col("before").rlike(CREDENTIAL_WORDS).cast("double").alias("credential_before"),
         F.col("before").rlike(HARMLESS_WORDS).cast("double").alias("harmless_before"),
         F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double").alias("assigned"),
-        F.col("after").rlike(r"""^["']""").cast("double").alias("quoted"))
+        F.col("after").rlike(r"""^["']""").cast("double").alias("quoted"),
+        F.col("before").rlike(URL_LOGIN).cast("double").alias("in_url"))
 
 
 def train_forest(described: DataFrame) -> RandomForestClassificationModel:

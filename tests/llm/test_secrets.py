@@ -35,6 +35,15 @@ def test_places_of_findings(spark):
     assert all(text[x.start:x.end] == x.value for x in found)
 
 
+def test_short_and_digitless_findings(spark):
+    texts = {"password: Winter2024x": "Winter2024x", "api_key: Abcdefghij12": "Abcdefghij12",
+             "token: abcdefghijklmnopqrstuvwx": "abcdefghijklmnopqrstuvwx", "pwd = 'Ab3$x'": "Ab3$x",
+             "postgres://app:S3cretPw9@db.example/x": "S3cretPw9", "redis://:hidden@db.example": "hidden", "note: nothing": None}
+    docs = spark.createDataFrame([(n, "p", x) for n, x in enumerate(texts)], "doc_id long, path string, text string")
+    found = {(x.doc_id, x.value) for x in propose_findings(docs).collect()}
+    assert found == {(n, x) for n, x in enumerate(texts.values()) if x}
+
+
 def test_held_out_findings(spark):
     labelled = spark.createDataFrame([x[:3] for x in made_up(400, 1)], "is_secret int, path string, text string")
     unseen = made_up(200, 2)
