@@ -41,6 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm.bpe import byte_letters
 from starloom.llm.remembered import Remembered
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
@@ -49,9 +50,9 @@ END_TOKEN = 0
 SHARD_TOKENS = 1 << 20
 # Text behind one part of the files.
 PART_BYTES = 256 << 20
-CACHE_BYTES = 384 << 20
+CACHE_BYTES = 240 << 20
 # How rare a pair may be in each round to become a rule: the sequence's length over these powers of two.
-ROUNDS = (8, 11, 14, 17)
+ROUNDS = (9, 13, 17)
 RAREST_PAIR = 8
 # Long parts of a text that end before a word, where no token reaches over the blank.
 PASSAGE = re.compile(r"(?s).{100000,}?(?= \S)|.+")
@@ -60,6 +61,11 @@ RECORD = ("part int, start long, n_tokens long, terminals binary, rules binary,
           f"documents {DOCUMENTS}")
 
 
+BYTE_LETTERS = byte_letters()
+# ASCII marks that stay together after a word; the apostrophe can begin a contraction.
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+
+
 class WordIds(Remembered):
     """The ids of words that follow ``lead``; the tokenizers library encodes each word once.
 
@@ -69,21 +75,27 @@ class WordIds(Remembered):
 
     def __init__(self, tokenizer: Tokenizer, lead: str, limit: int):
         super().__init__(limit)
-        self.tokenizer, self.lead = tokenizer, lead
-        self.marks = {x: library_ids(tokenizer, x) for x in ".,;:!?"}
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead.replace(" ", BYTE_LETTERS[32])
         self.gaps = 0
 
     def __missing__(self, word: str) -> bytes:
         ids = self.old.get(word)
         if ids is None:
-            if word[-1:] in self.marks and word[:-1].isalpha():
-                ids = self[word[:-1]] + self.marks[word[-1]]
+            letters = word.rstrip(MARKS)
+            if not letters.isalpha():
+                if not word or word[-1].isspace() or word[0].isspace() and word[0] != " ":
+                    self.gaps += 1  # never remembered, so each one is counted
+                    return b""
+                # A leading blank stands for marks without one; no word has it.
+                lead = "" if word[0] == " " or self.lead == "" else " "
+                ids = library_ids(self.tokenizer, lead + word.removeprefix(" "))
+            elif letters != word:
+                ids = self[letters] + self[" " + word[len(letters):]]
             else:
-                ids = library_ids(self.tokenizer, self.lead + word)
-        if not word or word[0].isspace() or word[-1].isspace():
-            self.gaps += 1  # never remembered, so each one is counted
-        else:
-            self.remember(word, ids)
+                # Letters are one word to the vocabulary, so they need no splitting.
+                coded = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = np.array([x.id for x in self.model.tokenize(self.lead + coded)], "<u4").tobytes()
+        self.remember(word, ids)
         return ids
 
 
@@ -128,7 +140,7 @@ def re_pair(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     """
     present = np.zeros(int(ids.max(initial=0)) + 1, bool)
     present[ids] = True
-    terminals, symbols = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+    terminals, symbols = np.flatnonzero(present), (np.cumsum(present) - 1).astype("u4")[ids]
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(terminals), np.int64)
     for power in ROUNDS:
         least = max(len(ids) >> power, RAREST_PAIR)
@@ -166,24 +178,28 @@ class Shard:
     """The ids of one record, any range of which can be decoded."""
 
     def __init__(self, terminals: bytes, rules: bytes, lengths: bytes, symbols: bytes):
-        self.terminals, self.lengths = np.frombuffer(terminals, "<u4"), np.frombuffer(lengths, "<u4").astype(np.int64)
-        self.rules = np.frombuffer(rules, "<u4").reshape(-1, 2)
+        terminals, rules = np.frombuffer(terminals, "<u4"), np.frombuffer(rules, "<u4").reshape(-1, 2)
+        self.lengths = np.frombuffer(lengths, "<u4").astype(np.int64)
         self.symbols = np.frombuffer(symbols, symbol_type(len(self.lengths)))
         self.ends = np.cumsum(self.lengths[self.symbols])
+        # What each symbol stands for, one after the other.
+        known = np.arange(len(self.lengths))
+        while (wide := known >= len(terminals)).any():
+            # Every rule gives way to its two sides, all at once.
+            places = np.cumsum(wide + 1)[wide]
+            sides = rules[known[wide] - len(terminals)]
+            known = np.repeat(known, wide + 1)
+            known[places - 2], known[places - 1] = sides[:, 0], sides[:, 1]
+        self.expanded, self.begins = terminals[known], np.cumsum(self.lengths) - self.lengths
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to before ``stop``."""
         low, high = np.searchsorted(self.ends, [start, stop - 1], side="right")
-        symbols = self.symbols[low:high + 1].astype(np.int64)
-        skipped = self.ends[low] - self.lengths[symbols[0]]
-        known = len(self.terminals)
-        while (wide := symbols >= known).any():
-            # Every rule gives way to its two sides, all at once.
-            places = np.cumsum(wide + 1)
-            sides = self.rules[symbols[wide] - known]
-            symbols = np.repeat(symbols, wide + 1)
-            symbols[places[wide] - 2], symbols[places[wide] - 1] = sides[:, 0], sides[:, 1]
-        return self.terminals[symbols[start - skipped:stop - skipped]]
+        symbols, ends = self.symbols[low:high + 1], self.ends[low:high + 1]
+        lengths = self.lengths[symbols]
+        first = ends[0] - lengths[0]
+        places = np.repeat(self.begins[symbols] - (ends - lengths), lengths) + np.arange(first, ends[-1])
+        return self.expanded[places[start - first:stop - first]]
 
 
 def symbol_type(known: int) -> str:
@@ -282,12 +298,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame(out, columns=["doc_id", "start", "n_tokens", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     records = spark.read.parquet(path)
-    # One row per part, however many records it has.
+    # One row per part, and a part is a task's output, so this is small enough for every task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = records.groupBy("part").agg(F.sum("n_tokens").alias("size")) \
         .select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
     # The checksum of a document in several records is that of its pieces, each moved to its place.
-    return records.join(offsets, "part").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long") \
+    return records.join(F.broadcast(offsets), "part").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long") \
         .groupBy("doc_id", "start").agg(F.sum("n_tokens").alias("n_tokens"), F.bit_xor("ids_crc32").alias("ids_crc32"))
 
 

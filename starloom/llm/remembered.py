@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-# What Python needs for an entry besides its characters: the objects and their place in the table.
-ENTRY_BYTES = 200
+from sys import getsizeof
+
+# What an entry takes in the table, besides the word and its ids.
+ENTRY_BYTES = 100
 # Longer entries are rare to return and would fill the cache.
 LONGEST_ENTRY = 1_000
 
@@ -22,7 +24,7 @@ class Remembered(dict):
         self.used = 0
 
     def remember(self, word: str, ids: bytes) -> None:
-        size = ENTRY_BYTES + 4 * len(word) + len(ids)
+        size = ENTRY_BYTES + getsizeof(word) + getsizeof(ids)
         if size > LONGEST_ENTRY:
             return
         if self.used + size > self.limit:
