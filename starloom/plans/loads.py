@@ -9,6 +9,7 @@ because a job must never overwrite the folder it is reading.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ from starloom.functions.ids import int_in_digits
 from starloom.operators.keys import insert_ignore, upsert_columns
 from starloom.operators.quality import count_audit
 from starloom.plans import keyed, music
-from starloom.plans.staging import stage_log_events, stage_song_records
+from starloom.plans.staging import stage_log_events, stage_song_records, store_staging
 from starloom.schemas import CATALOG_SCHEMA, LOG_SCHEMA, TableSpec
-from starloom.sources.readers import scan_csv_dir, scan_json_tree, stage_json_auto, stage_json_paths
+from starloom.sources.readers import (read_path_file, scan_csv_dir, scan_json_tree, stage_json_auto,
+                                       stage_json_paths)
 from starloom.sources.sinks import (append_table, reset_tables, sink_csv_quoted, sink_sorted, sink_versioned,
                                     store_and_read, versioned_path, write_concurrently)
+from starloom.sources.tablestore import Snapshot, TableStore, empty_table
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
+# The keys of tables that are merged by key; the others only grow.
+BUCKETED = {"songs": ["song_id"], "artists": ["artist_id"], "users": ["user_id"]}
 
 UPSERT_SPECS = {
     "songs": TableSpec("songs", T.StructType([
@@ -59,12 +64,6 @@ def counts_of(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return count_audit(spark, paths)
 
 
-def create_empty_tables(spark: SparkSession, out: str, specs: Mapping[str, TableSpec], run_id: str) -> dict[str, str]:
-    """Write every table empty, typed, as version ``run_id``."""
-    return {name: sink_versioned(spark.createDataFrame([], spec.schema), out, name, run_id)
-            for name, spec in specs.items()}
-
-
 # ---------------------------------------------------------------- upsert star
 
 def song_index(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -74,6 +73,13 @@ def song_index(songs: DataFrame, artists: DataFrame) -> DataFrame:
         "title", "artist_name", F.col("duration").cast("decimal(18,5)").alias("_dur"), "song_id", "artist_id")
 
 
+def read_upsert_star(spark: SparkSession, out: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """The five tables as a run left them, by default the last one."""
+    store = TableStore(spark, out)
+    snapshot = store.snapshot(run_id)
+    return {name: store.read(snapshot, name).drop("bucket") for name in STAR_TABLES}
+
+
 def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out: str, run_id: str,
                      previous: str | None = None, id_bucket_ms: int = 60_000) -> DataFrame:
     """Load the catalog, then the log, into the upsert star.
@@ -83,43 +89,50 @@ def load_upsert_star(spark: SparkSession, songs_root: str, logs_root: str, out:
     songplays append.  With ``previous`` the tables of that run are the
     stored state; without it the five tables are first created empty.
     Play ids continue after the largest stored id.  Returns row counts.
+
+    What a run writes grows with what it brings: new plays and times, and the hash
+    buckets of songs, artists and users in which a row is new or different.  All
+    tables are published together at the end.
     """
-    if previous is None:
-        previous = f"{run_id}_empty"
-        create_empty_tables(spark, out, UPSERT_SPECS, previous)
-    stored = {name: spark.read.parquet(versioned_path(out, name, previous)) for name in STAR_TABLES}
+    store = TableStore(spark, out)
+    latest = store.snapshot().number
+    stored = store.snapshot(previous) if previous else Snapshot({
+        name: empty_table(spec.schema, keyed=name in BUCKETED) for name, spec in UPSERT_SPECS.items()})
+    tables = {name: store.read(stored, name).drop("bucket") for name in STAR_TABLES}
     catalog = scan_json_tree(spark, songs_root, CATALOG_SCHEMA)
     log = scan_json_tree(spark, logs_root, LOG_SCHEMA)
-
-    song_rows = catalog.select(*music.CATALOG_LOAD_ORDER, "song_id")
-    songs = insert_ignore(stored["songs"], song_rows, ["song_id"], music.CATALOG_LOAD_ORDER)
-    artist_rows = catalog.select(*music.CATALOG_LOAD_ORDER, *[F.col(src).alias(dst) for dst, src in music.ARTIST_SOURCE
-                                                              if dst != "artist_id"])
-    artists = insert_ignore(stored["artists"], artist_rows, ["artist_id"], music.CATALOG_LOAD_ORDER)
-
-    # The catalog is stored before the log is loaded.
-    paths = write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
-                                for name, df in {"songs": songs, "artists": artists}.items()})
-
     plays = music.timed_plays(log)
-    user_rows = (plays.withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
-                 .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                         "gender", "level", F.col("ts").alias("first_seen"), F.col("ts").alias("last_seen"),
-                         "sessionId", "itemInSession", "file_path"))
-    users = upsert_columns(stored["users"], user_rows, ["user_id"], ["level", "last_seen"],
-                           ["first_seen", "sessionId", "itemInSession", "file_path"])
-    time = stored["time"].unionByName(music.dim_time_upsert(log))
-
-    start = stored["songplays"].agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
+    incoming = {
+        "songs": catalog.select(*music.CATALOG_LOAD_ORDER, "song_id"),
+        "artists": catalog.select(*music.CATALOG_LOAD_ORDER, *[F.col(src).alias(dst) for dst, src in music.ARTIST_SOURCE
+                                                               if dst != "artist_id"]),
+        "users": plays.withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
+                      .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+                              "gender", "level", F.col("ts").alias("first_seen"), F.col("ts").alias("last_seen"),
+                              "sessionId", "itemInSession", "file_path"),
+    }
+    rules = {
+        "songs": lambda old, new: insert_ignore(old, new, ["song_id"], music.CATALOG_LOAD_ORDER),
+        "artists": lambda old, new: insert_ignore(old, new, ["artist_id"], music.CATALOG_LOAD_ORDER),
+        "users": lambda old, new: upsert_columns(old, new, ["user_id"], ["level", "last_seen"],
+                                                 ["first_seen", "sessionId", "itemInSession", "file_path"]),
+    }
+    start = tables["songplays"].agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
     # Plays are matched to catalog records, which hold every spelling of a title,
     # and to the songs of earlier runs.
-    index = music.song_lookup_index(catalog).unionByName(song_index(stored["songs"], stored["artists"]))
-    new_plays = music.number_and_match_plays(log, index, start, id_bucket_ms)
-    songplays = stored["songplays"].unionByName(new_plays)
-
-    paths |= write_concurrently({name: (lambda df=df, name=name: sink_versioned(df, out, name, run_id))
-                                 for name, df in {"users": users, "time": time, "songplays": songplays}.items()})
-    return counts_of(spark, paths)
+    index = music.song_lookup_index(catalog).unionByName(song_index(tables["songs"], tables["artists"]))
+    writes = {name: (lambda name=name: store.merge_keys(stored, name, incoming[name], BUCKETED[name], rules[name]))
+              for name in BUCKETED}
+    writes["time"] = lambda: store.append(stored, "time", music.dim_time_upsert(log))
+    writes["songplays"] = lambda: store.append(stored, "songplays", music.number_and_match_plays(log, index, start, id_bucket_ms))
+    loaded = Snapshot({name: changed.tables[name] for name, changed in write_concurrently(writes).items()},
+                      label=run_id, number=latest)
+    for name in ("time", "songplays"):
+        loaded = store.merge_pieces(loaded, name)
+    store.publish(loaded)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in read_upsert_star(spark, out, run_id).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -163,19 +176,34 @@ EVENT_JSON_PATHS = [
 ]
 
 
+def stage_mapped_events(spark: SparkSession, deliveries: Mapping[str, str], out: str) -> DataFrame:
+    """Stage log deliveries of any layout; returns the accepted records of all.
+
+    ``deliveries`` names the path file of each folder of JSON Lines files, which
+    alone says where the staging columns lie in its records.  Rejected records go
+    to ``quarantine_events`` below ``out``, with the rules they broke.
+    """
+    columns = [(name, kind) for name, _, kind in EVENT_JSON_PATHS]
+    records = [stage_json_paths(spark, folder, read_path_file(spark, path_file, columns))
+               for folder, path_file in deliveries.items()]
+    return store_staging(*stage_log_events(reduce(DataFrame.unionByName, records)), out, "events")
+
+
 def _spec_of(name: str, df: DataFrame) -> TableSpec:
     return TableSpec(name, df.schema)
 
 
-def load_warehouse_star(spark: SparkSession, songs_root: str, logs_root: str, namespace: str,
-                        location: str) -> DataFrame:
+def load_warehouse_star(spark: SparkSession, songs_root: str, logs_root: str, namespace: str, location: str,
+                        log_paths: str | None = None) -> DataFrame:
     """Reset staging, quarantine and star tables, bulk-load both sources into
     staging, then fill the star by set-based inserts from staging only.
 
+    ``log_paths`` is the path file of logs in another layout than the usual one.
     Inserts append; running them again without a reset duplicates rows.
     Returns row counts of all nine tables.
     """
-    events_raw = stage_json_paths(spark, logs_root, EVENT_JSON_PATHS)
+    columns = [(name, kind) for name, _, kind in EVENT_JSON_PATHS]
+    events_raw = stage_json_paths(spark, logs_root, read_path_file(spark, log_paths, columns) if log_paths else EVENT_JSON_PATHS)
     songs_raw = stage_json_auto(spark, songs_root, CATALOG_SCHEMA)
     staged_events, bad_events = stage_log_events(events_raw)
     staged_songs, bad_songs = stage_song_records(songs_raw)

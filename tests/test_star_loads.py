@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.relational import lookup_first
 from starloom.plans import incremental, music
-from starloom.plans.loads import load_upsert_star, load_warehouse_star
+from starloom.plans.loads import load_upsert_star, load_warehouse_star, read_upsert_star
 from starloom.plans.staging import stage_log_events, stage_song_records, store_staging
 from starloom.schemas import CATALOG_FIELDS, CATALOG_SCHEMA, LOG_FIELDS, LOG_SCHEMA
 from starloom.session import scratch_path
@@ -54,7 +54,7 @@ def test_two_full_warehouse_runs_give_equal_tables(spark, trees):
 def test_loaded_plays_have_the_ids_of_the_fact(spark, trees):
     out = scratch_path(spark, "upsert-runs")
     load_upsert_star(spark, *trees, out, "first").collect()
-    loaded = {r.songplay_id: (r.song_id, r.artist_id) for r in spark.read.parquet(f"{out}/songplays_first").collect()}
+    loaded = {r.songplay_id: (r.song_id, r.artist_id) for r in read_upsert_star(spark, out, "first")["songplays"].collect()}
     log = spark.createDataFrame([{**x, "file_path": n} for n, rows in PLAYS.items() for x in rows], LOG_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", file_path string")
     catalog = spark.createDataFrame([{**x, "file_path": n} for n, rows in SONGS.items() for x in rows],
                                     CATALOG_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", file_path string")
