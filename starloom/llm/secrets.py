@@ -7,8 +7,8 @@ random forest trained on labelled findings decides.  It looks at a finding's
 length, how often its characters change class, how much of it dictionary words
 cover, the path of its text, and the words beside it.
 
-Everything runs as DataFrame operations inside Spark.  The dictionary holds the
-most frequent words of the scanned texts themselves.
+Everything runs as DataFrame operations inside Spark.  The dictionary holds every
+word that a fixed share of the scanned texts has.
 
 Rows: NULL and empty texts have no findings; repeated rows give repeated
 findings; a NULL path counts as empty; an empty table gives no rows; other
@@ -44,17 +44,18 @@ HARMLESS_WORDS = (r"(?i)(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|ve
                   r"[\w.-]*\W{0,4}$")
 HARMLESS_PATHS = r"(?i)test|example|sample|mock|fixture|doc"
 NEARBY_CHARS = 40
-DICTIONARY_WORDS = 20_000
+# A dictionary word stands in one of this many texts, whatever their number.
+DICTIONARY_SHARE = 1 / 20_000
 TREES, DEPTH = 40, 8
 FEATURES = ["n_chars", "changes", "distinct_chars", "digits", "capitals", "covered", "harmless_path",
             "credential_before", "harmless_before", "assigned", "quoted", "in_url"]
 
 
-def frequent_words(texts: DataFrame, most: int = DICTIONARY_WORDS) -> DataFrame:
-    """The most frequent words of four letters and more: one column, ``word``."""
-    return texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")) \
-        .where(F.length("word") >= 4).groupBy("word").count() \
-        .orderBy(F.desc("count"), "word").limit(most).select("word")
+def dictionary_words(texts: DataFrame, share: float = DICTIONARY_SHARE) -> DataFrame:
+    """Words of four letters and more that stand in at least ``share`` of all texts, and in two: one column, ``word``."""
+    least = max(2, share * texts.where("text IS NOT NULL").count())
+    return texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")) \
+        .where(F.length("word") >= 4).groupBy("word").count().where(F.col("count") >= least).select("word")
 
 
 def propose_findings(texts: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame, doc_
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).alias("path"), F.col(text).alias("text"))
     stored = scratch_path(spark, "secrets")
-    frequent_words(texts).write.parquet(f"{stored}/words")
+    dictionary_words(texts).write.parquet(f"{stored}/words")
     words = spark.read.parquet(f"{stored}/words")
     lessons = labelled.select(F.col("is_secret").alias("doc_id"), "path", "text")
     # Stored, since training reads them many times.

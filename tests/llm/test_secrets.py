@@ -6,7 +6,7 @@ All credentials here are made up for the tests.
 import hashlib
 import random
 
-from starloom.llm.secrets import propose_findings, scan_secrets
+from starloom.llm.secrets import dictionary_words, propose_findings, scan_secrets
 
 WORDS = ["river", "window", "garden", "number", "letter", "market", "winter", "summer"]
 
@@ -55,3 +55,23 @@ def test_held_out_findings(spark):
     assert right >= 0.95 * len(unseen)
     assert all(found[n].value_sha256 == hashlib.sha256(x[3].encode()).hexdigest() for n, x in enumerate(unseen))
     assert scan_secrets(spark, docs.limit(0), labelled).count() == 0
+
+
+def test_scores_do_not_depend_on_unrelated_texts(spark):
+    labelled = spark.createDataFrame([x[:3] for x in made_up(400, 1)], "is_secret int, path string, text string")
+    rows = [(n, x[1], x[2]) for n, x in enumerate(made_up(60, 3))]
+    # More distinct words than texts, each of them in two texts.
+    others = [(1000 + n, "other", f"word{chr(97 + n % 26)}{hashlib.md5(str(n // 2).encode()).hexdigest().translate(str.maketrans('0123456789', 'ghijklmnop'))}")
+              for n in range(2000)]
+    schema = "doc_id long, source string, text string"
+    alone, among = ({(x.doc_id, x.start): x.probability for x in scan_secrets(spark, spark.createDataFrame(docs, schema), labelled).collect()}
+                    for docs in (rows, rows + others))
+    assert alone and alone == {key: among[key] for key in alone}
+
+
+def test_the_dictionary_grows_with_the_texts(spark):
+    texts = spark.createDataFrame([(f"common common w{'abcdefghij'[n // 2 % 10]}{'klmnopqrst'[n // 20]}xyz",) for n in range(200)] + [("once",), (None,)], "text string")
+    assert dictionary_words(texts).count() == 101
+    assert [x.word for x in dictionary_words(texts, share=0.5).collect()] == ["common"]
+    plan = dictionary_words(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and "Limit" not in plan
