@@ -3,10 +3,11 @@
 A word is merged on a contiguous array: its part boundaries and, beside each,
 the rank of joining that part with the next.  The smallest rank is found by
 scanning the array, its boundary is deleted and the two neighbouring ranks are
-refreshed, until no pair can be joined.  Words are short, so the scan beats a
-heap, and every distinct word is merged once per worker.
+refreshed, until no pair can be joined.  For short words the scan beats a heap,
+which takes over for long ones, and workers remember the words they have merged.
 
-Rows: a NULL text encodes like an empty one, to no ids; repeated rows and ids
+Rows: a NULL text encodes like an empty one, to no ids; texts and words may have
+any length; repeated rows and ids
 give repeated results; an empty table gives no rows; columns other than the
 id and the text are ignored.  The vocabulary's special tokens are recognised
 when they stand in a text, as the tokenizers library does.
@@ -19,6 +20,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from struct import pack
 
 import numpy as np
@@ -28,14 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starloom.llm.remembered import Remembered
 from starloom.sources.tables import read_table
 
 # Words as byte-level vocabularies split them: contractions, then letters,
 # digits or other marks with one leading blank, then the remaining blanks.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words kept per worker process, in two generations: when the young one is full
-# it becomes the old one, and words still in use move over on their next visit.
-REMEMBERED_WORDS = 1_200_000
+CACHE_BYTES = 256 << 20
+# Words of more bytes are merged by a heap, as scanning them takes quadratic time.
+SHORT_WORD = 200
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -50,12 +53,11 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class RankArrayBpe(dict):
+class RankArrayBpe(Remembered):
     """Maps a word to its ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
-        super().__init__()
-        self.old: dict[str, bytes] = {}
+    def __init__(self, path: str, limit: int = CACHE_BYTES):
+        super().__init__(limit)
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         vocab, letters = stored["model"]["vocab"], byte_letters()
@@ -72,6 +74,8 @@ class RankArrayBpe(dict):
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: joins the pair of lowest rank, leftmost first."""
         parts = [self.byte_ids[b] for b in word]
+        if len(parts) > SHORT_WORD:
+            return self.merge_long(parts)
         rank_of, none = self.rank_of.get, len(self.joined)
         ranks = [rank_of(left << 32 | right, none) for left, right in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -84,6 +88,30 @@ class RankArrayBpe(dict):
                 ranks[at] = rank_of(parts[at] << 32 | parts[at + 1], none)
         return parts
 
+    def merge_long(self, parts: list[int]) -> list[int]:
+        """As ``merge``, with the ranks in a heap and the parts linked to their neighbours."""
+        rank_of, none, count = self.rank_of.get, len(self.joined), len(parts)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        heap = [rank << 40 | at for at, pair in enumerate(zip(parts, parts[1:]))
+                if (rank := rank_of(pair[0] << 32 | pair[1], none)) < none]
+        heapify(heap)
+        while heap:
+            best = heappop(heap)
+            rank, at = best >> 40, best & (1 << 40) - 1
+            right = after[at]
+            # Entries of pairs that are gone are still in the heap.
+            if parts[at] < 0 or right == count or rank_of(parts[at] << 32 | parts[right]) != rank:
+                continue
+            parts[at], parts[right] = self.joined[rank], -1
+            after[at] = after[right]
+            if after[at] < count:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < count \
+                        and (rank := rank_of(parts[left] << 32 | parts[after[left]], none)) < none:
+                    heappush(heap, rank << 40 | left)
+        return [x for x in parts if x >= 0]
+
     def __missing__(self, chunk: str) -> bytes:
         ids = self.old.get(chunk)
         if ids is None:
@@ -97,10 +125,7 @@ class RankArrayBpe(dict):
                 ids = pack(f"<{len(parts)}I", *parts)
             else:
                 ids = b"".join([self[word] for word in words])
-        if len(self) >= REMEMBERED_WORDS // 2:
-            self.old = dict(self)
-            self.clear()
-        self[chunk] = ids
+        self.remember(chunk, ids)
         return ids
 
     def encode(self, text: str) -> bytes:

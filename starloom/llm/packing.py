@@ -14,7 +14,8 @@ therefore touches at most as many runs as there are lengths, whatever the
 number of documents; the documents themselves are ranked and placed by
 distributed tasks and never meet in one place.
 
-Rows: a NULL text counts as an empty one (its end token is still packed);
+Rows: a NULL text counts as an empty one (its end token is still packed); texts of
+more tokens than a sequence are cut into pieces, however long they are;
 repeated rows are packed each on their own; an empty table gives no rows;
 columns other than the id and the text are ignored.
 """
@@ -34,31 +35,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
+from starloom.llm.remembered import Remembered
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-# Words kept per worker process, in two generations (see ``WordTokens``).
-REMEMBERED_WORDS = 1_200_000
+CACHE_BYTES = 256 << 20
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
-class WordTokens(dict):
+class WordTokens(Remembered):
     """Maps the blank-separated words of a text to their token ids.
 
     The vocabulary drops white space and never joins words over it, so a text's
     ids are those of its words in a row, and a word met before needs no second
-    tokenisation.  When the young generation is full it becomes the old one.
+    tokenisation.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, limit: int = CACHE_BYTES):
+        super().__init__(limit)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.old: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.old.get(word)
@@ -69,10 +69,7 @@ class WordTokens(dict):
                 ids = self[lower]  # the vocabulary is lower-case
             else:
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED_WORDS // 2:
-            self.old = dict(self)
-            self.clear()
-        self[word] = ids
+        self.remember(word, ids)
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -35,3 +35,21 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, same), (None, other), (7, third)], key=str)
+
+
+def test_further_columns_of_any_name_survive(spark):
+    english = "the quick brown fox jumps over the lazy dog while the old cat sleeps near the warm stove and dreams of fish "
+    names = ["row_key", "component_id", "fingerprint", "lang_pred", "score", "bits", "row_key_", "held_out"]
+    docs = spark.createDataFrame([(n, english * 4 + x, "en", "src", 0, *[x] * len(names)) for n, x in enumerate(["A B C D", "W X Y Z Q R"])],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{x} string" for x in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted({x[name] for name in names} == {x.text[len(english) * 4:]} for x in kept.collect()) == [True, True]
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 2
+
+
+def test_no_documents(spark):
+    root = scratch_path(spark, "test-pipeline")
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{root}/documents.parquet")
+    assert corpus_pipeline.run(spark, root).count() == 0

@@ -4,6 +4,8 @@ import bisect
 import hashlib
 import os
 import random
+import sys
+import time
 import zlib
 
 import numpy as np
@@ -11,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.bpe import encode_documents, load_bpe
-from starloom.llm.packing import best_fit_runs, load_tokens, pack_pieces, token_pieces
+from starloom.llm.bpe import RankArrayBpe, encode_documents, load_bpe
+from starloom.llm.packing import WordTokens, best_fit_runs, load_tokens, pack_pieces, token_pieces
 
 ODD_TEXTS = ["", " ", "a", "don't  stop\n\n now ", "x<|endoftext|>Y <|startoftext|>z", "é é Straße ΑΣ, ΑΣ", "\x1c\x1c a b",
              "😀 😀😀!!  ...", "word " * 3000, "(a) b,c.D's"]
@@ -35,6 +37,25 @@ def test_ids_equal_the_library(name, load):
         assert np.frombuffer(load(path(name)).encode(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_long_words_take_seconds():
+    library, letters = Tokenizer.from_file(path("byte_bpe_50k.json")), random.Random(7)
+    words = ["".join(letters.choice("acgt") for _ in range(count)) for count in (201, 5_000, 1_000_000)]
+    start = time.perf_counter()
+    found = [np.frombuffer(load_bpe(path("byte_bpe_50k.json")).encode(x), "<u4").tolist() for x in [*words, "ab" * 3000]]
+    assert time.perf_counter() - start < 60
+    assert found == [library.encode(x, add_special_tokens=False).ids for x in [*words, "ab" * 3000]]
+
+
+@pytest.mark.parametrize("kind", [RankArrayBpe, WordTokens])
+def test_remembered_words_stay_below_their_limit(kind):
+    # Made-up text without blanks or marks: every sentence is a word of its own.
+    draw, tokens = random.Random(8), kind(path("byte_bpe_50k.json" if kind is RankArrayBpe else "word_bpe_49k.json"), limit=400_000)
+    for _ in range(3000):
+        tokens.encode("".join(chr(draw.randrange(0x4E00, 0x5000)) for _ in range(draw.choice([3, 30, 300]))))
+        held = [*tokens.items(), *tokens.old.items()]
+    assert 0 < sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in held) < 400_000
+
+
 def test_round_trip_of_documents(spark):
     texts = [*ODD_TEXTS, None, "a"]
     docs = spark.createDataFrame([(n, x, "extra") for n, x in enumerate(texts)], "doc_id long, text string, n_tokens string")
