@@ -6,7 +6,8 @@ packed into sequences.  Every stage reads what its predecessor wrote.
 
 Stages keep the columns of the documents, except the last, which returns one row
 per packed piece.  Every row counts as a document of its own, also where ids are
-missing or shared.
+missing or shared.  Further columns may have any name, texts any length, and
+without documents there are no pieces.
 """
 
 from __future__ import annotations
@@ -29,15 +30,17 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id, or any if none has an id."""
-    path = scratch_path(spark, "keyed-documents")
+    path, key = scratch_path(spark, "keyed-documents"), "row_key"
+    while key in (x.lower() for x in docs.columns):
+        key += "_"
     # Stored, so that a row has the same key each time it is read.
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
     keyed = spark.read.parquet(path)
-    groups = near_duplicates(spark, keyed, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key") \
-        .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    groups = near_duplicates(spark, keyed, doc_id=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = keyed.select(key, "doc_id").join(groups, key) \
+        .groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
