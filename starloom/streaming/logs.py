@@ -6,14 +6,17 @@ late: a record counts in its own hour or session whenever its file arrives.
 
 Every micro-batch first stores the plays it brings that were not stored
 before.  Counts, sessions and levels are then brought up to date from those new
-plays.  All output of a batch stands in a folder named for the batch, and a
-batch reads only what earlier batches wrote, so a batch that is run again after
-a stop replaces its own output and nothing else.
+plays.  All tables of a job are published together, with the number of the batch,
+so a batch that is run again after a stop changes nothing, and readers never see
+half of one.  Small files are merged as batches go on, and what they replace is
+removed, so the tables keep few files however many batches come.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.ids import int_in_digits
 from starloom.functions.timeparts import from_epoch_ms
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
+from starloom.sources.tablestore import Snapshot, StoredTable, TableStore, empty_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
 # Records are filed up to three days after their time, in files of a whole day.
@@ -29,12 +33,15 @@ SESSION_GAP_MS = 30 * 60 * 1000
 USUAL_DELAY_MS = 4 * 24 * 60 * 60 * 1000
 PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "level", "song", "artist", "length",
                 "location", "user_agent"]
+# Snapshots whose files stay for readers that are still at it.
+KEPT_SNAPSHOTS = 20
 PLAYS = ("start_time timestamp, user_id int, session_id int, item_in_session int, level string, song string, "
          "artist string, length double, location string, user_agent string, ts long, record_key string, "
-         "batch_id long, day date")
-HOURS = "hour_start timestamp, plays long, batch_id long"
-SESSIONS = "user_id int, first_ts long, end_ts long, plays long, replaces_all boolean, batch_id long"
-LEVELS = "user_id int, ts long, session_id int, item_in_session int, level string, batch_id long"
+         "day date")
+HOURS = "hour_start timestamp, plays long"
+SESSIONS = "user_id int, first_ts long, end_ts long, plays long"
+CLOSED = f"{SESSIONS}, replaces_all boolean, batch_id long"
+LEVELS = "user_id int, ts long, session_id int, item_in_session int, level string"
 
 
 def log_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,55 +52,68 @@ def log_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int
     return reader.json(source_glob)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What all batches wrote below ``path``."""
-    return spark.read.schema(schema).parquet(path)
+def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of a job as of its last batch."""
+    store = TableStore(spark, path)
+    return store.read(store.snapshot(), name)
 
 
-def last_batch(rows: DataFrame) -> DataFrame:
-    """The rows of the latest batch among ``rows``."""
-    return rows.where(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0]))
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    """Write a batch's rows to its own folder; running the batch again replaces them."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by) \
-        .parquet(f"{path}/batch_id={batch_id}")
-
-
-def store_new_plays(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the batch's plays that no earlier batch stored; return them.
+def store_new_plays(store: TableStore, snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+    """Add the batch's plays that aren't stored yet.
 
     Records are compared on all their fields, by a digest.  Only the stored days
     that the batch touches are read.
     """
-    spark = batch.sparkSession
     record = F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256)
     plays = batch.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).select(
         from_epoch_ms("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "level", "song",
         "artist", "length", "location", F.col("userAgent").alias("user_agent"), "ts", record.alias("record_key")) \
         .withColumn("day", F.to_date("start_time"))
-    days = [x["day"] for x in plays.select("day").distinct().collect()]
-    stored = read_batches(spark, path, PLAYS)
-    before = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("record_key")
-    write_batch(plays.dropDuplicates(["record_key"]).join(before, "record_key", "left_anti"), path, batch_id, ("day",))
-    return read_batches(spark, path, PLAYS).where(F.col("batch_id") == batch_id)
+    days = [f"day={x['day']}" for x in plays.select("day").distinct().collect()]
+    before = store.read(snapshot, "plays", days).select("record_key")
+    return store.append(snapshot, "plays", plays.dropDuplicates(["record_key"]).join(before, "record_key", "left_anti")
+                        .select(*PLAY_COLUMNS, "ts", "record_key", "day"), "day")
+
+
+def empty_tables(spark: SparkSession, tables: dict[str, tuple[str, str | None]]) -> Snapshot:
+    """Tables without rows, each with a schema and the column it is split by; ``bucket`` stands for a keyed one."""
+    schemas = {name: spark.createDataFrame([], schema).schema for name, (schema, _) in tables.items()}
+    return Snapshot({name: empty_table(schemas[name], keyed=True) if by == "bucket" else StoredTable(schemas[name].json(), by)
+                     for name, (_, by) in tables.items()})
+
 
+def apply_batch(store: TableStore, update: Callable[[TableStore, Snapshot, DataFrame, int], Snapshot], batch: DataFrame,
+                batch_id: int, job: str, kept: deque[Snapshot]) -> None:
+    """Bring the tables up to date with a batch, unless they are already.
 
-def start(records: DataFrame, update: Callable[[DataFrame, int], None], tables: dict[str, str], checkpoint: str,
-          available_now: bool) -> StreamingQuery:
+    ``job`` names whose batches are counted; ``kept`` collects the last snapshots.
+    """
+    before = store.snapshot()
+    if batch_id <= int(before.marks.get(job, -1)):
+        return
+    after = update(store, before, batch, batch_id)
+    for name in after.tables:
+        after = store.merge_pieces(after, name)
+    kept.extend([before, store.publish(replace(after, marks=before.marks | {job: str(batch_id)}))])
+    store.remove_replaced(*kept)
+
+
+def start(records: DataFrame, update: Callable[[TableStore, Snapshot, DataFrame, int], Snapshot],
+          tables: dict[str, tuple[str, str | None]], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Run ``update`` on every micro-batch.
 
-    ``tables`` gives the schema of each folder the update writes; the folders
-    are created empty, so they can be read from the start.  ``available_now``
-    processes the files present and stops (a scheduled, restartable run);
-    otherwise the query keeps running on a 10-second trigger.
+    ``tables`` describes what the job keeps below ``path`` (see
+    :func:`empty_tables`); the tables are created empty, so they can be read from
+    the start.  ``available_now`` processes the files present and stops (a
+    scheduled, restartable run); otherwise the query keeps running on a 10-second
+    trigger.
     """
-    spark = records.sparkSession
-    for path, schema in tables.items():
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    store, kept = TableStore(records.sparkSession, path), deque(maxlen=KEPT_SNAPSHOTS)
+    if not store.snapshot().tables:
+        store.publish(empty_tables(records.sparkSession, tables))
+    writer = records.writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda batch, batch_id: apply_batch(store, update, batch, batch_id, checkpoint, kept))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -101,16 +121,16 @@ def start(records: DataFrame, update: Callable[[DataFrame, int], None], tables:
 def start_plays_load(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct plays added to a table as files arrive; see :func:`read_plays`."""
-    def update(batch: DataFrame, batch_id: int) -> None:
-        store_new_plays(batch, batch_id, table_path)
+    def update(store: TableStore, before: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
+        return store_new_plays(store, before, batch)
 
-    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {table_path: PLAYS}, checkpoint,
-                 available_now)
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {"plays": (PLAYS, "day")}, table_path,
+                 checkpoint, available_now)
 
 
 def read_plays(spark: SparkSession, table_path: str) -> DataFrame:
     """The plays table of :func:`start_plays_load`."""
-    return read_batches(spark, table_path, PLAYS).select(*PLAY_COLUMNS)
+    return read_stored(spark, table_path, "plays").select(*PLAY_COLUMNS)
 
 
 def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
@@ -119,18 +139,19 @@ def start_plays_per_hour(spark: SparkSession, source_glob: str, table_path: str,
 
     Each batch writes how many new plays it brought to each hour.
     """
-    def update(batch: DataFrame, batch_id: int) -> None:
-        plays = store_new_plays(batch, batch_id, f"{table_path}/plays")
-        hours = plays.groupBy(F.date_trunc("hour", "start_time").alias("hour_start")).agg(F.count("*").alias("plays"))
-        write_batch(hours, f"{table_path}/hours", batch_id)
+    def update(store: TableStore, before: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
+        after = store_new_plays(store, before, batch)
+        hours = store.added(before, after, "plays").groupBy(F.date_trunc("hour", "start_time").alias("hour_start")) \
+            .agg(F.count("*").alias("plays"))
+        return store.append(after, "hours", hours)
 
     return start(log_stream(spark, source_glob, max_files_per_trigger), update,
-                 {f"{table_path}/plays": PLAYS, f"{table_path}/hours": HOURS}, checkpoint, available_now)
+                 {"plays": (PLAYS, "day"), "hours": (HOURS, None)}, table_path, checkpoint, available_now)
 
 
 def read_plays_per_hour(spark: SparkSession, table_path: str) -> DataFrame:
     """Plays of every hour so far."""
-    return read_batches(spark, f"{table_path}/hours", HOURS).groupBy("hour_start").agg(F.sum("plays").alias("plays"))
+    return read_stored(spark, table_path, "hours").groupBy("hour_start").agg(F.sum("plays").alias("plays"))
 
 
 def join_sessions(pieces: DataFrame) -> DataFrame:
@@ -168,66 +189,66 @@ def start_session_windows(spark: SparkSession, source_glob: str, table_path: str
     play that comes later still is not lost: all closed sessions of its user
     are merged with it and written again, replacing the earlier rows.
     """
-    plays_path, closed_path, open_path = (f"{table_path}/{x}" for x in ("plays", "closed", "open"))
     columns = ["user_id", "first_ts", "end_ts", "plays"]
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        plays = store_new_plays(batch, batch_id, plays_path).where("user_id IS NOT NULL") \
+    def update(store: TableStore, before: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
+        after = store_new_plays(store, before, batch)
+        plays = store.added(before, after, "plays").where("user_id IS NOT NULL") \
             .select("user_id", F.col("ts").alias("first_ts"), (F.col("ts") + SESSION_GAP_MS).alias("end_ts"),
                     F.lit(1).cast("long").alias("plays"))
-        earlier = F.col("batch_id") < batch_id
-        carried = last_batch(read_batches(spark, open_path, SESSIONS).where(earlier)).select(*columns)
-        closed = standing_sessions(read_batches(spark, closed_path, SESSIONS).where(earlier))
+        carried = store.read(before, "open")
+        closed = standing_sessions(store.read(before, "closed"))
         newest = carried.agg(F.max("end_ts")).first()[0]
         horizon = max(x for x in (newest, plays.agg(F.max("end_ts")).first()[0], 0) if x is not None) - USUAL_DELAY_MS
         late = plays.where(F.col("first_ts") <= F.lit((newest or 0) - USUAL_DELAY_MS)).select("user_id").distinct()
         reopened = closed.join(late, "user_id", "left_semi").select(*columns)
-        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)) \
-            .withColumn("replaces_all", F.lit(False))
+        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)).select(*columns)
         replaced = late.withColumn("replaces_all", F.lit(True))
-        write_batch(sessions.where(F.col("end_ts") <= horizon).unionByName(replaced, allowMissingColumns=True),
-                    closed_path, batch_id)
-        write_batch(sessions.where(F.col("end_ts") > horizon), open_path, batch_id)
+        done = sessions.where(F.col("end_ts") <= horizon).withColumn("replaces_all", F.lit(False)) \
+            .unionByName(replaced, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return store.replace(store.append(after, "closed", done), "open", sessions.where(F.col("end_ts") > horizon))
 
     return start(log_stream(spark, source_glob, max_files_per_trigger), update,
-                 {plays_path: PLAYS, closed_path: SESSIONS, open_path: SESSIONS}, checkpoint, available_now)
+                 {"plays": (PLAYS, "day"), "closed": (CLOSED, None), "open": (SESSIONS, None)}, table_path, checkpoint,
+                 available_now)
 
 
 def read_session_windows(spark: SparkSession, table_path: str, with_open: bool = True) -> DataFrame:
     """All sessions so far; without the open ones, only those that usual delays can't change."""
-    sessions = standing_sessions(read_batches(spark, f"{table_path}/closed", SESSIONS))
+    store = TableStore(spark, table_path)
+    snapshot = store.snapshot()
+    sessions = standing_sessions(store.read(snapshot, "closed")).drop("replaces_all", "batch_id")
     if with_open:
-        sessions = sessions.unionByName(last_batch(read_batches(spark, f"{table_path}/open", SESSIONS)))
+        sessions = sessions.unionByName(store.read(snapshot, "open"))
     return sessions.select("user_id", from_epoch_ms("first_ts").alias("window_start"),
                            from_epoch_ms("end_ts").alias("window_end"), "plays")
 
 
+def latest_levels(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row per user: the latest by time, session and item."""
+    latest = F.max(F.struct("ts", "session_id", "item_in_session", "level")).alias("latest")
+    return stored.unionByName(seen).groupBy("user_id").agg(latest).select("user_id", "latest.*")
+
+
 def start_user_levels(spark: SparkSession, source_glob: str, table_path: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Current level per user, upserted as files arrive; see :func:`read_user_levels`.
 
-    Every batch writes the table anew, with one row per user: the latest by
-    time, session and item among the stored row and the batch's records.
+    A batch writes the hash buckets of users whose latest record it brings.
     """
-    columns = ["user_id", "ts", "session_id", "item_in_session", "level"]
-
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(store: TableStore, before: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
         seen = batch.select(int_in_digits("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
                             F.col("itemInSession").alias("item_in_session"), "level") \
             .where("user_id IS NOT NULL AND ts IS NOT NULL")
-        stored = last_batch(read_batches(spark, table_path, LEVELS).where(F.col("batch_id") < batch_id))
-        stored = stored.select(*columns)
-        latest = stored.unionByName(seen).groupBy("user_id").agg(F.max(F.struct(*columns[1:])).alias("latest"))
-        write_batch(latest.select("user_id", "latest.*"), table_path, batch_id)
+        return store.merge_keys(before, "levels", seen, ["user_id"], latest_levels)
 
-    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {table_path: LEVELS}, checkpoint,
-                 available_now)
+    return start(log_stream(spark, source_glob, max_files_per_trigger), update, {"levels": (LEVELS, "bucket")}, table_path,
+                 checkpoint, available_now)
 
 
 def read_user_levels(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current level of every user: the version that the last batch wrote."""
-    return last_batch(read_batches(spark, table_path, LEVELS)) \
-        .select("user_id", "level", from_epoch_ms("ts").alias("last_seen"))
+    """The current level of every user."""
+    return read_stored(spark, table_path, "levels").select("user_id", "level", from_epoch_ms("ts").alias("last_seen"))
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)

@@ -5,8 +5,11 @@ import datetime
 import json
 import os
 import tempfile
+from collections import deque
 
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
+from starloom.sources import tablestore
+from starloom.sources.tablestore import TableStore
 from starloom.streaming import logs
 
 HOUR = 3_600_000
@@ -84,19 +87,41 @@ def test_plays_load_drops_repeats_and_nothing_else(spark):
     assert logs.read_plays(spark, f"{base}/table").count() == 9
 
 
+def _apply(spark, batches, path, times=1):
+    """Apply batches to a plays table, each as often as ``times`` says; return its store."""
+    store, kept = TableStore(spark, path), deque(maxlen=2)
+    if not store.snapshot().tables:
+        store.publish(logs.empty_tables(spark, {"plays": (logs.PLAYS, "day")}))
+    for number, records in batches:
+        batch = spark.createDataFrame([{**dict.fromkeys(LOG_FIELDS), **x} for x in records], LOG_SCHEMA)
+        for _ in range(times):
+            logs.apply_batch(store, lambda store, before, rows, _: logs.store_new_plays(store, before, rows), batch, number, "job", kept)
+    return store
+
+
 def test_a_batch_that_runs_again_changes_nothing(spark):
-    path = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp")
-    batches = [spark.createDataFrame([{**dict.fromkeys(LOG_FIELDS), **x} for x in records], LOG_SCHEMA) for _, records in DELIVERIES]
-    for number, batch in enumerate(batches):
-        for _ in range(2):
-            new = logs.store_new_plays(batch, number, path).count()
-        assert new == [3, 2, 1, 3][number]
-    assert logs.read_plays(spark, path).count() == 9
+    path, counts = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"), []
+    for number, (_, records) in enumerate(DELIVERIES):
+        _apply(spark, [(number, records)], path, times=2)
+        counts.append(logs.read_plays(spark, path).count())
+    assert counts == [3, 5, 6, 9]
+
+
+def test_many_batches_leave_few_files(spark, monkeypatch):
+    monkeypatch.setattr(tablestore, "PIECES", 3)
+    path, most = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"), 0
+    batches = [(n, [play("1", T0 + n)]) for n in range(40)]
+    store = _apply(spark, batches[:20], path)
+    # Stopped in a merge: the new files are there, but nobody has published them.
+    store.merge_pieces(store.snapshot(), "plays", all_pieces=True)
+    for batch in batches[20:]:
+        store = _apply(spark, [batch], path)
+        most = max(most, len(store.snapshot().tables["plays"].folders()))
+    assert most <= 8 and logs.read_plays(spark, path).count() == 40
 
 
 def test_one_level_per_user_that_never_goes_back(spark):
     base = _run(spark, logs.start_user_levels)
     rows = logs.read_user_levels(spark, f"{base}/table").collect()
     assert sorted((r.user_id, r.level) for r in rows) == [(1, "paid"), (2, "free"), (3, "free")]
-    last = spark.read.parquet(f"{base}/table/batch_id=3")
-    assert last.count() == last.select("user_id").distinct().count() == 3
+    assert len(rows) == logs.read_stored(spark, f"{base}/table", "levels").count() == 3
