@@ -1,6 +1,6 @@
 """The travel model load and its audits.
 
-The load writes twelve Parquet tables (overwriting earlier output) and
+The load writes twelve Parquet tables, which replace those of earlier loads, and
 derives the population and city-statistics tables from the stored
 demographic rows, so their ids agree with it.
 """
@@ -20,15 +20,18 @@ from starloom.plans.travel import (DIM_AIRLINE_SQL, DIM_COUNTRY_SQL, DIM_MODE_SQ
 from starloom.schemas import TableSpec
 from starloom.session import scratch_path
 from starloom.sources.readers import scan_csv, scan_lines, scan_parquet
-from starloom.sources.sinks import sink_parquet, table_ddl, write_concurrently
+from starloom.sources.sinks import table_ddl, write_concurrently
 from starloom.sources.tables import read_table
+from starloom.sources.tablestore import Snapshot, StoredTable, TableStore
 
 TRAVEL_TABLES = ["immigration", "personal", "airline", "temperature", "demographic", "population",
                  "city_statistics", "airport", "country", "port", "state", "mode"]
 
 
-def travel_manifest(out: str) -> dict[str, str]:
-    return {name: f"{out.rstrip('/')}/{name}" for name in TRAVEL_TABLES}
+def travel_manifest(spark: SparkSession, out: str) -> dict[str, str]:
+    """Where the twelve tables lie that the last load published."""
+    tables = TableStore(spark, out).snapshot().tables
+    return {name: f"{out.rstrip('/')}/{name}/{tables[name].folders()[0]}" for name in TRAVEL_TABLES}
 
 
 def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
@@ -41,12 +44,20 @@ def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: Da
     derived from the arrivals and demographic facts are built from their
     stored copies in a second round.  The parsed code list feeds four tables,
     so it is kept in memory for the duration of the load.
+
+    Every load writes new files and publishes its twelve tables together at the
+    end; until then readers have those of the load before.
     """
-    paths = travel_manifest(out)
+    store = TableStore(spark, out)
+    before, written = store.snapshot(), {}
 
-    def writes(tables):
-        return {name: (lambda df=df, name=name: sink_parquet(df, paths[name], mode="overwrite"))
-                for name, df in tables.items()}
+    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables concurrently; returns them as stored."""
+        folders = write_concurrently({name: (lambda df=df, name=name: store.write(name, df, None)[""])
+                                      for name, df in tables.items()}, parallel_writes)
+        written.update({name: StoredTable(tables[name].schema.json(), None, {"": [(folder, 0)]})
+                        for name, folder in folders.items()})
+        return {name: spark.read.parquet(f"{store.root}/{name}/{folder}") for name, folder in folders.items()}
 
     labels = code_labels(code_text).persist()
     try:
@@ -58,25 +69,23 @@ def load_travel_model(spark: SparkSession, arrivals: DataFrame, temperatures: Da
             "country": travel.dim_country(labels), "port": travel.dim_port(labels),
             "state": travel.dim_state(labels), "mode": travel.dim_mode(labels),
         }
-        write_concurrently(writes(first), parallel_writes)
+        stored = write(first)
     finally:
         labels.unpersist()
-    stored_immigration = spark.read.parquet(paths["immigration"])
-    stored_demographic = spark.read.parquet(paths["demographic"])
-    second = {
-        "personal": travel.dim_personal(stored_immigration),
-        "airline": travel.dim_airline(stored_immigration),
-        "population": travel.dim_population(stored_demographic),
-        "city_statistics": travel.dim_city_statistics(stored_demographic),
-    }
-    write_concurrently(writes(second), parallel_writes)
-    return count_audit(spark, paths)
+    write({
+        "personal": travel.dim_personal(stored["immigration"]),
+        "airline": travel.dim_airline(stored["immigration"]),
+        "population": travel.dim_population(stored["demographic"]),
+        "city_statistics": travel.dim_city_statistics(stored["demographic"]),
+    })
+    store.publish(Snapshot(written, number=before.number))
+    return count_audit(spark, travel_manifest(spark, out))
 
 
 def audit_travel_output(spark: SparkSession, out: str) -> DataFrame:
     """Columns, types and row counts of the twelve stored tables; a missing
     table raises."""
-    paths = travel_manifest(out)
+    paths = travel_manifest(spark, out)
     schema = schema_audit(spark, paths)
     counts = count_audit(spark, paths).withColumnRenamed("row_count", "table_rows")
     return schema.join(counts, "table_name").select("table_name", "column_name", "position", "data_type",
@@ -86,7 +95,7 @@ def audit_travel_output(spark: SparkSession, out: str) -> DataFrame:
 def reconcile_travel_counts(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
                             demographic_lines: DataFrame, airports: DataFrame, out: str) -> DataFrame:
     """Source rows against loaded rows for the four fact tables."""
-    paths = travel_manifest(out)
+    paths = travel_manifest(spark, out)
     pairs = {
         "immigration": (arrivals, spark.read.parquet(paths["immigration"])),
         "temperature": (temperatures, spark.read.parquet(paths["temperature"])),
@@ -99,7 +108,7 @@ def reconcile_travel_counts(spark: SparkSession, arrivals: DataFrame, temperatur
 def fill_report(spark: SparkSession, out: str) -> DataFrame:
     """Per column of every stored table: its rows, and those with a value."""
     parts = []
-    for name, path in travel_manifest(out).items():
+    for name, path in travel_manifest(spark, out).items():
         profile = null_profile(spark.read.parquet(path))
         parts.append(profile.select(F.lit(name).alias("table_name"), "column_name", F.col("rows").alias("row_count"),
                                     (F.col("rows") - F.col("missing")).alias("filled")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.quality import (check_cardinality, check_constraints, check_foreign_keys,
                                         drop_sparse_columns, duplicate_report, null_profile, reconcile_counts)
 from starloom.functions.timeparts import utc_date
-from starloom.plans import incremental, scheduled
+from starloom.plans import incremental, scheduled, travel_loads
 from starloom.schemas import TableSpec
 from pyspark.sql import types as T
 
@@ -130,3 +130,31 @@ def test_backfill_replaces_days_that_lost_their_rows(spark, data_dir):
     incremental.backfill_plays(without, path, "2018-11-01", "2019-02-05")
     after = {r.day: r.plays for r in incremental.plays_per_day(spark, path).collect()}
     assert gone not in after and {d: n for d, n in before.items() if d != gone} == after
+
+
+def test_a_failed_run_leaves_the_tables_of_the_run_before(spark, data_dir):
+    log = _log(spark, data_dir)
+    catalog = spark.read.parquet(os.path.join(data_dir, "sf0.001", "song_catalog.parquet"))
+    out = tempfile.mkdtemp(prefix="run-sched-", dir="/tmp")
+    first = {x.table_name: x.row_count for x in scheduled.load_scheduled_star(spark, log, catalog, out, "first").collect()}
+    with pytest.raises(scheduled.CheckFailed):
+        scheduled.load_scheduled_star(spark, log, catalog.limit(0), out, "second")
+    assert {name: df.count() for name, df in scheduled.read_scheduled_star(spark, out).items()} == first
+
+
+def test_a_travel_load_that_stops_halfway_changes_nothing(spark, data_dir, monkeypatch):
+    tables = {x: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")) for x, name in {
+        "arrivals": "arrivals", "temperatures": "city_temperatures", "demographic_lines": "demographic_csv",
+        "airports": "airport_codes", "code_text": "code_list_text"}.items()}
+    out = tempfile.mkdtemp(prefix="run-travel-", dir="/tmp")
+    loaded = sorted(travel_loads.load_travel_model(spark, out=out, **tables).collect())
+    places = travel_loads.travel_manifest(spark, out)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(travel_loads.travel, "dim_airline", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        travel_loads.load_travel_model(spark, out=out, **tables | {"arrivals": tables["arrivals"].limit(5)})
+    assert travel_loads.travel_manifest(spark, out) == places
+    assert sorted((name, spark.read.parquet(path).count()) for name, path in places.items()) == [tuple(x) for x in loaded]
