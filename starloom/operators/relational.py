@@ -74,6 +74,24 @@ def dedupe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
 
 
+def row_digest(fields: Sequence[str]) -> list[Column]:
+    """Two hashes, 96 bits together, that tell rows apart by all of ``fields``."""
+    values = [F.col(f"`{x}`") for x in fields]
+    # Hashes skip NULLs, so which fields are NULL is part of the digest.
+    nulls = F.concat(*[x.isNull().cast("int").cast("string") for x in values])
+    return [F.xxhash64(nulls, *values), F.hash(*reversed(values), nulls)]
+
+
+def distinct_records(df: DataFrame, fields: Sequence[str], *columns: str) -> DataFrame:
+    """``columns`` of every record, repeats removed that are equal in all ``fields``.
+
+    Records are compared by a digest, so only that and the wanted columns are
+    shuffled.
+    """
+    one, two = row_digest(fields)
+    return df.select(one.alias("_one"), two.alias("_two"), *columns).distinct().select(*columns)
+
+
 def distinct_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """DISTINCT over a projection."""
     return df.select(*cols).distinct()

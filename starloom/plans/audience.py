@@ -78,7 +78,8 @@ def song_recommendations(log: DataFrame, catalog: DataFrame, cutoff: str = RECOM
     choice of all listeners mixed in.  A user who played n songs finds the next
     ones within the first n + ``most`` ranks, so no user meets every song.
     """
-    plays = filter_plays(distinct_log(log)).where(F.col("ts") < F.unix_millis(F.lit(cutoff).cast("timestamp"))) \
+    plays = filter_plays(distinct_log(log, "page", "ts", "userId", "song", "artist")) \
+        .where(F.col("ts") < F.unix_millis(F.lit(cutoff).cast("timestamp"))) \
         .withColumn("user_id", int_in_digits("userId")).where("user_id IS NOT NULL") \
         .groupBy("song", "artist", "user_id").agg(F.count("*").alias("plays"))
     songs = catalog.select("title", "artist_name", "song_id").distinct()

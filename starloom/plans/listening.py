@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ids import int_in_digits, int_in_digits_padded
 from starloom.functions.timeparts import from_epoch_ms, utc_date, utc_wallclock
 from starloom.operators.keys import previous_in_order
-from starloom.operators.relational import filter_plays
+from starloom.operators.relational import filter_plays, row_digest
 from starloom.plans.music import distinct_log
 from starloom.schemas import LOG_FIELDS
 from starloom.schemas import CATALOG_FIELDS
@@ -38,7 +38,7 @@ def top_songs(log: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
     it in title and artist name.  The title is the song's first record by
     file_path.  Only the top-``n`` ids are joined back for titles.
     """
-    plays = filter_plays(distinct_log(log)).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    plays = filter_plays(distinct_log(log, "page", "song", "artist")).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
     index = _match_index(catalog, "song_id")
     per_song = plays.join(index, _on_song(plays, index)).groupBy("song_id").agg(F.sum("n").alias("plays"))
     top = per_song.orderBy(F.col("plays").desc(), F.col("song_id")).limit(n)
@@ -53,7 +53,7 @@ def top_songs(log: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
 
 def artist_reach(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog artist: plays, distinct listeners and the paid share."""
-    plays = (filter_plays(distinct_log(log))
+    plays = (filter_plays(distinct_log(log, "page", "song", "artist", "userId", "level"))
              .groupBy("song", "artist", int_in_digits("userId").alias("uid"))
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "paid").alias("paid")))
     index = _match_index(catalog, "artist_id")
@@ -66,7 +66,7 @@ def artist_reach(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def daily_active_users(log: DataFrame) -> DataFrame:
     """Per UTC day: active and paying users, plays and anonymous rows."""
-    rows = distinct_log(log.where(F.col("ts").isNotNull()))
+    rows = distinct_log(log.where(F.col("ts").isNotNull()), "ts", "userId", "level", "page")
     per_user = rows.groupBy(utc_date("ts").alias("day"), int_in_digits("userId").alias("uid")).agg(
         F.max((F.col("level") == "paid").cast("int")).alias("paid"),
         F.count_if(F.col("page") == "NextSong").alias("plays"),
@@ -81,15 +81,16 @@ def daily_active_users(log: DataFrame) -> DataFrame:
 
 def hourly_weekday_plays(log: DataFrame) -> DataFrame:
     """Plays per UTC weekday (1 Monday .. 7 Sunday) and hour of day."""
-    plays = filter_plays(distinct_log(log.where(F.col("ts").isNotNull())))
+    plays = filter_plays(distinct_log(log.where(F.col("ts").isNotNull()), "page", "ts"))
     clock = utc_wallclock("ts")
     return plays.groupBy((F.weekday(clock) + 1).alias("weekday"), F.hour(clock).alias("hour")) \
         .agg(F.count(F.lit(1)).alias("plays"))
 
 
 def _distinct_with_file(log: DataFrame) -> DataFrame:
-    """De-duplicated records, each keeping the smallest file_path of its copies."""
-    return log.groupBy(*LOG_FIELDS).agg(F.min("file_path").alias("file_path"))
+    """What orders de-duplicated records per user, each with the smallest file_path of its copies."""
+    columns = ["userId", "ts", "sessionId", "itemInSession", "level"]
+    return log.groupBy(*row_digest(LOG_FIELDS), *columns).agg(F.min("file_path").alias("file_path")).select(*columns, "file_path")
 
 
 def level_transitions(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
@@ -110,7 +111,8 @@ def level_transitions(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per (sessionId, user): time span, rows, plays, distinct songs."""
-    rows = distinct_log(log.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()))
+    rows = distinct_log(log.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()),
+                        "ts", "sessionId", "userId", "page", "artist", "song")
     is_play = F.col("page") == "NextSong"
     pair = F.when(is_play & F.col("artist").isNotNull() & F.col("song").isNotNull(),
                   F.struct("artist", "song"))
@@ -130,7 +132,7 @@ def user_listening_profile(log: DataFrame) -> DataFrame:
     Three successive aggregates (user-artist-song, user-artist, user) replace
     distinct counts and a ranking window.
     """
-    plays = filter_plays(distinct_log(log.where(F.col("ts").isNotNull()))) \
+    plays = filter_plays(distinct_log(log.where(F.col("ts").isNotNull()), "page", "ts", "userId", "artist", "song", "level")) \
         .withColumn("user_id", int_in_digits("userId")).where(F.col("user_id").isNotNull())
     per_song = plays.groupBy("user_id", "artist", "song").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "paid").alias("paid"),
@@ -153,7 +155,8 @@ def user_listening_profile(log: DataFrame) -> DataFrame:
 def unmatched_plays_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays with no exact catalog match, per (song, artist), flagging near
     misses that match after trimming blanks and ignoring case."""
-    plays = filter_plays(distinct_log(log)).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    plays = filter_plays(distinct_log(log, "page", "song", "artist")).groupBy("song", "artist") \
+        .agg(F.count(F.lit(1)).alias("plays"))
     exact = _match_index(catalog)
     missing = plays.join(exact, _on_song(plays, exact), "left_anti")
 
@@ -354,7 +357,7 @@ def approx_distinct_listeners_per_song(log: DataFrame, catalog: DataFrame, lg_co
     sketch per key however many plays a song has.  ``lg_config_k`` = 14 gives
     a relative standard error near 0.8%; small counts are exact.
     """
-    plays = filter_plays(distinct_log(log)).groupBy("song", "artist").agg(
+    plays = filter_plays(distinct_log(log, "page", "song", "artist", "userId")).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("n"),
         F.hll_sketch_agg(int_in_digits("userId"), lg_config_k).alias("sketch"))
     index = _match_index(catalog, "song_id")
@@ -368,7 +371,7 @@ def approx_session_length_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99),
     """Approximate quantiles of plays per listening session (sessions as in
     :func:`session_summary`, those with a play); rank error about
     ``1/accuracy`` of the number of sessions."""
-    rows = distinct_log(log.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()))
+    rows = distinct_log(log.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()), "sessionId", "userId", "page")
     sessions = rows.groupBy("sessionId", int_in_digits("userId").alias("uid")).agg(
         F.count_if(F.col("page") == "NextSong").alias("plays")).where(F.col("plays") > 0)
     qs = list(quantiles)
@@ -397,7 +400,7 @@ def monthly_top_songs(log: DataFrame, catalog: DataFrame, n: int = 10) -> DataFr
     runs per month over one row per song.
     """
     clock = utc_wallclock("ts")
-    plays = (filter_plays(distinct_log(log.where(F.col("ts").isNotNull())))
+    plays = (filter_plays(distinct_log(log.where(F.col("ts").isNotNull()), "page", "ts", "song", "artist"))
              .groupBy(F.date_trunc("month", clock).cast("date").alias("month"), "song", "artist")
              .agg(F.count(F.lit(1)).alias("n")))
     index = _match_index(catalog, "song_id")

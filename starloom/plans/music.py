@@ -16,7 +16,7 @@ from starloom.functions.ids import int_in_digits, int_in_digits_padded
 from starloom.functions.timeparts import (calendar_parts, from_epoch_ms, utc_wallclock,
                                           whole_seconds)
 from starloom.operators.keys import dense_id, first_per_key, unique_id
-from starloom.operators.relational import dedupe_rows, filter_plays, latest_per_key, lookup_first
+from starloom.operators.relational import dedupe_rows, distinct_records, filter_plays, latest_per_key, lookup_first
 from starloom.plans.staging import (PADDED_USER_ID, STAGED_EVENTS_WHERE, STAGED_SONGS_WHERE, stage_log_events,
                                     stage_song_records)
 from starloom.schemas import CATALOG_FIELDS, LOG_FIELDS
@@ -38,9 +38,9 @@ PLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "art
                 "session_id", "location", "user_agent"]
 
 
-def distinct_log(log: DataFrame) -> DataFrame:
-    """Log records with exact repeats removed over the 18 record fields."""
-    return dedupe_rows(log.select(*LOG_FIELDS))
+def distinct_log(log: DataFrame, *columns: str) -> DataFrame:
+    """Log records with exact repeats removed over the 18 record fields; all fields, or only ``columns``."""
+    return distinct_records(log, LOG_FIELDS, *columns) if columns else dedupe_rows(log.select(*LOG_FIELDS))
 
 
 def distinct_catalog(catalog: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def fact_plays_warehouse(staged_events: DataFrame, staged_songs: DataFrame) -> D
 def fact_plays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """De-duplicated plays joined to every distinct catalog record equal in
     artist name and title; unmatched plays are dropped."""
-    plays = filter_plays(distinct_log(log))
+    plays = filter_plays(distinct_log(log, "page", "ts", "userId", "level", "artist", "song", "sessionId", "location", "userAgent"))
     songs = distinct_catalog(catalog).select("title", "artist_name", "song_id", "artist_id")
     joined = plays.join(songs, (plays["artist"] == songs["artist_name"]) & (plays["song"] == songs["title"]), "inner")
     clock = utc_wallclock("ts")

@@ -15,7 +15,7 @@ from starloom.functions.ids import double_code_text, strict_int
 from starloom.functions.timeparts import sas_date
 from starloom.operators.codebook import code_labels, decode
 from starloom.operators.quality import check_cardinality
-from starloom.operators.relational import dedupe_rows
+from starloom.operators.relational import dedupe_rows, distinct_records
 from starloom.plans.travel import (COUNTRY_FORMAT, DIM_COUNTRY_SQL, DIM_MODE_SQL, DIM_PORT_SQL, DIM_STATE_SQL,
                                    MODE_FORMAT, PORT_FORMAT, STATE_FORMAT, demographic_fields,
                                    dim_airline, dim_country, dim_mode, dim_personal, dim_port, dim_state,
@@ -34,7 +34,7 @@ def _whole(c: str) -> Column:
 
 def arrivals_by_port_month(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly arrivals per port with the port name."""
-    counts = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).groupBy(
+    counts = distinct_records(arrivals, ARRIVAL_FIELDS, "i94port", "i94mon").groupBy(
         F.col("i94port").alias("port"), _whole("i94mon").alias("month")).agg(F.count(F.lit(1)).alias("arrivals"))
     named = decode(counts, F.col("port"), dim_port(labels), "port_name")
     return named.select("port", "month", "port_name", "arrivals")
@@ -42,7 +42,7 @@ def arrivals_by_port_month(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
 
 def arrivals_by_country_visa(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Arrivals per country of citizenship and visa class."""
-    counts = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).groupBy(
+    counts = distinct_records(arrivals, ARRIVAL_FIELDS, "i94cit", "i94visa").groupBy(
         _whole("i94cit").alias("country_code"), visa_class("i94visa").alias("visa_class")) \
         .agg(F.count(F.lit(1)).alias("arrivals"))
     named = decode(counts, F.col("country_code").cast("string"), dim_country(labels), "country")
@@ -55,7 +55,7 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
     The exact median comes from counts per (visatype, stay) and a running
     sum over that small table, so no visatype's stays are ever collected.
     """
-    rows = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).where(
+    rows = distinct_records(arrivals, ARRIVAL_FIELDS, "visatype", "arrdate", "depdate").where(
         F.col("arrdate").isNotNull() & ~F.isnan("arrdate") & F.col("depdate").isNotNull() & ~F.isnan("depdate"))
     stays = rows.select("visatype", (F.col("depdate") - F.col("arrdate")).alias("stay"))
     per_value = stays.groupBy("visatype", "stay").agg(F.count(F.lit(1)).alias("_n"))
@@ -80,7 +80,7 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
 
 def overstay_candidates(arrivals: DataFrame) -> DataFrame:
     """Visitors who left after the date they were admitted until."""
-    rows = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS))
+    rows = distinct_records(arrivals, ARRIVAL_FIELDS, "cicid", "visatype", "arrdate", "depdate", "dtaddto")
     until = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
     dated = rows.select(F.col("cicid").alias("cic_id"), "visatype", sas_date("arrdate").alias("arrival_date"),
                         sas_date("depdate").alias("departure_date"), until.alias("admitted_until"))
@@ -145,7 +145,7 @@ def state_demographic_summary(lines: DataFrame) -> DataFrame:
 
 def arrivals_by_destination_state(arrivals: DataFrame, labels: DataFrame, demographics: DataFrame) -> DataFrame:
     """Arrivals per destination state against its resident population."""
-    counts = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).groupBy(F.col("i94addr").alias("state_code")) \
+    counts = distinct_records(arrivals, ARRIVAL_FIELDS, "i94addr").groupBy(F.col("i94addr").alias("state_code")) \
         .agg(F.count(F.lit(1)).alias("arrivals"))
     named = decode(counts, F.col("state_code"), dim_state(labels), "state_name")
     pop = state_demographic_summary(demographics).select(F.col("state_code").alias("_sc"),
@@ -483,7 +483,7 @@ TRAVEL_CARDINALITY_CHECK_SQL = " UNION ALL ".join([
 def port_weekday_arrivals(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Arrivals per port and weekday of arrival (1 Monday .. 7 Sunday), with
     the port name, from de-duplicated arrivals with an arrival date."""
-    rows = dedupe_rows(arrivals.select(*ARRIVAL_FIELDS)).where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate"))
+    rows = distinct_records(arrivals, ARRIVAL_FIELDS, "i94port", "arrdate").where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate"))
     counts = rows.groupBy(F.col("i94port").alias("port"), (F.weekday(sas_date("arrdate")) + 1).alias("weekday")) \
         .agg(F.count(F.lit(1)).alias("arrivals"))
     return decode(counts, F.col("port"), dim_port(labels), "port_name").select("port", "port_name", "weekday",

@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 
 from starloom.functions.ids import int_in_digits, int_in_digits_padded, lenient_int
 from starloom.functions.timeparts import calendar_parts, format_seconds, from_epoch_ms, sas_date, utc_wallclock
-from starloom.operators.relational import (conform, distinct_columns, key_lookup, latest_per_key, lookup_first,
+from starloom.operators.relational import (conform, distinct_columns, distinct_records, key_lookup, latest_per_key, lookup_first,
                                            match_inner, match_left, max_per_key, ordered_partition, preview,
                                            row_count, select_positions, select_rename, sort_composite, sort_rows)
-from starloom.plans import keyed
+from starloom.plans import keyed, listening
+from starloom.schemas import LOG_SCHEMA
 from starloom.sources.sinks import sql_over_views
 
 
@@ -93,3 +94,15 @@ def test_keyed_lookups(spark):
     assert [r.song for r in keyed.find_session_item(items, 1, 0).collect()] == ["s0"]
     listeners = table.select("song", "user_id", "first_name", "last_name")
     assert [r.user_id for r in keyed.find_song_listeners(listeners, "s1").collect()] == [7]
+
+
+def test_distinct_records_shuffle_only_what_is_wanted(spark):
+    rows = [(1, "a", None, 2.0), (1, None, "a", 2.0), (1, "a", None, 2.0), (1, "a", None, float("nan")), (1, "a", None, float("nan")), (1, "a", None, None)]
+    df = spark.createDataFrame(rows, "id int, x string, y string, z double")
+    assert distinct_records(df, df.columns, "id").collect() == [(1,)] * 4
+    log = spark.createDataFrame([], T.StructType([*LOG_SCHEMA.fields, T.StructField("file_path", T.StringType())]))
+    for report in (listening.hourly_weekday_plays, listening.daily_active_users, listening.session_summary,
+                   listening.user_listening_profile, listening.level_transitions):
+        plan = report(log)._jdf.queryExecution().optimizedPlan().toString()
+        # Above the projection that takes the digest, the agent is gone.
+        assert "userAgent" not in plan.split("xxhash64")[0], report.__name__
