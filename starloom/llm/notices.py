@@ -8,14 +8,14 @@ places, and the regex library's bounded-error matching then verifies each and
 reports where it lies.  The words that tell a licence from others must stand
 there with one error at most, and short names without any.
 
-Rows: NULL and empty texts have no words and no notices; repeated rows give
-repeated results; an empty table gives no rows; columns other than the id and
+Rows: NULL and empty texts have no words and no notices; texts may have any
+length; repeated rows give repeated results; an empty table gives no rows; columns other than the id and
 the text are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pandas as pd
@@ -44,10 +44,26 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc-by",
     "licensed under cc by": "cc-by",
     "dedicated to the public domain": "public-domain",
+    # Whatever stands before: licensed, distributed, available, ...
+    "under the mit license": "mit",
+    "under the bsd license": "bsd",
+    "under the gpl license": "gpl",
+    "under the isc license": "isc",
+    "under the zlib license": "zlib",
+    "under the apache license": "apache",
+    # The opening words of licences without a name.
+    "permission is hereby granted free of charge": "mit",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this program is free software you can redistribute it": "gpl",
 }
+# The header of source files, and the label for the word after it.
+HEADER = b" spdx license identifier "
+IDENTIFIERS = {"mit": "mit", "bsd": "bsd", "gpl": "gpl", "lgpl": "lgpl", "isc": "isc", "zlib": "zlib", "apache": "apache",
+               "mpl": "mpl", "cc": "cc-by"}
 # What tells a notice from those of other licences; each notice holds one of these.
 NAMES = ("reserved", "mit", "bsd", "gpl", "isc", "zlib", "apache", "gnu general", "gnu lesser", "mozilla",
-         "source and binary", "creative commons", "cc by", "public domain")
+         "source and binary", "creative commons", "cc by", "public domain", "hereby granted",
+         "copy modify and or distribute", "program is free software")
 # Names shorter than this must be exact, since others differ from them in one letter.
 INEXACT_NAME_CHARS = 5
 # One error (a character changed, added or missing) is allowed per so many characters.
@@ -108,12 +124,32 @@ def near_notices(words: bytes) -> Iterator[tuple[str, int, int, float]]:
                 yield label, found.start(), last, 1 - sum(found.fuzzy_counts) / len(notice)
 
 
+def file_headers(words: bytes) -> Iterator[tuple[str, int, int, float]]:
+    """Licences named by source file headers, as ``near_notices`` reports them."""
+    at = words.find(HEADER)
+    while at >= 0:
+        name = at + len(HEADER)
+        end = words.find(b" ", name)
+        if label := IDENTIFIERS.get(words[name:end].decode()):
+            yield label, at + 1, end, 1.0
+        at = words.find(HEADER, name - 1)
+
+
+def outermost(found: Iterable[tuple[str, int, int, float]]) -> Iterator[tuple[str, int, int, float]]:
+    """Notices by their start, without those that lie within another of their label."""
+    ends: dict[str, int] = {}
+    for label, start, end, likeness in sorted(found, key=lambda x: (x[1], -x[2])):
+        if end > ends.get(label, 0):
+            ends[label] = end
+            yield label, start, end, likeness
+
+
 def scan_text(text: str | None) -> tuple:
     """One row with the fields of ``FOUND``."""
     words, size = word_text(text)
     base = [(place, label) for phrase, label in PHRASES.items() for place in phrase_places(words, phrase.encode())]
     spans, last, before = [], 0, 0
-    for label, start, end, likeness in sorted(near_notices(words), key=lambda x: x[1:3]):
+    for label, start, end, likeness in outermost([*near_notices(words), *file_headers(words)]):
         before, last = before + words.count(b" ", last, start + 1), start + 1
         first = max(before - 1, 0)
         spans.append((label, first, first + words[start:end].strip().count(b" ") + 1, likeness))

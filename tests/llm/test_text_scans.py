@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import language
 from starloom.llm.language import keep_known_languages, learn_languages, predictor
-from starloom.llm.notices import NOTICES, find_notices, scan_text
+from starloom.llm.notices import NOTICES, find_notices, notice_patterns, scan_text
 from starloom.llm.personal_data import (ALWAYS, find_personal_data, luhn, mask_personal_data, masked, mod97,
                                         personal_spans)
 
@@ -95,6 +95,30 @@ def test_licence_names_are_not_mistaken():
     assert scan_text("subject to the terms of the gorilla public license")[5] == ""
 
 
+def test_usual_notices():
+    texts = {"licensed under the MIT License": "mit", "distributed under the MIT license": "mit", "available under the MIT license": "mit",
+             "licensed under the BSD license": "bsd", "licensed under the GPL license": "gpl", "SPDX-License-Identifier: MIT": "mit",
+             "// SPDX-License-Identifier: Apache-2.0": "apache", "Permission is hereby granted, free of charge": "mit",
+             "SPDX-License-Identifier: LGPL-3.0-only": "lgpl", "under the new license": "", "under the mat license": ""}
+    assert {x: scan_text(f"This file is {x} and more.")[5] for x in texts} == texts
+    assert scan_text("released under the mit license")[6] == "mit:0:5"
+
+
+def test_every_notice_with_few_errors_is_found():
+    """Errors anywhere but in the name, up to the allowed number, among words that hold pieces of notices."""
+    draw = random.Random(9)
+    words = " ".join(NOTICES).split()
+    for notice, label, errors, _, _, name in notice_patterns():
+        at, end = name.search(b" %b " % notice).span()
+        for _ in range(30):
+            changed = list(notice.decode())
+            places = [k for k in range(len(changed)) if not at - 2 <= k <= end]
+            for k in draw.sample(places, min(draw.randint(0, errors), len(places))):
+                changed[k] = draw.choice(["", "x", changed[k] + "q"]) if changed[k] != " " else " "
+            text = " ".join([*draw.choices(words, k=4), "".join(changed), *draw.choices(words, k=4)])
+            assert label in scan_text(text)[5].split(","), text
+
+
 def test_notices_of_documents(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "All rights reserved. " * 500, 5)], "doc_id long, text string, score int")
     rows = {x.doc_id: x for x in find_notices(docs).collect()}
