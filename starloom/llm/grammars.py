@@ -50,7 +50,7 @@ END_TOKEN = 0
 SHARD_TOKENS = 1 << 20
 # Text behind one part of the files.
 PART_BYTES = 256 << 20
-CACHE_BYTES = 240 << 20
+CACHE_BYTES = 288 << 20
 # How rare a pair may be in each round to become a rule: the sequence's length over these powers of two.
 ROUNDS = (8, 11, 14, 17)
 RAREST_PAIR = 8
