@@ -8,7 +8,7 @@ import tempfile
 from starloom.operators.codebook import code_labels
 from starloom.operators.csvlines import parse_csv_lines
 from starloom.schemas import CATALOG_SCHEMA
-from starloom.sources.readers import scan_csv_dir, scan_json_tree
+from starloom.sources.readers import scan_csv_dir, scan_json_glob, scan_json_tree
 from starloom.sources.sinks import sink_csv_quoted
 from pyspark.sql import types as T
 
@@ -120,3 +120,15 @@ def test_code_labels_many_documents(spark):
     rows = [(d, i, line) for d in ("one", "two") for i, line in enumerate(CODE_TEXT)]
     lines = spark.createDataFrame(rows, "doc string, line_no long, line string")
     assert code_labels(lines, doc_cols=["doc"]).count() == 16
+
+
+def test_a_glob_opens_each_matching_file_once(spark, tmp_path):
+    """Made-up records; files at another depth or of another name don't count, not even for the schema."""
+    for name, text in {"a/b/1 +.json": '{"x": 1, "y": null}\n\n{"x": 2, "y": "z"}\n', "a/c/2.json": '{"x": 3}',
+                       "a/3.json": '{"other": 1}', "a/b/4.txt": '{"other": 1}'}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    records = scan_json_glob(spark, f"{tmp_path}/a/*/*.json", str(tmp_path))
+    assert dict(records.dtypes) == {"file_path": "string", "x": "bigint", "y": "string"}
+    assert sorted(tuple(x)[1:] for x in records.collect()) == [(1, None), (2, "z"), (3, None)]
+    assert not any(x.endswith(".json") for x in records.inputFiles())
