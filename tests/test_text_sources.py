@@ -9,6 +9,7 @@ from starloom.operators.codebook import code_labels
 from starloom.operators.csvlines import parse_csv_lines
 from starloom.schemas import CATALOG_SCHEMA
 from starloom.sources.readers import scan_csv_dir, scan_json_glob, scan_json_tree
+from starloom.sources.sinks import sink_partitioned
 from starloom.sources.sinks import sink_csv_quoted
 from pyspark.sql import types as T
 
@@ -132,3 +133,10 @@ def test_a_glob_opens_each_matching_file_once(spark, tmp_path):
     assert dict(records.dtypes) == {"file_path": "string", "x": "bigint", "y": "string"}
     assert sorted(tuple(x)[1:] for x in records.collect()) == [(1, None), (2, "z"), (3, None)]
     assert not any(x.endswith(".json") for x in records.inputFiles())
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    sink_partitioned(spark.range(64).selectExpr("id", "id % 32 AS part"), f"{tmp_path}/t", ["part"], many_folders=True)
+    files = [x.name for x in (tmp_path / "t").rglob("*.parquet")]
+    assert len(files) == 32 and len({x[:10] for x in files}) > 1
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 64
