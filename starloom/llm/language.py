@@ -36,8 +36,6 @@ UNKNOWN = "und"
 # Log-probabilities computed ahead: 4-grams times languages.  Larger models
 # compute them text by text, with the same results.
 TABLE_CELLS = 1 << 25
-# Labelled texts on which rejection is calibrated.
-CALIBRATION_TEXTS = 20_000
 # Characters handled at a time, so that a very long text needs little memory.
 SLICE = 1 << 20
 PREDICTION = "lang_pred string, score double, cross_entropy double, n_symbols long, rejected boolean"
@@ -203,10 +201,11 @@ def learn_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModels:
     """Models from the columns lang and text of all labelled rows."""
     models = LanguageModels(count_grams(labelled).toPandas())
     if models.languages:
-        known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        share = min(1.0, CALIBRATION_TEXTS / max(1, known.count()))
-        seen = known.sample(share, seed=1).limit(2 * CALIBRATION_TEXTS) \
-            .select(predictor(models, spark)("text").alias("seen")).select("seen.*").where("n_symbols > 0").toPandas()
+        # Limits depend on the highest cross-entropy per power of two in length: a row each.
+        seen = labelled.where("lang IS NOT NULL AND text IS NOT NULL") \
+            .select(predictor(models, spark)("text").alias("seen")).select("seen.*").where("n_symbols > 0") \
+            .groupBy(F.length(F.bin("n_symbols"))) \
+            .agg(F.max("n_symbols").alias("n_symbols"), F.max("cross_entropy").alias("cross_entropy")).toPandas()
         models.calibrate(seen["n_symbols"].to_numpy(), seen["cross_entropy"].to_numpy(float))
     return models
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.llm import language
@@ -167,3 +168,14 @@ def test_texts_without_a_language(spark):
     assert sorted(x.doc_id for x in keep_known_languages(spark, docs).collect()) == [1, 2, 6]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(x.doc_id for x in keep_known_languages(spark, unlabelled).collect()) == [1, 2, 6, 7]
+
+
+def test_every_labelled_text_counts_for_the_limits_of_rejection(spark):
+    """Made-up texts: a few of 60,000 are unlike the others, and set the limits of their length."""
+    odd = {10_001: "qxzjkvwp", 20_002: "wvqjxzkpqjvxzkwq", 30_003: "zqxjkvbwpqyzxkjvqwzxjkqvpwzjxqkv", 40_004: "jqxz"}
+    text = " ".join(f"WHEN {key} THEN '{value}'" for key, value in odd.items())
+    models = learn_languages(spark, spark.range(60_000).selectExpr("'en' AS lang", f"CASE id {text} ELSE 'the cat' END AS text"))
+    chance = np.log(models.models[0].symbols)
+    for value in odd.values():
+        _, _, entropy, size, rejected = models.predict(value)
+        assert not rejected and models.limits[size.bit_length()] >= (entropy + max(entropy, chance)) / 2 - 1e-6
