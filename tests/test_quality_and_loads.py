@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import (check_cardinality, check_constraints, check_foreign_keys,
-                                        drop_sparse_columns, duplicate_report, null_profile, reconcile_counts)
+                                        drop_sparse_columns, duplicate_report, duplicate_summary, null_profile,
+                                        reconcile_counts)
 from starloom.functions.timeparts import utc_date
 from starloom.plans import incremental, scheduled, travel_loads
 from starloom.schemas import TableSpec
@@ -29,6 +30,14 @@ def test_duplicate_report_with_nulls_and_nan(spark):
     assert got == {"t": (6, 3, 3, 2), "e": (0, 0, 0, 0)}
 
 
+def test_repeated_rows_are_found_without_shuffling_their_columns(spark):
+    df = spark.createDataFrame([("x" * 100, 1)] * 3 + [("y", 1)], "wide string, n int")
+    summary = duplicate_summary(df)
+    assert tuple(summary.first()) == (4, 2, 2, 1)
+    shuffles = [x for x in summary._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert shuffles and not any("wide#" in x for x in shuffles)
+
+
 def test_drop_sparse_columns_keeps_rows(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (2, None, 1.0), (3, "x", float("nan"))],
                                "a int, b string, c double")
