@@ -2,8 +2,10 @@
 
 import json
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.quality import reconcile_contents
@@ -76,3 +78,12 @@ def test_exchanged_values_are_changes_and_order_is_not(spark):
     assert {x.column_name: x.changed_values for x in reconcile_contents(source, exchanged, "id").collect()} == {"id": 0, "text": 2}
     assert reconcile_contents(source, source.orderBy("text", ascending=False), "id").where("changed_values > 0").count() == 0
     assert reconcile_contents(source.limit(0), source, "id").select("source_rows", "stored_rows", "changed_values").distinct().collect() == [(0, 3, 0)]
+
+
+def test_only_columns_with_changes_are_taken_apart(spark):
+    source = spark.createDataFrame([(n % 5, "x" * n, f"a{n}", None) for n in range(20)], "id int, kept string, text string, none int")
+    stored = source.withColumn("text", F.upper("text"))
+    report = reconcile_contents(source, stored, "id")
+    assert {x.column_name: x.changed_values for x in report.collect()} == {"id": 0, "kept": 0, "text": 20, "none": 0}
+    shuffled = re.findall(r"struct\((.*?)\) AS _row#", report._jdf.queryExecution().analyzed().toString())
+    assert len(shuffled) == 2 and all(x.startswith("text, text#") and "kept" not in x for x in shuffled)
