@@ -197,15 +197,24 @@ def predictor(models: LanguageModels, spark: SparkSession):
     return predict
 
 
+def highest_entropies(labelled: DataFrame, models: LanguageModels, spark: SparkSession) -> DataFrame:
+    """The highest cross-entropy of labelled texts per power of two in length: a row each.
+
+    Lengths of zero are left out only after the grouping, since a filter on
+    predictions would have every text scored twice.
+    """
+    return labelled.where("lang IS NOT NULL AND text IS NOT NULL") \
+        .select(predictor(models, spark)("text").alias("seen")).select("seen.*") \
+        .groupBy(F.length(F.bin("n_symbols")).alias("bits")) \
+        .agg(F.max("n_symbols").alias("n_symbols"), F.max("cross_entropy").alias("cross_entropy")) \
+        .where("n_symbols > 0").drop("bits")
+
+
 def learn_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModels:
     """Models from the columns lang and text of all labelled rows."""
     models = LanguageModels(count_grams(labelled).toPandas())
     if models.languages:
-        # Limits depend on the highest cross-entropy per power of two in length: a row each.
-        seen = labelled.where("lang IS NOT NULL AND text IS NOT NULL") \
-            .select(predictor(models, spark)("text").alias("seen")).select("seen.*").where("n_symbols > 0") \
-            .groupBy(F.length(F.bin("n_symbols"))) \
-            .agg(F.max("n_symbols").alias("n_symbols"), F.max("cross_entropy").alias("cross_entropy")).toPandas()
+        seen = highest_entropies(labelled, models, spark).toPandas()
         models.calibrate(seen["n_symbols"].to_numpy(), seen["cross_entropy"].to_numpy(float))
     return models
 

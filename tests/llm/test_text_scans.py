@@ -137,6 +137,14 @@ def test_languages_of_unseen_texts(spark, data_dir):
     assert right >= 0.98 and rejected == 0
 
 
+def test_limits_score_every_labelled_text_once(spark):
+    docs = spark.createDataFrame([("en", "the cat sat"), ("en", "the"), ("en", "a"), ("de", "12"), (None, "der hund")],
+                                 "lang string, text string")
+    highest = language.highest_entropies(docs, language.LanguageModels(language.count_grams(docs).toPandas()), spark)
+    assert sorted(x.n_symbols for x in highest.collect()) == [2, 10]
+    assert highest._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_small_language_beside_a_large_alphabet(spark):
     pick = random.Random(4)
     # Random characters, made up to give one language over a million 4-grams.
