@@ -11,34 +11,50 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.plans.incremental import plays_by_day
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
-from starloom.sources.tablestore import TableStore
+from starloom.sources.tablestore import StoredTable, TableStore
 
 TABLE = "plays"
+# Deliveries whose files are written by one job; a day has at most so many small files more.
+TOGETHER = 128
 
 
 def append_deliveries(spark: SparkSession, log: DataFrame, out: str, split: str) -> TableStore:
     """Append the plays of every ``file_path`` of ``log`` to the table below ``out``.
 
     Deliveries up to the last one stored are skipped.  The log's plays are first
-    stored by delivery at ``split``, so that each append reads its own rows only.
+    stored by delivery at ``split``, so that no later step reads the log again.
+
+    Every delivery has files of its own and is published by itself.  A job takes far
+    longer than its few rows, though, so the files of many deliveries are written by
+    one job, and small files are merged once these deliveries are in the table.
     """
-    plays = plays_by_day(log)
-    plays.withColumn("delivery", F.col("file_path")).hint("rebalance", "delivery").write.partitionBy("delivery").parquet(split)
-    stored = spark.read.schema(T.StructType([*plays.schema.fields, T.StructField("delivery", T.StringType())])).parquet(split)
     store = TableStore(spark, out)
     snapshot = store.snapshot()
-    for (delivery,) in stored.select("delivery").distinct().orderBy("delivery").collect():
-        if delivery > snapshot.marks.get(TABLE, ""):
-            grown = store.append(snapshot, TABLE, stored.where(F.col("delivery") == delivery).drop("delivery"), "day")
-            published = store.publish(replace(store.merge_pieces(grown, TABLE), marks={TABLE: delivery}))
+    known = F.coalesce(F.col("file_path") <= snapshot.marks.get(TABLE, ""), F.lit(False))
+    plays = plays_by_day(log).where(~known).withColumn("delivery", F.col("file_path"))
+    plays.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(split)
+    stored = spark.read.schema(plays.schema).parquet(split)
+    waiting = [x[0] for x in stored.select("delivery").distinct().orderBy("delivery").collect()]
+    table = StoredTable(plays.drop("delivery").schema.json(), "day")
+    for at in range(0, len(waiting), TOGETHER):
+        together = waiting[at:at + TOGETHER]
+        rows = stored.where(F.col("delivery").between(together[0], together[-1]))
+        written = store.write_each(TABLE, rows, "delivery", together, "day")
+        for delivery in together:
+            grown = store.add_pieces(snapshot, TABLE, snapshot.tables.get(TABLE, table), written[delivery])
+            published = store.publish(replace(grown, marks={TABLE: delivery}))
             # Whoever began to read before this step can still finish.
             store.remove_replaced(snapshot, published)
             snapshot = published
+        merged = store.merge_pieces(snapshot, TABLE)
+        if merged is not snapshot:
+            published = store.publish(merged)
+            store.remove_replaced(snapshot, published)
+            snapshot = published
     return store
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.quality import reconcile_contents
+from starloom.plans import deliveries
 from starloom.plans.deliveries import append_deliveries, merge_deliveries, plays_by_delivery_day
 from starloom.plans.loads import EVENT_JSON_PATHS, stage_mapped_events
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
 from starloom.session import scratch_path
+from starloom.sources.tablestore import TableStore
 
 DAY = 86_400_000
 # A made-up log record.
@@ -38,6 +40,30 @@ def test_a_stopped_load_goes_on_after_its_last_delivery(spark):
     assert found == sorted([(1, 1, 1), *[(3, 2, 1)] * 11, (2, 1, 1)])
 
 
+def test_deliveries_written_together_are_published_one_by_one(spark, monkeypatch):
+    schema, seen, publish = T.StructType([*LOG_SCHEMA.fields, T.StructField("file_path", T.StringType())]), [], TableStore.publish
+    log = spark.createDataFrame([PLAY | {"file_path": f"log_data/{n:02}.json"} for n in range(12)], schema)
+
+    def record(store, snapshot):
+        seen.append((snapshot.marks["plays"], sum(len(x) for x in snapshot.tables["plays"].parts.values())))
+        return publish(store, snapshot)
+
+    def jobs(count):
+        group = f"deliveries-{count}"
+        spark.sparkContext.setJobGroup(group, group)
+        append_deliveries(spark, log.where(f"file_path < 'log_data/{count:02}'"), scratch_path(spark, "plays-table"), scratch_path(spark, "deliveries"))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    monkeypatch.setattr(TableStore, "publish", record)
+    assert jobs(2) == jobs(7)
+    assert seen[2:] == [(f"log_data/{n:02}.json", n + 1) for n in range(7)]
+    # Three jobs write five, five and two deliveries; small files are merged in between.
+    monkeypatch.setattr(deliveries, "TOGETHER", 5)
+    seen.clear()
+    jobs(12)
+    assert [x for _, x in seen] == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 1, 2, 3]
+
+
 def test_path_files_alone_say_where_columns_lie(spark, tmp_path):
     nested = {"user": {"level": "paid", "userId": "8"}, **{x: PLAY[x] for x in LOG_FIELDS if x not in ("level", "userId")}}
     paths = {x: f"$.{x}" for x in LOG_FIELDS}
@@ -49,9 +75,9 @@ def test_path_files_alone_say_where_columns_lie(spark, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / "a.json").write_text(json.dumps(record) + "\n\n")
         (tmp_path / f"{name}.paths").write_text(json.dumps({"jsonpaths": [places[x] for x in LOG_FIELDS]}, indent=2))
-    deliveries = {str(tmp_path / x): str(tmp_path / f"{x}.paths") for x in layouts}
+    path_files = {str(tmp_path / x): str(tmp_path / f"{x}.paths") for x in layouts}
     out = scratch_path(spark, "mapped")
-    found = {(x.artist, x.firstname, x.lastname, x.level, x.userid) for x in stage_mapped_events(spark, deliveries, out).collect()}
+    found = {(x.artist, x.firstname, x.lastname, x.level, x.userid) for x in stage_mapped_events(spark, path_files, out).collect()}
     assert found == {("Ann", "F", "L", "free", 7), (None, "F", "L", "paid", 8), ("Ann", "L", "first", "free", 7)}
     assert [x.broken_rules for x in spark.read.parquet(f"{out}/quarantine_events").collect()] == ["not_null:ts"]
     (tmp_path / "short.paths").write_text(json.dumps({"jsonpaths": ["$.artist"]}))
