@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.ids import int_in_digits
 from starloom.functions.timeparts import from_epoch_ms
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
-from starloom.sources.tablestore import Snapshot, StoredTable, TableStore, empty_table
+from starloom.sources.tablestore import ROWS_PER_FILE, Snapshot, StoredTable, TableStore, empty_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
 # Records are filed up to three days after their time, in files of a whole day.
@@ -36,7 +36,7 @@ PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "level
 # Snapshots whose files stay for readers that are still at it.
 KEPT_SNAPSHOTS = 20
 PLAYS = ("start_time timestamp, user_id int, session_id int, item_in_session int, level string, song string, "
-         "artist string, length double, location string, user_agent string, ts long, record_key string, "
+         "artist string, length double, location string, user_agent string, ts long, record_key binary, "
          "day date")
 HOURS = "hour_start timestamp, plays long"
 SESSIONS = "user_id int, first_ts long, end_ts long, plays long"
@@ -62,18 +62,25 @@ def store_new_plays(store: TableStore, snapshot: Snapshot, batch: DataFrame) ->
     """Add the batch's plays that aren't stored yet.
 
     Records are compared on all their fields, by a digest.  Only the stored days
-    that the batch touches are read.
+    that the batch touches are read.  Plays are dealt out once, by day and digest:
+    the task that finds the repeats among them also writes what is left.
     """
-    record = F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256)
-    plays = batch.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).select(
-        from_epoch_ms("ts").alias("start_time"), int_in_digits("userId").alias("user_id"),
-        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "level", "song",
-        "artist", "length", "location", F.col("userAgent").alias("user_agent"), "ts", record.alias("record_key")) \
-        .withColumn("day", F.to_date("start_time"))
-    days = [f"day={x['day']}" for x in plays.select("day").distinct().collect()]
-    before = store.read(snapshot, "plays", days).select("record_key")
-    return store.append(snapshot, "plays", plays.dropDuplicates(["record_key"]).join(before, "record_key", "left_anti")
-                        .select(*PLAY_COLUMNS, "ts", "record_key", "day"), "day")
+    record = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256))
+    plays = batch.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()) \
+        .withColumn("day", F.to_date(from_epoch_ms("ts")))
+    sizes = {x["day"]: x["count"] for x in plays.groupBy("day").count().collect()}
+    before = store.read(snapshot, "plays", [f"day={day}" for day in sizes]).select("record_key", "day", F.lit(True).alias("stored"))
+    files = max(sizes.values(), default=0) // ROWS_PER_FILE + 1
+    values = F.struct("ts", int_in_digits("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+                      F.col("itemInSession").alias("item_in_session"), "level", "song", "artist", "length", "location",
+                      F.col("userAgent").alias("user_agent"))
+    new = plays.select(record.alias("record_key"), "day", F.lit(False).alias("stored"), values.alias("play")) \
+        .unionByName(before, allowMissingColumns=True) \
+        .withColumn("file", F.pmod(F.hash("record_key"), F.lit(files))).repartition("day", "file") \
+        .groupBy("day", "file", "record_key").agg(F.max("stored").alias("stored"), F.first("play").alias("play")) \
+        .where("NOT stored").select("play.*", "record_key", "day").withColumn("start_time", from_epoch_ms("ts"))
+    written = store.write("plays", new.select(*PLAY_COLUMNS, "ts", "record_key", "day"), "day")
+    return store.add_pieces(snapshot, "plays", snapshot.tables["plays"], written)
 
 
 def empty_tables(spark: SparkSession, tables: dict[str, tuple[str, str | None]]) -> Snapshot:

@@ -107,6 +107,18 @@ def test_a_batch_that_runs_again_changes_nothing(spark):
     assert counts == [3, 5, 6, 9]
 
 
+def test_a_batch_is_dealt_out_once(spark, monkeypatch):
+    plans, write = [], TableStore.write
+
+    def record(store, name, rows, by):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(store, name, rows, by)
+
+    monkeypatch.setattr(TableStore, "write", record)
+    _apply(spark, [(0, DELIVERIES[0][1])], tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"))
+    assert [x.count("Exchange ") for x in plans] == [1]
+
+
 def test_many_batches_leave_few_files(spark, monkeypatch):
     monkeypatch.setattr(tablestore, "PIECES", 3)
     path, most = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"), 0
