@@ -14,6 +14,7 @@ from starloom.plans.deliveries import append_deliveries, merge_deliveries, plays
 from starloom.plans.loads import EVENT_JSON_PATHS, stage_mapped_events
 from starloom.schemas import LOG_FIELDS, LOG_SCHEMA
 from starloom.session import scratch_path
+from starloom.sources.readers import stage_json_paths
 from starloom.sources.tablestore import TableStore
 
 DAY = 86_400_000
@@ -85,6 +86,20 @@ def test_path_files_alone_say_where_columns_lie(spark, tmp_path):
         stage_mapped_events(spark, {str(tmp_path / "flat"): str(tmp_path / "short.paths")}, out)
 
 
+def test_nested_records_are_parsed_once(spark, tmp_path):
+    # Made-up records; the last is cut off, the one before has no object where one belongs.
+    (tmp_path / "a.json").write_text('{"user": {"id": 7, "a.b": "x"}, "n": "1"}\n{"user": "none", "n": 2}\n{"user": {"id"\n')
+    columns = [("id", "$.user.id", T.IntegerType()), ("text", "$['user']['a.b']", T.StringType()), ("n", "$.n", T.IntegerType())]
+    staged = stage_json_paths(spark, str(tmp_path), columns)
+    assert sorted(map(tuple, staged.collect()), key=str) == [(7, "x", 1), (None, None, 2), (None, None, None)]
+    plan = staged.where("id > 1 AND n IS NOT NULL AND length(text) = 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and "variant" not in plan
+    # One path inside another, and keys that differ by case.
+    for other, found in (("$.user", '{"a.b":"x","id":7}'), ("$.USER.id", None)):
+        rows = stage_json_paths(spark, str(tmp_path), [*columns, ("other", other, T.StringType())]).where("id = 7").collect()
+        assert [x.other and json.loads(x.other) for x in rows] == [found and json.loads(found)]
+
+
 def test_changed_values_are_counted_per_key(spark):
     draw = random.Random(5)
     source = [(draw.randrange(5), draw.choice(["a", "A ", None, ""]), draw.choice([1.5, float("nan"), None])) for _ in range(300)]
