@@ -209,11 +209,15 @@ def start_session_windows(spark: SparkSession, source_glob: str, table_path: str
         horizon = max(x for x in (newest, plays.agg(F.max("end_ts")).first()[0], 0) if x is not None) - USUAL_DELAY_MS
         late = plays.where(F.col("first_ts") <= F.lit((newest or 0) - USUAL_DELAY_MS)).select("user_id").distinct()
         reopened = closed.join(late, "user_id", "left_semi").select(*columns)
-        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)).select(*columns)
+        # Kept until both tables are written, so that plays are shuffled and merged once.
+        sessions = join_sessions(carried.unionByName(plays).unionByName(reopened)).select(*columns).persist()
         replaced = late.withColumn("replaces_all", F.lit(True))
         done = sessions.where(F.col("end_ts") <= horizon).withColumn("replaces_all", F.lit(False)) \
             .unionByName(replaced, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        return store.replace(store.append(after, "closed", done), "open", sessions.where(F.col("end_ts") > horizon))
+        try:
+            return store.replace(store.append(after, "closed", done), "open", sessions.where(F.col("end_ts") > horizon))
+        finally:
+            sessions.unpersist()
 
     return start(log_stream(spark, source_glob, max_files_per_trigger), update,
                  {"plays": (PLAYS, "day"), "closed": (CLOSED, None), "open": (SESSIONS, None)}, table_path, checkpoint,

@@ -107,6 +107,18 @@ def test_a_batch_that_runs_again_changes_nothing(spark):
     assert counts == [3, 5, 6, 9]
 
 
+def test_sessions_of_a_batch_are_merged_once(spark, monkeypatch):
+    plans, write = [], TableStore.write
+
+    def record(store, name, rows, by):
+        plans.append((name, "InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString()))
+        return write(store, name, rows, by)
+
+    monkeypatch.setattr(TableStore, "write", record)
+    _run(spark, logs.start_session_windows, DELIVERIES[:1])
+    assert plans == [("plays", False), ("closed", True), ("open", True)]
+
+
 def test_a_batch_is_dealt_out_once(spark, monkeypatch):
     plans, write = [], TableStore.write
 
