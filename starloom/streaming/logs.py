@@ -33,6 +33,8 @@ SESSION_GAP_MS = 30 * 60 * 1000
 USUAL_DELAY_MS = 4 * 24 * 60 * 60 * 1000
 PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "level", "song", "artist", "length",
                 "location", "user_agent"]
+# Of a record's digest, enough to tell any number of plays apart.
+KEY_BYTES = 16
 # Snapshots whose files stay for readers that are still at it.
 KEPT_SNAPSHOTS = 20
 PLAYS = ("start_time timestamp, user_id int, session_id int, item_in_session int, level string, song string, "
@@ -65,11 +67,13 @@ def store_new_plays(store: TableStore, snapshot: Snapshot, batch: DataFrame) ->
     that the batch touches are read.  Plays are dealt out once, by day and digest:
     the task that finds the repeats among them also writes what is left.
     """
-    record = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256))
+    record = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS), {"ignoreNullFields": "false"}), 256)).substr(1, KEY_BYTES)
     plays = batch.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()) \
         .withColumn("day", F.to_date(from_epoch_ms("ts")))
     sizes = {x["day"]: x["count"] for x in plays.groupBy("day").count().collect()}
-    before = store.read(snapshot, "plays", [f"day={day}" for day in sizes]).select("record_key", "day", F.lit(True).alias("stored"))
+    # Tables may still hold longer keys.
+    before = store.read(snapshot, "plays", [f"day={day}" for day in sizes]) \
+        .select(F.col("record_key").substr(1, KEY_BYTES).alias("record_key"), "day", F.lit(True).alias("stored"))
     files = max(sizes.values(), default=0) // ROWS_PER_FILE + 1
     values = F.struct("ts", int_in_digits("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
                       F.col("itemInSession").alias("item_in_session"), "level", "song", "artist", "length", "location",

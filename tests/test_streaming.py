@@ -131,6 +131,16 @@ def test_a_batch_is_dealt_out_once(spark, monkeypatch):
     assert [x.count("Exchange ") for x in plans] == [1]
 
 
+def test_short_keys_find_repeats_of_plays_stored_with_longer_ones(spark, monkeypatch):
+    path, records = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"), DELIVERIES[0][1]
+    monkeypatch.setattr(logs, "KEY_BYTES", 32)
+    _apply(spark, [(0, records)], path)
+    monkeypatch.undo()
+    _apply(spark, [(1, [*records, play("9", T0)])], path)
+    keys = sorted(len(x.record_key) for x in logs.read_stored(spark, path, "plays").collect())
+    assert keys == [16, 32, 32, 32]
+
+
 def test_many_batches_leave_few_files(spark, monkeypatch):
     monkeypatch.setattr(tablestore, "PIECES", 3)
     path, most = tempfile.mkdtemp(prefix="run-plays-", dir="/tmp"), 0
